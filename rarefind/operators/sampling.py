@@ -158,14 +158,21 @@ def dedupe_within(df: DataFrame, by: list[str], content=CONTENT_COLUMNS, key: st
     row before the shuffle.
     """
     others = [c for c in df.columns if c not in (*by, *content)]
-    kept = df.groupBy(*by, *content).agg(F.min(F.struct(key, *[c for c in others if c != key])).alias("_kept"))
+    kept = df.groupBy(*by, *content).agg(F.min(_first_row(key, others)).alias("_kept"))
     return kept.select(*[F.col(c) for c in df.columns if c in (*by, *content)], *[F.col(f"_kept.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def _first_row(key: str, others: list[str]):
+    """Orders the rows of one content: smallest key first, then non-NULL values before NULL ones."""
+    rest = [c for c in others if c != key]
+    parts = [F.col(key).alias(key)]
+    for c in rest:
+        parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    return F.struct(*parts)
+
+
 def dedupe_transactions(df: DataFrame, content=CONTENT_COLUMNS, key: str = "txn_id") -> DataFrame:
     """One row per distinct content with the smallest txn_id, its merchant and the copy count."""
     others = [c for c in df.columns if c not in content]
-    agg = df.groupBy(*content).agg(
-        F.min(F.struct(key, *[c for c in others if c != key])).alias("_kept"), F.count(F.lit(1)).alias("copies")
-    )
+    agg = df.groupBy(*content).agg(F.min(_first_row(key, others)).alias("_kept"), F.count(F.lit(1)).alias("copies"))
     return agg.select(*[F.col(f"_kept.{c}").alias(c) if c in others else F.col(c) for c in df.columns], "copies")

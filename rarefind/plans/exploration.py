@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefind.columns import CONTENT_COLUMNS
+from rarefind.columns import CONTENT_COLUMNS, V_COLUMNS
 from rarefind.functions.expressions import is_missing, present
 from rarefind.operators import profile
 from rarefind.sources.tables import transactions
@@ -164,3 +164,153 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("label_correlation").alias("section"), "feature", F.lit("all").alias("group"), F.lit("corr").alias("statistic"), F.col("corr").alias("value")
     )
     return hist.unionByName(box).unionByName(top).unionByName(sep).unionByName(corr)
+
+
+# --- Reference SQL (DuckDB, over a view named ``transactions``) ---------------------------
+# Each constant states the result of the job of the same name; tests compare the two.
+
+_ALL = ["txn_id", *CONTENT_COLUMNS, "merchant_id"]
+_TYPES = {c: ("bigint" if c in ("txn_id", "merchant_id") else "int" if c == "Class" else "double") for c in _ALL}
+
+
+def _usable_sql(c: str) -> str:
+    return f'"{c}" IS NOT NULL' + ("" if _TYPES[c] != "double" else f' AND NOT isnan("{c}")')
+
+
+def _present_sql(c: str) -> str:
+    return f'CASE WHEN isnan("{c}") THEN NULL ELSE "{c}" END'
+
+
+_CONTENT_SQL = ", ".join(f'"{c}"' for c in CONTENT_COLUMNS)
+_ORDER_SQL = ", ".join(f'"{c}" ASC NULLS LAST' for c in CONTENT_COLUMNS)
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {i + 1} AS position, '{_TYPES[c]}' AS data_type, "
+    f"count(*) FILTER (WHERE {_usable_sql(c)})::BIGINT AS non_missing, count(*)::BIGINT AS rows FROM transactions"
+    for i, c in enumerate(_ALL)
+)
+
+MISSING_SUMMARY_SQL = (
+    "SELECT \"column\", missing_count, 100.0 * missing_count / rows AS missing_pct FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", {i} AS pos, count(*) FILTER (WHERE NOT ({_usable_sql(c)}))::BIGINT AS missing_count, "
+        f"count(*) AS rows FROM transactions"
+        for i, c in enumerate(_ALL)
+    )
+    + ") WHERE missing_count > 0 ORDER BY missing_count DESC, pos"
+)
+
+DUPLICATE_COUNT_SQL = f"""
+SELECT count(*)::BIGINT AS rows,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_CONTENT_SQL} FROM transactions)))::BIGINT AS duplicate_rows,
+       100.0 * (count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_CONTENT_SQL} FROM transactions))) / count(*) AS duplicate_pct
+FROM transactions
+"""
+
+DUPLICATE_ROWS_SQL = f"""
+WITH g AS (SELECT *, count(*) OVER (PARTITION BY {_CONTENT_SQL}) AS copies FROM transactions)
+SELECT row_number() OVER (ORDER BY {_ORDER_SQL}, txn_id ASC NULLS LAST, merchant_id ASC NULLS LAST)::INT AS position,
+       {", ".join(f'"{c}"' for c in _ALL)}
+FROM g WHERE copies > 1
+ORDER BY position LIMIT 10
+"""
+
+_DESCRIBE_COLS = """count(x)::BIGINT AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max"""
+
+DESCRIBE_AMOUNT_SQL = f"""
+SELECT {_DESCRIBE_COLS} FROM (SELECT {_present_sql("Amount")} AS x FROM transactions)
+"""
+
+DESCRIBE_BY_CLASS_SQL = f"""
+SELECT "Class", {_DESCRIBE_COLS}
+FROM (SELECT "Class", {_present_sql("Amount")} AS x FROM transactions WHERE "Class" IS NOT NULL)
+GROUP BY "Class" ORDER BY "Class"
+"""
+
+IQR_OUTLIERS_SQL = f"""
+WITH q AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
+           FROM (SELECT {_present_sql("Amount")} AS x FROM transactions)),
+     f AS (SELECT q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT f.q1, f.q3, f.lower, f.upper,
+       count(*) FILTER (WHERE x < f.lower OR x > f.upper)::BIGINT AS outliers,
+       100.0 * count(*) FILTER (WHERE x < f.lower OR x > f.upper) / count(*) AS outlier_pct
+FROM (SELECT {_present_sql("Amount")} AS x FROM transactions), f
+GROUP BY f.q1, f.q3, f.lower, f.upper
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT "Class", count(*)::BIGINT AS count,
+       round_even(100.0 * count(*) / sum(count(*)) OVER (), 4) AS percent,
+       (max(count(*)) OVER ())::DOUBLE / count(*) AS imbalance_ratio
+FROM transactions WHERE "Class" IS NOT NULL GROUP BY "Class" ORDER BY count DESC, "Class"
+"""
+
+HISTOGRAM_BY_CLASS_SQL = """
+WITH v AS (
+  SELECT 'amount_log' AS feature, "Class", ln(1 + "Amount") AS x FROM transactions
+  WHERE "Class" IS NOT NULL AND "Amount" IS NOT NULL AND NOT isnan("Amount") AND "Amount" > -1
+  UNION ALL
+  SELECT 'Time', "Class", "Time" FROM transactions WHERE "Class" IS NOT NULL AND "Time" IS NOT NULL AND NOT isnan("Time")),
+r AS (SELECT feature, "Class", count(*) AS n,
+             CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+      FROM v GROUP BY feature, "Class"),
+b AS (SELECT v.feature, v."Class", least(50, floor((x - lo) / ((hi - lo) / 50)) + 1)::INT AS bin
+      FROM v JOIN r ON v.feature = r.feature AND v."Class" = r."Class"),
+c AS (SELECT feature, "Class", bin, count(*) AS cnt FROM b GROUP BY feature, "Class", bin),
+g AS (SELECT feature, "Class", n, lo, (hi - lo) / 50 AS w, t.bin::INT AS bin FROM r, range(1, 51) AS t(bin))
+SELECT g.feature, g."Class", g.bin, lo + (g.bin - 1) * w AS lower, lo + g.bin * w AS upper,
+       coalesce(cnt, 0)::BIGINT AS count, coalesce(cnt, 0) / (n * w) AS density
+FROM g LEFT JOIN c ON g.feature = c.feature AND g."Class" = c."Class" AND g.bin = c.bin
+ORDER BY g.feature, g."Class", g.bin
+"""
+
+BOX_STATS_SQL = f"""
+WITH v AS (
+  SELECT 'all' AS grp, x FROM (SELECT {_present_sql("Amount")} AS x FROM transactions) WHERE x IS NOT NULL
+  UNION ALL
+  SELECT CAST("Class" AS VARCHAR), x FROM (SELECT "Class", {_present_sql("Amount")} AS x FROM transactions)
+  WHERE x IS NOT NULL AND "Class" IN (0, 1)),
+q AS (SELECT grp, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+      FROM v GROUP BY grp),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q)
+SELECT f.grp AS "group", count(*)::BIGINT AS count, f.q1, f.median, f.q3,
+       least(f.q1, min(x) FILTER (WHERE x >= f.lf)) AS lower_whisker,
+       greatest(f.q3, max(x) FILTER (WHERE x <= f.uf)) AS upper_whisker,
+       count(*) FILTER (WHERE x < f.lf OR x > f.uf)::BIGINT AS outliers
+FROM f JOIN v ON v.grp = f.grp
+GROUP BY f.grp, f.q1, f.median, f.q3, f.lf, f.uf ORDER BY 1
+"""
+
+SEPARATION_SCORES_SQL = (
+    "SELECT rank, feature, score FROM (SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, pos)::INT AS rank, feature, score FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {i} AS pos, CASE WHEN stddev_samp(x) > 0 THEN "
+        f"abs(avg(x) FILTER (WHERE \"Class\" = 1) - avg(x) FILTER (WHERE \"Class\" = 0)) / stddev_samp(x) END AS score "
+        f"FROM (SELECT \"Class\", {_present_sql(c)} AS x FROM transactions)"
+        for i, c in enumerate(V_COLUMNS)
+    )
+    + ")) WHERE rank <= 10 ORDER BY rank"
+)
+
+_LABEL_CORR_COLS = ["Time", *V_COLUMNS, "Amount"]
+
+LABEL_CORRELATION_SQL = (
+    "SELECT rank, feature, corr FROM (SELECT row_number() OVER (ORDER BY abs(corr) DESC NULLS LAST, pos)::INT AS rank, feature, corr FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {i} AS pos, CASE WHEN var_samp(a) > 0 AND var_samp(b) > 0 THEN "
+        f"greatest(-1.0, least(1.0, covar_samp(a, b) / sqrt(var_samp(a) * var_samp(b)))) END AS corr "
+        f"FROM (SELECT {_present_sql(c)} AS a, CAST(\"Class\" AS DOUBLE) AS b FROM transactions) WHERE a IS NOT NULL AND b IS NOT NULL"
+        for i, c in enumerate(_LABEL_CORR_COLS)
+    )
+    + ")) WHERE rank <= 10 ORDER BY rank"
+)
+
+CLASS_RATE_BY_HOUR_SQL = """
+WITH h AS (SELECT floor((("Time" % 86400) + 86400) % 86400 / 3600)::INT AS hour, "Class" FROM transactions WHERE "Class" IS NOT NULL),
+c AS (SELECT hour, count(*) AS rows, count(*) FILTER (WHERE "Class" = 1) AS positives FROM h GROUP BY hour)
+SELECT t.hour::INT AS hour, coalesce(rows, 0)::BIGINT AS rows, coalesce(positives, 0)::BIGINT AS positives,
+       CASE WHEN coalesce(rows, 0) > 0 THEN positives / rows END AS positive_rate
+FROM range(0, 24) AS t(hour) LEFT JOIN c ON c.hour = t.hour ORDER BY 1
+"""

@@ -201,3 +201,62 @@ def stored_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     if sinks.read_json_document(spark, f"{base}/splits.stamp") != want:
         return prepare_splits(spark, data_dir, seed=seed)
     return spark.read.parquet(f"{base}/splits").select(*TRANSACTION_COLUMNS, "split")
+
+
+# --- Reference SQL (DuckDB, over a view named ``transactions``) ---------------------------
+# Each constant states the result of the job of the same name; tests compare the two.
+
+_RECORD = ["Time", *[f"V{i}" for i in range(1, 29)], "Amount"]
+_VALID_SQL = " AND ".join(
+    [f'"{c}" IS NOT NULL AND NOT isnan("{c}")' for c in _RECORD] + ['"Amount" > -1', '"Class" IN (0, 1)']
+)
+_CONTENT_SQL = ", ".join(f'"{c}"' for c in CONTENT_COLUMNS)
+_AMOUNT_LOG_SQL = "CASE WHEN isnan(\"Amount\") THEN 'NaN'::DOUBLE WHEN \"Amount\" > -1 THEN ln(1 + \"Amount\") END"
+_TIME_HOUR_SQL = "(((\"Time\" % 86400) + 86400) % 86400) / 3600"
+
+FILTER_CLASS_SQL = 'SELECT * FROM transactions WHERE "Class" = 1'
+
+DERIVE_FEATURES_SQL = f"SELECT *, {_AMOUNT_LOG_SQL} AS Amount_log, {_TIME_HOUR_SQL} AS Time_hour FROM transactions"
+
+BALANCED_WEIGHTS_SQL = f"""
+SELECT txn_id, "Class", (count(*) OVER ())::DOUBLE / (2 * count(*) OVER (PARTITION BY "Class")) AS weight
+FROM transactions WHERE {_VALID_SQL}"""
+
+SCALE_POS_WEIGHT_SQL = f"""
+SELECT count(*) FILTER (WHERE "Class" = 0)::BIGINT AS negatives, count(*) FILTER (WHERE "Class" = 1)::BIGINT AS positives,
+       CASE WHEN count(*) FILTER (WHERE "Class" = 1) > 0
+            THEN count(*) FILTER (WHERE "Class" = 0) / count(*) FILTER (WHERE "Class" = 1) END AS pos_weight
+FROM transactions WHERE {_VALID_SQL}"""
+
+DEDUPE_TRANSACTIONS_SQL = f"""
+SELECT min(txn_id) AS txn_id, {_CONTENT_SQL},
+       min(struct_pack(t := txn_id, n := merchant_id IS NULL, m := merchant_id)).m AS merchant_id, count(*)::BIGINT AS copies
+FROM transactions GROUP BY {_CONTENT_SQL}"""
+
+ROBUST_SCALER_FIT_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, q1, centre, q3, CASE WHEN q3 - q1 = 0 THEN 1.0 ELSE q3 - q1 END AS scale FROM ("
+    f"SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS centre, quantile_cont(x, 0.75) AS q3 FROM ("
+    f"SELECT {expr} AS x FROM transactions WHERE {_VALID_SQL}))"
+    for f, expr in [*[(f"V{i}", f'"V{i}"') for i in range(1, 29)], ("Amount_log", _AMOUNT_LOG_SQL), ("Time_hour", _TIME_HOUR_SQL)]
+)
+
+
+def _checks_sql():
+    checks = []
+    for c in _RECORD:
+        checks.append((c, "null", f'"{c}" IS NULL'))
+        checks.append((c, "nan", f'isnan("{c}")'))
+        if c == "Amount":
+            checks.append((c, "out_of_range", '"Amount" <= -1'))
+    checks.append(("Class", "null", '"Class" IS NULL'))
+    checks.append(("Class", "out_of_range", '"Class" NOT IN (0, 1)'))
+    return checks
+
+
+VALIDATE_TRANSACTIONS_SQL = (
+    "SELECT *, failed_column IS NULL AS valid FROM (SELECT *, CASE "
+    + " ".join(f"WHEN {cond} THEN '{c}'" for c, _, cond in _checks_sql())
+    + " END AS failed_column, CASE "
+    + " ".join(f"WHEN {cond} THEN '{k}'" for _, k, cond in _checks_sql())
+    + " END AS failure FROM transactions)"
+)

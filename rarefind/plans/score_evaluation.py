@@ -62,3 +62,80 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_at_threshold(spark: SparkSession, data_dir: str, threshold: float = metrics.SERVED_THRESHOLD) -> DataFrame:
     return metrics.metrics_at_threshold(logged_scores(spark, data_dir), threshold)
+
+
+# --- Reference SQL (DuckDB, over a view named ``score_log``) -------------------------------
+# Each constant states the result of the job of the same name; tests compare the two.
+
+_CLEAN = "SELECT model, label, score FROM score_log WHERE label IN (0, 1) AND score IS NOT NULL AND NOT isnan(score)"
+
+
+def _confusion_sql(threshold: float, op: str) -> str:
+    pred = f"score {op} {threshold!r}"
+    return f"""
+SELECT model,
+       count(*) FILTER (WHERE {pred} AND label = 1)::BIGINT AS tp,
+       count(*) FILTER (WHERE {pred} AND label = 0)::BIGINT AS fp,
+       count(*) FILTER (WHERE NOT ({pred}) AND label = 1)::BIGINT AS fn,
+       count(*) FILTER (WHERE NOT ({pred}) AND label = 0)::BIGINT AS tn
+FROM ({_CLEAN}) GROUP BY model"""
+
+
+def _prf_sql(threshold: float, op: str) -> str:
+    return f"""
+SELECT model, tp, fp, fn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1
+FROM ({_confusion_sql(threshold, op)})"""
+
+
+_SWEEP = f"""
+WITH d AS (SELECT model, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+           FROM ({_CLEAN}) GROUP BY model, score),
+c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+             sum(pos) OVER (PARTITION BY model) AS "P", sum(neg) OVER (PARTITION BY model) AS "N"
+      FROM d WINDOW w AS (PARTITION BY model ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+
+_RANKING = f"""{_SWEEP}
+SELECT model, "P"::BIGINT AS positives, "N"::BIGINT AS negatives,
+       CASE WHEN "P" > 0 THEN sum(pos * tp / (tp + fp)) / "P" END AS average_precision,
+       CASE WHEN "P" > 0 AND "N" > 0 THEN sum(neg * (tp - pos + pos / 2.0)) / ("P" * "N") END AS roc_auc
+FROM c GROUP BY model, "P", "N" """
+
+ACCURACY_SQL = f"""
+SELECT model, (tp + fp + fn + tn)::BIGINT AS rows, (tp + tn)::BIGINT AS correct, (tp + tn) / (tp + fp + fn + tn) AS accuracy
+FROM ({_confusion_sql(0.5, '>')})"""
+
+CONFUSION_COUNTS_SQL = f"SELECT model, 0.5 AS threshold, 'gt' AS rule, tp, fp, fn, tn FROM ({_confusion_sql(0.5, '>')})"
+
+PRECISION_RECALL_F1_SQL = _prf_sql(0.5, ">")
+
+METRICS_AT_THRESHOLD_SQL = _prf_sql(0.5490231514, ">=")
+
+AVERAGE_PRECISION_SQL = f"SELECT model, positives, average_precision FROM ({_RANKING})"
+
+ROC_AUC_SQL = f"SELECT model, positives, negatives, roc_auc FROM ({_RANKING})"
+
+PR_CURVE_SQL = f"""{_SWEEP}
+SELECT model, score AS threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, tp / (tp + fp) AS precision,
+       CASE WHEN "P" > 0 THEN tp / "P" END AS recall FROM c
+UNION ALL
+SELECT DISTINCT model, NULL::DOUBLE, 0::BIGINT, 0::BIGINT, 1.0, 0.0 FROM ({_CLEAN})"""
+
+BEST_THRESHOLD_SQL = f"""{_SWEEP},
+p AS (SELECT model, score AS threshold, tp / (tp + fp) AS precision, tp / "P" AS recall FROM c WHERE "P" > 0),
+f AS (SELECT *, 2 * precision * recall / (precision + recall + 1e-12) AS f1 FROM p)
+SELECT model, threshold, precision, recall, f1 FROM (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY f1 DESC, threshold ASC) AS r FROM f) WHERE r = 1"""
+
+LEADERBOARD_SQL = f"""
+WITH cut AS ({_prf_sql(0.5, '>')}),
+acc AS ({_confusion_sql(0.5, '>')}),
+rk AS ({_RANKING})
+SELECT row_number() OVER (ORDER BY rk.average_precision DESC NULLS LAST, cut.model)::INT AS rank, cut.model,
+       round_even((acc.tp + acc.tn) / (acc.tp + acc.fp + acc.fn + acc.tn), 4) AS accuracy,
+       round_even(cut.precision, 4) AS precision, round_even(cut.recall, 4) AS recall, round_even(cut.f1, 4) AS f1,
+       round_even(rk.roc_auc, 4) AS roc_auc, round_even(rk.average_precision, 4) AS pr_auc
+FROM cut JOIN acc ON cut.model = acc.model JOIN rk ON cut.model = rk.model
+ORDER BY rank"""
