@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 COPY_CHUNK = 1_000_000
 # Top bits of the 64-bit draw used as the bucket of a row.
 DRAW_BUCKET_BITS = 20
+# Groups up to this many values get Spark's exact percentile, whose buffer holds one
+# entry per distinct value of a group; larger groups use the bracketed method.
+SMALL_GROUP_VALUES = 1_000_000
 
 
 def assign_rank_ranges(
@@ -148,21 +151,34 @@ def exact_quantiles(
     value_col: str,
     probs: list[float],
     accuracy: int = 100_000,
+    small_group_values: int | None = None,
 ) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at position ``p (m - 1)``.
 
     ``long_df`` holds ``group_cols`` and a double ``value_col``; NULL and NaN values
-    are skipped.  Returns ``(*group_cols, p, value)`` for every group with at least one
+    are skipped.  Groups of up to ``SMALL_GROUP_VALUES`` values use Spark's exact
+    ``percentile``; larger ones the bracketed method, whose memory does not grow
+    with the group.  Returns ``(*group_cols, p, value)`` for every group with at least one
     value.  ``accuracy`` sets how tight the approximate bracket is (its relative
     rank error is ``1/accuracy``); the answer is exact whatever its value.
     """
     if not group_cols:
         with_group = long_df.withColumn("_g", F.lit(0))
-        out = exact_quantiles(with_group, ["_g"], value_col, probs, accuracy)
+        out = exact_quantiles(with_group, ["_g"], value_col, probs, accuracy, small_group_values)
         return out.drop("_g")
     v = long_df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(
         *group_cols, F.col(value_col).cast("double").alias("_x")
     )
+    # The largest group's size (one small aggregate) decides the method.
+    largest = v.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m")).agg(F.max("_m")).first()[0]
+    limit = SMALL_GROUP_VALUES if small_group_values is None else small_group_values
+    if largest is not None and largest <= limit:
+        exact = v.groupBy(*group_cols).agg(F.percentile("_x", [float(p) for p in probs]).alias("_q"))
+        return exact.select(
+            *group_cols,
+            F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "p"),
+            "_q",
+        ).select(*group_cols, "p", F.get("_q", F.col("_qi")).alias("value"))
     eps = 3.0 / accuracy
     lo_p = [max(0.0, p - eps) for p in probs]
     hi_p = [min(1.0, p + eps) for p in probs]
@@ -185,14 +201,12 @@ def exact_quantiles(
     q = q.withColumn("_pos", F.col("_p") * (F.col("_m") - 1)).withColumn("_k", F.floor("_pos"))
     q = q.drop("_apx")
     first = _resolve_quantiles(v, q, group_cols)
-    bad = first.where(~F.col("_ok")).select(*group_cols, "_qi").collect()
-    result = first.where(F.col("_ok"))
-    if bad:
-        # The bracket missed (the sketch's rank error guarantee was not met):
-        # widen those few to the whole value range and resolve again.
-        keys = v.sparkSession.createDataFrame(bad, first.select(*group_cols, "_qi").schema)
-        wide = q.join(keys, [*group_cols, "_qi"]).withColumn("_a", F.col("_min")).withColumn("_bnd", F.col("_max"))
-        result = result.unionByName(_resolve_quantiles(v, wide, group_cols))
+    # Where the sketch's bracket missed (its rank guarantee was not met), resolve again
+    # over the whole value range.  This stays in the same plan: the shuffles of the
+    # first resolution are reused and the fallback side is empty in the usual case.
+    missed = first.where(~F.col("_ok")).select(*group_cols, "_qi")
+    wide = q.join(missed, [*group_cols, "_qi"]).withColumn("_a", F.col("_min")).withColumn("_bnd", F.col("_max"))
+    result = first.where(F.col("_ok")).unionByName(_resolve_quantiles(v, wide, group_cols))
     return result.select(*group_cols, F.col("_p").alias("p"), F.col("_val").alias("value"))
 
 

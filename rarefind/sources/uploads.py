@@ -59,8 +59,10 @@ def scan_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.try_element_at(missing, F.lit(1)).alias("missing_column"),
         *[(F.array_position("names", c) - 1).cast("int").alias(f"_i_{c}") for c in CONTENT_COLUMNS],
     )
-    data = clean.where((F.col("line_no") > 1) & (F.trim("text") != ""))
-    joined = data.join(headers, "file_name", "left").withColumn("_f", split_fields(F.col("text")))
+    # Fields are split before the join, so the split runs once per line: the join keeps
+    # the optimiser from inlining it into each of the field references above it.
+    data = clean.where((F.col("line_no") > 1) & (F.trim("text") != "")).withColumn("_f", split_fields(F.col("text")))
+    joined = data.join(headers, "file_name", "left")
 
     values = {c: F.get(F.col("_f"), F.col(f"_i_{c}")) for c in CONTENT_COLUMNS}
     bad_number = [

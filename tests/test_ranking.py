@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from rarefind.operators.ranking import assign_rank_ranges, cumulative_desc, exact_quantiles
@@ -53,18 +54,22 @@ def test_rank_ranges_do_not_depend_on_partitioning(spark):
     assert chosen(base.repartition(1)) == chosen(base.repartition(7))
 
 
-def test_exact_quantiles_interpolate_like_numpy(spark):
+@pytest.mark.parametrize("small_group_values", [0, None])
+def test_exact_quantiles_interpolate_like_numpy(spark, small_group_values):
     df = _rows(spark, n=2000)
-    got = exact_quantiles(df, ["g"], "x", [0.0, 0.25, 0.5, 0.75, 1.0], accuracy=50).toPandas()
+    got = exact_quantiles(
+        df, ["g"], "x", [0.0, 0.25, 0.5, 0.75, 1.0], accuracy=50, small_group_values=small_group_values
+    ).toPandas()
     pdf = df.toPandas().dropna()
     for (g, p), v in got.set_index(["g", "p"])["value"].items():
         want = float(np.quantile(pdf[pdf.g == g].x.to_numpy(), p, method="linear"))
         assert abs(v - want) < 1e-12, (g, p, v, want)
 
 
-def test_exact_quantiles_small_cases(spark):
+@pytest.mark.parametrize("small_group_values", [0, None])
+def test_exact_quantiles_small_cases(spark, small_group_values):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
-    got = {r.p: r.value for r in exact_quantiles(df, [], "x", [0.25, 0.5, 0.75]).collect()}
+    got = {r.p: r.value for r in exact_quantiles(df, [], "x", [0.25, 0.5, 0.75], small_group_values=small_group_values).collect()}
     assert got == {0.25: 1.75, 0.5: 2.5, 0.75: 4.75}
 
 
