@@ -314,3 +314,70 @@ SELECT t.hour::INT AS hour, coalesce(rows, 0)::BIGINT AS rows, coalesce(positive
        CASE WHEN coalesce(rows, 0) > 0 THEN positives / rows END AS positive_rate
 FROM range(0, 24) AS t(hour) LEFT JOIN c ON c.hour = t.hour ORDER BY 1
 """
+
+_SOURCE = ["Time", *V_COLUMNS, "Amount", "Class"]
+
+
+def _pair_corr_sql(a: str, b: str) -> str:
+    pa = f"CAST({_present_sql(a) if _TYPES[a] == 'double' else chr(34) + a + chr(34)} AS DOUBLE)"
+    pb = f"CAST({_present_sql(b) if _TYPES[b] == 'double' else chr(34) + b + chr(34)} AS DOUBLE)"
+    return (
+        f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN var_samp(x) > 0 AND var_samp(y) > 0 THEN "
+        f"greatest(-1.0, least(1.0, covar_samp(x, y) / sqrt(var_samp(x) * var_samp(y)))) END AS corr "
+        f"FROM (SELECT {pa} AS x, {pb} AS y FROM transactions) WHERE x IS NOT NULL AND y IS NOT NULL"
+    )
+
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(_pair_corr_sql(a, b) for a in _SOURCE for b in _SOURCE)
+
+TOP_FEATURE_BOX_STATS_SQL = (
+    "WITH sep AS (" + SEPARATION_SCORES_SQL.replace(" ORDER BY rank", "") + " ),"
+    + " v AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, \"Class\", {_present_sql(c)} AS x FROM transactions WHERE \"Class\" IN (0, 1)" for c in V_COLUMNS
+    ) + "),"
+    + """
+t AS (SELECT sep.rank, v.feature, v."Class", v.x FROM v JOIN sep ON v.feature = sep.feature WHERE sep.rank <= 6 AND v.x IS NOT NULL),
+q AS (SELECT rank, feature, "Class", quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+      FROM t GROUP BY rank, feature, "Class"),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q)
+SELECT f.rank, f.feature, f."Class", count(*)::BIGINT AS count, f.q1, f.median, f.q3,
+       least(f.q1, min(x) FILTER (WHERE x >= f.lf)) AS lower_whisker,
+       greatest(f.q3, max(x) FILTER (WHERE x <= f.uf)) AS upper_whisker,
+       count(*) FILTER (WHERE x < f.lf OR x > f.uf)::BIGINT AS outliers
+FROM f JOIN t ON t.feature = f.feature AND t."Class" = f."Class"
+GROUP BY f.rank, f.feature, f."Class", f.q1, f.median, f.q3, f.lf, f.uf
+ORDER BY f.rank, f."Class"
+"""
+)
+
+_MISSING_CELLS_SQL = " + ".join(f"count(*) FILTER (WHERE NOT ({_usable_sql(c)}))" for c in _ALL)
+
+DATA_UNDERSTANDING_REPORT_SQL = f"""
+WITH b AS (SELECT count(*) AS rows, {_MISSING_CELLS_SQL} AS missing_cells,
+                  count(*) FILTER (WHERE "Class" = 0) AS negatives, count(*) FILTER (WHERE "Class" = 1) AS positives
+           FROM transactions),
+d AS ({DUPLICATE_COUNT_SQL}),
+a AS ({DESCRIBE_AMOUNT_SQL}),
+o AS ({IQR_OUTLIERS_SQL})
+SELECT metric, value FROM (
+  SELECT 1 AS i, 'rows' AS metric, b.rows::DOUBLE AS value FROM b UNION ALL
+  SELECT 2, 'columns', {len(_ALL)}.0 UNION ALL
+  SELECT 3, 'missing_cells', b.missing_cells::DOUBLE FROM b UNION ALL
+  SELECT 4, 'duplicate_rows', d.duplicate_rows::DOUBLE FROM d UNION ALL
+  SELECT 5, 'duplicate_pct', d.duplicate_pct FROM d UNION ALL
+  SELECT 6, 'amount_count', a.count::DOUBLE FROM a UNION ALL
+  SELECT 7, 'amount_mean', a.mean FROM a UNION ALL
+  SELECT 8, 'amount_std', a.std FROM a UNION ALL
+  SELECT 9, 'amount_min', a.min FROM a UNION ALL
+  SELECT 10, 'amount_q1', a.q25 FROM a UNION ALL
+  SELECT 11, 'amount_median', a.q50 FROM a UNION ALL
+  SELECT 12, 'amount_q3', a.q75 FROM a UNION ALL
+  SELECT 13, 'amount_max', a.max FROM a UNION ALL
+  SELECT 14, 'amount_outliers', o.outliers::DOUBLE FROM o UNION ALL
+  SELECT 15, 'amount_outlier_pct', o.outlier_pct FROM o UNION ALL
+  SELECT 16, 'negatives', b.negatives::DOUBLE FROM b UNION ALL
+  SELECT 17, 'positives', b.positives::DOUBLE FROM b UNION ALL
+  SELECT 18, 'positive_pct', 100.0 * b.positives / (b.positives + b.negatives) FROM b UNION ALL
+  SELECT 19, 'imbalance_ratio', CASE WHEN b.positives > 0 THEN b.negatives / b.positives END FROM b
+) ORDER BY i
+"""

@@ -260,3 +260,14 @@ VALIDATE_TRANSACTIONS_SQL = (
     + " ".join(f"WHEN {cond} THEN '{k}'" for _, k, cond in _checks_sql())
     + " END AS failure FROM transactions)"
 )
+
+_FEATURE_EXPRS = [*[(f"V{i}", f'"V{i}"') for i in range(1, 29)], ("Amount_log", _AMOUNT_LOG_SQL), ("Time_hour", _TIME_HOUR_SQL)]
+
+ROBUST_SCALE_FEATURES_SQL = (
+    f"WITH s AS ({ROBUST_SCALER_FIT_SQL}) SELECT txn_id, \"Class\", "
+    + ", ".join(
+        f"({expr} - (SELECT centre FROM s WHERE feature = '{f}')) / (SELECT scale FROM s WHERE feature = '{f}') AS {f}"
+        for f, expr in _FEATURE_EXPRS
+    )
+    + f" FROM transactions WHERE {_VALID_SQL}"
+)

@@ -139,3 +139,35 @@ SELECT row_number() OVER (ORDER BY rk.average_precision DESC NULLS LAST, cut.mod
        round_even(rk.roc_auc, 4) AS roc_auc, round_even(rk.average_precision, 4) AS pr_auc
 FROM cut JOIN acc ON cut.model = acc.model JOIN rk ON cut.model = rk.model
 ORDER BY rank"""
+
+MODEL_REPORT_SQL = f"""
+WITH cut AS ({_prf_sql(0.5, '>')}),
+acc AS ({_confusion_sql(0.5, '>')}),
+rk AS ({_RANKING}),
+bt AS ({BEST_THRESHOLD_SQL})
+SELECT row_number() OVER (ORDER BY rk.average_precision DESC NULLS LAST, cut.model)::INT AS rank, cut.model,
+       (acc.tp + acc.tn) / (acc.tp + acc.fp + acc.fn + acc.tn) AS accuracy, cut.precision, cut.recall, cut.f1,
+       rk.average_precision AS pr_auc, rk.roc_auc, bt.threshold AS best_threshold, bt.precision AS precision_at_best,
+       bt.recall AS recall_at_best, bt.f1 AS f1_at_best
+FROM cut JOIN acc ON cut.model = acc.model JOIN rk ON cut.model = rk.model LEFT JOIN bt ON cut.model = bt.model
+ORDER BY rank"""
+
+SELECT_MODEL_SQL = f"""
+WITH rk AS ({_RANKING}),
+r AS (SELECT model, average_precision AS pr_auc,
+             row_number() OVER (ORDER BY average_precision DESC NULLS LAST, model) AS rank FROM rk)
+SELECT model, pr_auc, CASE WHEN model = 'boosted_tuned' THEN 'requested' ELSE 'leader' END AS chosen_by
+FROM r ORDER BY CASE WHEN model = 'boosted_tuned' THEN 0 ELSE 1 END, rank LIMIT 1"""
+
+TUNED_VS_BASELINE_SQL = f"""
+WITH rk AS ({_RANKING}), cut AS ({_prf_sql(0.5, '>')}),
+m AS (SELECT rk.model, rk.average_precision AS pr_auc, rk.roc_auc, cut.f1 FROM rk JOIN cut ON rk.model = cut.model)
+SELECT 'boosted_tuned' AS tuned_model, 'boosted_trees' AS baseline_model,
+       max(pr_auc) FILTER (WHERE model = 'boosted_tuned') AS tuned_pr_auc,
+       max(pr_auc) FILTER (WHERE model = 'boosted_trees') AS baseline_pr_auc,
+       max(pr_auc) FILTER (WHERE model = 'boosted_tuned') - max(pr_auc) FILTER (WHERE model = 'boosted_trees') AS pr_auc_gain,
+       max(roc_auc) FILTER (WHERE model = 'boosted_tuned') AS tuned_roc_auc,
+       max(roc_auc) FILTER (WHERE model = 'boosted_trees') AS baseline_roc_auc,
+       max(f1) FILTER (WHERE model = 'boosted_tuned') AS tuned_f1,
+       max(f1) FILTER (WHERE model = 'boosted_trees') AS baseline_f1
+FROM m"""

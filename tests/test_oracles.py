@@ -23,6 +23,13 @@ CASES = {
     "separation_scores": (exploration.separation_scores, exploration.SEPARATION_SCORES_SQL, True),
     "label_correlation": (exploration.label_correlation, exploration.LABEL_CORRELATION_SQL, True),
     "class_rate_by_hour": (exploration.class_rate_by_hour, exploration.CLASS_RATE_BY_HOUR_SQL, True),
+    "correlation_matrix": (exploration.correlation_matrix, exploration.CORRELATION_MATRIX_SQL, False),
+    "top_feature_box_stats": (exploration.top_feature_box_stats, exploration.TOP_FEATURE_BOX_STATS_SQL, True),
+    "data_understanding_report": (exploration.data_understanding_report, exploration.DATA_UNDERSTANDING_REPORT_SQL, True),
+    "model_report": (score_evaluation.model_report, score_evaluation.MODEL_REPORT_SQL, True),
+    "select_model": (score_evaluation.select_model, score_evaluation.SELECT_MODEL_SQL, True),
+    "tuned_vs_baseline": (score_evaluation.tuned_vs_baseline, score_evaluation.TUNED_VS_BASELINE_SQL, True),
+    "robust_scale_features": (preparation.robust_scale_features, preparation.ROBUST_SCALE_FEATURES_SQL, False),
     "accuracy": (score_evaluation.accuracy, score_evaluation.ACCURACY_SQL, False),
     "confusion_counts": (score_evaluation.confusion_counts, score_evaluation.CONFUSION_COUNTS_SQL, False),
     "precision_recall_f1": (score_evaluation.precision_recall_f1, score_evaluation.PRECISION_RECALL_F1_SQL, False),
