@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 COPY_CHUNK = 1_000_000
 # Top bits of the 64-bit draw used as the bucket of a row.
 DRAW_BUCKET_BITS = 20
-# Groups up to this many values get Spark's exact percentile, whose buffer holds one
-# entry per distinct value of a group; larger groups use the bracketed method.
+# Groups up to this many values are sorted whole in one task (8 bytes a value);
+# larger groups use the bracketed method, whose memory does not grow with the group.
 SMALL_GROUP_VALUES = 1_000_000
 
 
@@ -156,9 +156,8 @@ def exact_quantiles(
     """Exact quantiles per group, interpolated linearly at position ``p (m - 1)``.
 
     ``long_df`` holds ``group_cols`` and a double ``value_col``; NULL and NaN values
-    are skipped.  Groups of up to ``SMALL_GROUP_VALUES`` values use Spark's exact
-    ``percentile``; larger ones the bracketed method, whose memory does not grow
-    with the group.  Returns ``(*group_cols, p, value)`` for every group with at least one
+    are skipped.  Groups of up to ``SMALL_GROUP_VALUES`` values are sorted whole;
+    larger ones use the bracketed method, whose memory does not grow with the group.  Returns ``(*group_cols, p, value)`` for every group with at least one
     value.  ``accuracy`` sets how tight the approximate bracket is (its relative
     rank error is ``1/accuracy``); the answer is exact whatever its value.
     """
@@ -173,12 +172,17 @@ def exact_quantiles(
     largest = v.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m")).agg(F.max("_m")).first()[0]
     limit = SMALL_GROUP_VALUES if small_group_values is None else small_group_values
     if largest is not None and largest <= limit:
-        exact = v.groupBy(*group_cols).agg(F.percentile("_x", [float(p) for p in probs]).alias("_q"))
-        return exact.select(
-            *group_cols,
-            F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "p"),
-            "_q",
-        ).select(*group_cols, "p", F.get("_q", F.col("_qi")).alias("value"))
+        # Bounded groups: sort each group's values once and read the order statistics.
+        ordered = v.groupBy(*group_cols).agg(
+            F.array_sort(F.collect_list("_x")).alias("_v"), F.count(F.lit(1)).alias("_m")
+        )
+        pos = F.col("_p") * (F.col("_m") - 1)
+        lo = F.floor(pos).cast("int")
+        below = F.get("_v", lo)
+        above = F.coalesce(F.get("_v", lo + 1), below)
+        return ordered.select(
+            *group_cols, "_v", "_m", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("_p")
+        ).select(*group_cols, F.col("_p").alias("p"), (below + (pos - lo) * (above - below)).alias("value"))
     eps = 3.0 / accuracy
     lo_p = [max(0.0, p - eps) for p in probs]
     hi_p = [min(1.0, p + eps) for p in probs]

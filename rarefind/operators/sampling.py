@@ -151,15 +151,23 @@ def positive_weights(df: DataFrame, label: str = "Class", weight_col: str = "wei
     )
 
 
-def dedupe_within(df: DataFrame, by: list[str], content=CONTENT_COLUMNS, key: str = "txn_id") -> DataFrame:
+def dedupe_within(
+    df: DataFrame, by: list[str], content=CONTENT_COLUMNS, key: str = "txn_id", copies_col: str | None = None
+) -> DataFrame:
     """Within each ``by`` group keep, per content, the row with the smallest key.
 
     The aggregation combines map-side, so many copies of one content shrink to one
-    row before the shuffle.
+    row before the shuffle.  ``copies_col`` adds the number of rows each kept row stands for.
     """
     others = [c for c in df.columns if c not in (*by, *content)]
-    kept = df.groupBy(*by, *content).agg(F.min(_first_row(key, others)).alias("_kept"))
-    return kept.select(*[F.col(c) for c in df.columns if c in (*by, *content)], *[F.col(f"_kept.{c}").alias(c) for c in others]).select(*df.columns)
+    kept = df.groupBy(*by, *content).agg(
+        F.min(_first_row(key, others)).alias("_kept"), F.count(F.lit(1)).alias("_copies")
+    )
+    extra = [F.col("_copies").alias(copies_col)] if copies_col else []
+    out = kept.select(
+        *[F.col(c) for c in df.columns if c in (*by, *content)], *[F.col(f"_kept.{c}").alias(c) for c in others], *extra
+    )
+    return out.select(*df.columns, *([copies_col] if copies_col else []))
 
 
 def _first_row(key: str, others: list[str]):

@@ -133,33 +133,27 @@ def split_and_dedupe(df: DataFrame, test_share: float = 0.2, seed: int = SEED) -
     return sampling.dedupe_within(split, ["split"])
 
 
-def split_summary_of(split: DataFrame) -> DataFrame:
-    """Per split: rows and positives before and after de-duplication, and contents in both splits."""
-    kept = sampling.dedupe_within(split, ["split"])
-    before = split.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("Class") == 1).alias("positives_before")
-    )
-    after = kept.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows_kept"), F.count_if(F.col("Class") == 1).alias("positives_kept")
+def summary_of_kept(kept: DataFrame) -> DataFrame:
+    """Split summary from de-duplicated rows that carry their ``copies`` count."""
+    per_split = kept.groupBy("split").agg(
+        F.sum("copies").alias("rows_before"),
+        F.sum(F.when(F.col("Class") == 1, F.col("copies")).otherwise(0)).alias("positives_before"),
+        F.count(F.lit(1)).alias("rows_kept"),
+        F.count_if(F.col("Class") == 1).alias("positives_kept"),
     )
     shared = (
         kept.groupBy(*CONTENT_COLUMNS)
         .agg(F.count_distinct("split").alias("_splits"))
         .agg(F.count_if(F.col("_splits") > 1).alias("shared_contents"))
     )
-    splits = split.sparkSession.createDataFrame([("train",), ("test",)], "split string")
-    out = (
-        splits.join(before, "split", "left")
-        .join(after, "split", "left")
-        .withColumn("_one", F.lit(1))
-        .join(shared.withColumn("_one", F.lit(1)), "_one")
-    )
+    splits = kept.sparkSession.createDataFrame([("train",), ("test",)], "split string")
+    out = splits.join(per_split, "split", "left").withColumn("_one", F.lit(1)).join(shared.withColumn("_one", F.lit(1)), "_one")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "split",
-        F.coalesce("rows_before", zero).alias("rows_before"),
-        F.coalesce("positives_before", zero).alias("positives_before"),
-        (F.coalesce("rows_before", zero) - F.coalesce("rows_kept", zero)).alias("duplicates_dropped"),
+        F.coalesce("rows_before", zero).cast("bigint").alias("rows_before"),
+        F.coalesce("positives_before", zero).cast("bigint").alias("positives_before"),
+        (F.coalesce("rows_before", zero) - F.coalesce("rows_kept", zero)).cast("bigint").alias("duplicates_dropped"),
         F.coalesce("rows_kept", zero).alias("rows_kept"),
         F.coalesce("positives_kept", zero).alias("positives_kept"),
         F.when(F.col("rows_kept") > 0, F.col("positives_kept") / F.col("rows_kept")).alias("positive_rate"),
@@ -167,6 +161,11 @@ def split_summary_of(split: DataFrame) -> DataFrame:
     )
 
 
+def split_summary_of(split: DataFrame) -> DataFrame:
+    """Per split: rows and positives before and after de-duplication, and contents in both splits."""
+    return summary_of_kept(sampling.dedupe_within(split, ["split"], copies_col="copies"))
+
+
 def split_summary(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     split = sampling.stratified_split(valid_rows(transactions(spark, data_dir)), seed=seed)
     return split_summary_of(split)
@@ -184,14 +183,13 @@ def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     raw = transactions(spark, data_dir)
     validate(raw).where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{base}/quarantine/transactions")
     split = sampling.stratified_split(valid_rows(raw), seed=seed)
-    kept = sampling.dedupe_within(split, ["split"])
+    kept = sampling.dedupe_within(split, ["split"], copies_col="copies")
     kept.write.mode("overwrite").partitionBy("split").parquet(f"{base}/splits")
-    stored = spark.read.parquet(f"{base}/splits").select(*TRANSACTION_COLUMNS, "split")
-    sinks.write_csv(stored, f"{base}/splits_csv", partition_by=["split"])
-    summary = split_summary_of(split)
-    sinks.write_json_rows(summary, f"{base}/reports/split_summary.json")
+    stored = spark.read.parquet(f"{base}/splits")
+    sinks.write_csv(stored.select(*TRANSACTION_COLUMNS, "split"), f"{base}/splits_csv", partition_by=["split"])
+    sinks.write_json_rows(summary_of_kept(stored), f"{base}/reports/split_summary.json")
     sinks.write_json_document(spark, {"input": input_stamp(data_dir), "seed": seed}, f"{base}/splits.stamp")
-    return stored
+    return stored.select(*TRANSACTION_COLUMNS, "split")
 
 
 def stored_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

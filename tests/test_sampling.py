@@ -74,3 +74,18 @@ def test_dedupe_counts_copies(spark):
     df = spark.createDataFrame(rows, "txn_id long, Amount double, Class int").withColumn("merchant_id", F.lit(5).cast("long"))
     out = sampling.dedupe_transactions(df, content=["Amount", "Class"]).orderBy("Amount").collect()
     assert [(r.txn_id, r.copies) for r in out] == [(1, 3), (4, 1)]
+
+
+def test_split_summary_laws(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    rows = {r.split: r for r in preparation.split_summary(spark, data_dir).collect()}
+    valid = preparation.valid_rows(preparation.transactions(spark, data_dir))
+    assert rows["test"].rows_before + rows["train"].rows_before == valid.count()
+    for r in rows.values():
+        assert r.rows_kept == r.rows_before - r.duplicates_dropped
+        assert r.positives_kept <= r.positives_before
+    kept = preparation.prepare_splits(spark, data_dir)
+    counts = {r.split: r["count"] for r in kept.groupBy("split").count().collect()}
+    assert counts == {s: rows[s].rows_kept for s in rows}
+    content = [c for c in kept.columns if c not in ("txn_id", "merchant_id")]
+    assert kept.groupBy(*content).count().where("count > 1").count() == 0
