@@ -310,15 +310,18 @@ def separation_scores(df: DataFrame, features=V_COLUMNS, label: str = "Class", t
 
 def top_feature_box_stats(df: DataFrame, label: str = "Class", top: int = 6) -> DataFrame:
     """Box-plot numbers by class for the ``top`` best-separating components."""
-    best = separation_scores(df, top=top)
+    # At most `top` rows: the names decide which columns are unpivoted at all.
+    best = [(r["rank"], r["feature"]) for r in separation_scores(df, top=top).collect()]
     long = df.where(F.col(label).isin(0, 1)).select(
         F.col(label).alias("Class"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("x")) for c in V_COLUMNS])).alias("e"),
-    ).select("e.feature", "Class", "e.x")
-    # best has at most `top` rows.
-    chosen = long.join(F.broadcast(best.select("feature", "rank")), "feature")
-    stats = box_stats_long(chosen, ["rank", "feature", "Class"])
-    return stats.select("rank", "feature", "Class", "count", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers").orderBy("rank", "Class")
+        F.explode(
+            F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(c).alias("feature"), F.col(c).alias("x")) for rank, c in best])
+        ).alias("e"),
+    ).select("e.rank", "e.feature", "Class", "e.x")
+    stats = box_stats_long(long, ["rank", "feature", "Class"])
+    return stats.select(
+        F.col("rank").cast("int").alias("rank"), "feature", "Class", "count", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
+    ).orderBy("rank", "Class")
 
 
 def _pair_moments(a: str, b: str, i: int):

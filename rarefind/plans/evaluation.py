@@ -44,18 +44,17 @@ def chosen_model(ts: TrainingSet, ranked_names: list[str]) -> str:
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked comparison of every stored model; picks the final model and its best-F1 threshold.
 
-    Writes ``reports/model_comparison`` (CSV, 4 decimals) and ``reports/chosen_threshold``
+    Writes ``reports/<run>/model_comparison`` (CSV, 4 decimals) and ``reports/<run>/chosen_threshold``
     (JSON at full precision) and stores the threshold with the model store.
     """
     ts, names = stored_models(spark, data_dir)
     scored = score_all(ts, names)
-    path = f"{ts.base}/scores/test"
-    scored.write.mode("overwrite").parquet(path)
-    scored = spark.read.parquet(path)
+    reports = ts.reports()
+    scored = sinks.write_parquet(scored, f"{reports}/test_scores")
     scores = metrics.clean_scores(scored, label="Class", score="probability")
     board = metrics.leaderboard(scores)
     comparison = board.select("rank", "model", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc")
-    sinks.write_csv(board.orderBy("rank").drop("rank"), f"{ts.base}/reports/model_comparison", single_file=True)
+    sinks.write_csv(board.orderBy("rank").drop("rank"), f"{reports}/model_comparison", single_file=True)
     # One row per model.
     ranked = [r["model"] for r in board.orderBy("rank").select("model").collect()]
     chosen = chosen_model(ts, ranked)
@@ -68,6 +67,6 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
             "f1_at_threshold": float(best["f1"]),
             "model": chosen,
         }
-        sinks.write_json_document(spark, record, f"{ts.base}/reports/chosen_threshold")
+        sinks.write_json_document(spark, record, f"{reports}/chosen_threshold")
         ts.store.save_threshold(record)
     return comparison.orderBy("rank").drop("rank")

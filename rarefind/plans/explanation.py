@@ -54,7 +54,7 @@ def feature_importance(spark: SparkSession, data_dir: str, model_name: str | Non
     """Normalised gain importance of every feature for the chosen model; written as CSV."""
     ts, name, model = _chosen(spark, data_dir, model_name)
     table = importance_table(spark, model)
-    sinks.write_csv(table.orderBy("rank").select("feature", "importance"), f"{ts.base}/reports/feature_importance", single_file=True)
+    sinks.write_csv(table.orderBy("rank").select("feature", "importance"), f"{ts.reports()}/feature_importance", single_file=True)
     return table.orderBy("rank")
 
 
@@ -129,14 +129,13 @@ def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ts, name, model = _chosen(spark, data_dir, None)
     imp = importance_table(spark, model)
+    reports = ts.reports()
     if imp.take(1):
         ordered = imp.orderBy("rank")
-        sinks.write_csv(ordered.select("feature", "importance"), f"{ts.base}/reports/feature_importance", single_file=True)
-        sinks.write_csv(ordered.where("rank <= 10").select("feature", "importance"), f"{ts.base}/reports/feature_importance_top10", single_file=True)
-        sinks.write_csv(ordered.where("rank <= 15").select("feature", "importance"), f"{ts.base}/reports/feature_importance_top15", single_file=True)
-    shap = shap_of(ts, name, model, explained_rows(ts))
-    shap.write.mode("overwrite").parquet(f"{ts.base}/reports/shap_values")
-    stored = spark.read.parquet(f"{ts.base}/reports/shap_values")
+        sinks.write_csv(ordered.select("feature", "importance"), f"{reports}/feature_importance", single_file=True)
+        sinks.write_csv(ordered.where("rank <= 10").select("feature", "importance"), f"{reports}/feature_importance_top10", single_file=True)
+        sinks.write_csv(ordered.where("rank <= 15").select("feature", "importance"), f"{reports}/feature_importance_top15", single_file=True)
+    stored = sinks.write_parquet(shap_of(ts, name, model, explained_rows(ts)), f"{reports}/shap_values")
     mean_abs = shap_importance_of(stored).select("feature", "mean_abs_shap", F.col("rank").alias("shap_rank"))
     features = spark.createDataFrame([(f,) for f in FEATURE_COLUMNS], "feature string")
     return (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarefind.plans.preparation import pipeline_dir
+from rarefind.session import new_run_id
+from rarefind.sources import sinks
 from rarefind.sources.requests import parse_requests
 from rarefind.sources.tables import scoring_requests, upload_lines
 from rarefind.sources.uploads import scan_uploads
@@ -13,14 +15,14 @@ from rarefind.sources.uploads import scan_uploads
 def scan_csv_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows of every accepted upload line; rejected lines go to a quarantine table.
 
-    Accepted rows are written with a fixed schema to ``<out>/uploads/accepted`` and
-    rejected lines with their reason to ``<out>/uploads/quarantine``.
+    Each run writes a new folder ``<out_dir or this input's folder>/uploads/<run>``:
+    accepted rows with a fixed schema in ``accepted/`` and rejected lines with their
+    reason in ``quarantine/``.
     """
-    base = out_dir or f"{pipeline_dir(spark, data_dir)}/uploads"
+    run = f"{out_dir or pipeline_dir(spark, data_dir)}/uploads/{new_run_id()}"
     accepted, rejected = scan_uploads(upload_lines(spark, data_dir))
-    rejected.write.mode("overwrite").parquet(f"{base}/quarantine")
-    accepted.write.mode("overwrite").parquet(f"{base}/accepted")
-    return spark.read.parquet(f"{base}/accepted")
+    sinks.write_parquet(rejected, f"{run}/quarantine")
+    return sinks.write_parquet(accepted, f"{run}/accepted")
 
 
 def parse_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rarefind.columns import CONTENT_COLUMNS, FEATURE_COLUMNS, TRANSACTION_COLUMNS
 from rarefind.functions.expressions import first_failure, is_valid
 from rarefind.operators import sampling, scaling
-from rarefind.session import work_dir
+from rarefind.session import new_run_id, work_dir
 from rarefind.sources import sinks
 from rarefind.sources.tables import table_path, transactions
 
@@ -53,10 +53,13 @@ def valid_rows(df: DataFrame) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Every transaction with its verdict; invalid rows and their reason go to a quarantine table."""
+    """Every transaction with its verdict; invalid rows and their reason go to a new quarantine table.
+
+    The quarantine is written to ``<quarantine_dir or this input's folder>/quarantine/<run>``.
+    """
     checked = validate(transactions(spark, data_dir))
-    target = quarantine_dir or f"{pipeline_dir(spark, data_dir)}/quarantine/transactions"
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(target)
+    base = quarantine_dir or pipeline_dir(spark, data_dir)
+    sinks.write_parquet(checked.where(~F.col("valid")), f"{base}/quarantine/{new_run_id()}")
     return checked
 
 
@@ -174,31 +177,34 @@ def split_summary(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Validate, split 80/20 by class, de-duplicate within each split and store both splits.
 
-    Writes, below ``out_dir`` (default: this input's pipeline folder):
-    ``quarantine/`` invalid rows with the failing column, ``splits/`` the kept rows
-    as Parquet partitioned by split, ``splits_csv/split=.../`` headed CSV without an
-    index, and ``reports/split_summary.json``.  Returns the stored splits.
+    Writes a new run folder ``<out_dir or this input's folder>/splits/<run>`` holding
+    ``quarantine/`` (invalid rows with the failing column), ``rows/`` (the kept rows as
+    Parquet partitioned by split, with the number of copies each stands for),
+    ``csv/split=.../`` (headed CSV without an index) and ``split_summary/`` (rows kept,
+    duplicates dropped and positive rate per split), then records the run in the
+    folder's index.  Returns the stored splits.
     """
-    base = out_dir or pipeline_dir(spark, data_dir)
+    base = f"{out_dir or pipeline_dir(spark, data_dir)}/splits"
+    run = f"{base}/{new_run_id()}"
     raw = transactions(spark, data_dir)
-    validate(raw).where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{base}/quarantine/transactions")
+    sinks.write_parquet(validate(raw).where(~F.col("valid")).drop("valid"), f"{run}/quarantine")
     split = sampling.stratified_split(valid_rows(raw), seed=seed)
     kept = sampling.dedupe_within(split, ["split"], copies_col="copies")
-    kept.write.mode("overwrite").partitionBy("split").parquet(f"{base}/splits")
-    stored = spark.read.parquet(f"{base}/splits")
-    sinks.write_csv(stored.select(*TRANSACTION_COLUMNS, "split"), f"{base}/splits_csv", partition_by=["split"])
-    sinks.write_json_rows(summary_of_kept(stored), f"{base}/reports/split_summary.json")
-    sinks.write_json_document(spark, {"input": input_stamp(data_dir), "seed": seed}, f"{base}/splits.stamp")
+    stored = sinks.write_parquet(kept, f"{run}/rows", partition_by=["split"])
+    sinks.write_csv(stored.select(*TRANSACTION_COLUMNS, "split"), f"{run}/csv", partition_by=["split"])
+    sinks.write_json_rows(summary_of_kept(stored), f"{run}/split_summary")
+    sinks.append_entry(spark, f"{base}/index", {"input": input_stamp(data_dir), "seed": seed, "path": f"{run}/rows"})
     return stored.select(*TRANSACTION_COLUMNS, "split")
 
 
 def stored_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The stored splits of this input, preparing them first when missing or stale."""
-    base = pipeline_dir(spark, data_dir)
-    want = {"input": input_stamp(data_dir), "seed": seed}
-    if sinks.read_json_document(spark, f"{base}/splits.stamp") != want:
+    """The newest stored splits of this input, preparing them first when none match it."""
+    base = f"{pipeline_dir(spark, data_dir)}/splits"
+    stamp = input_stamp(data_dir)
+    matching = [e for e in sinks.read_entries(spark, f"{base}/index") if e.get("input") == stamp and e.get("seed") == seed]
+    if not matching:
         return prepare_splits(spark, data_dir, seed=seed)
-    return spark.read.parquet(f"{base}/splits").select(*TRANSACTION_COLUMNS, "split")
+    return spark.read.parquet(matching[-1]["path"]).select(*TRANSACTION_COLUMNS, "split")
 
 
 # --- Reference SQL (DuckDB, over a view named ``transactions``) ---------------------------

@@ -10,6 +10,7 @@ from rarefind.columns import CONTENT_COLUMNS, FEATURE_COLUMNS, TRANSACTION_COLUM
 from rarefind.operators import metrics, models, oversampling, sampling, scaling
 from rarefind.plans.preparation import pipeline_dir, scale_all_valid, valid_features, valid_rows
 from rarefind.plans.training import TrainingSet, _materialise, _weighted, ensure_model, score_test
+from rarefind.session import new_run_id
 from rarefind.sources.tables import transactions
 
 
@@ -26,9 +27,9 @@ def minimum_slice_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_row_ids(df: DataFrame, path: str) -> DataFrame:
-    """Store rows with a unique ``_row`` id so later stages see stable ids."""
-    return _materialise(df.withColumn("_row", F.monotonically_increasing_id()), path)
+def _with_row_ids(df: DataFrame, folder: str) -> DataFrame:
+    """Store rows with a unique ``_row`` id in a new run folder, so later stages see stable ids."""
+    return _materialise(df.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/{new_run_id()}")
 
 
 def smote_rows(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
@@ -91,7 +92,7 @@ def compare_imbalance_strategies(spark: SparkSession, data_dir: str) -> DataFram
     ided = _with_row_ids(scaled_train, f"{ts.base}/smote/train")
     over = oversampling.smote(ided, FEATURE_COLUMNS)
     over_feats = assemble.transform(over).select("features", F.col("Class").cast("double").alias("label"))
-    fitted["smote"] = fit_lr(_materialise(over_feats, f"{ts.base}/smote/train_features"), "none")
+    fitted["smote"] = fit_lr(_materialise(over_feats, f"{ts.base}/smote/{new_run_id()}/train_features"), "none")
 
     scored = None
     for name, model in fitted.items():

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rarefind.columns import FEATURE_COLUMNS, TRANSACTION_COLUMNS
 from rarefind.operators import metrics, models, sampling, scaling
 from rarefind.plans.preparation import input_stamp, pipeline_dir, scale_all_valid, stored_splits
+from rarefind.session import new_run_id
 from rarefind.sources import sinks
 from rarefind.sources.model_store import ModelStore
 
@@ -26,8 +27,8 @@ def store_for(spark: SparkSession, data_dir: str) -> ModelStore:
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write to a new folder and continue from the stored rows."""
+    return sinks.write_parquet(df, path)
 
 
 def _weighted(df: DataFrame, scheme: str) -> DataFrame:
@@ -52,16 +53,23 @@ class TrainingSet:
         stamp = input_stamp(data_dir)
         if refit_scaler or not self.store.has("scaler") or self.store.info("scaler").get("input") != stamp:
             fitted = scaling.feature_pipeline().fit(self.train_rows)
-            self.store.save_scaler(fitted, input=stamp)
-            self._write_features(fitted)
+            paths = self._write_features(fitted)
+            self.store.save_scaler(fitted, input=stamp, **paths)
+        info = self.store.info("scaler")
         self.scaler = self.store.load_scaler()
-        self.train = self.spark.read.parquet(f"{self.base}/features/train")
-        self.test = self.spark.read.parquet(f"{self.base}/features/test")
+        self.train = self.spark.read.parquet(info["train_features"])
+        self.test = self.spark.read.parquet(info["test_features"])
 
-    def _write_features(self, fitted) -> None:
+    def _write_features(self, fitted) -> dict:
         keep = ["txn_id", "Class", "features", F.col("Class").cast("double").alias("label")]
-        _materialise(fitted.transform(self.train_rows).select(*keep), f"{self.base}/features/train")
-        _materialise(fitted.transform(self.test_rows).select(*keep), f"{self.base}/features/test")
+        run = f"{self.base}/features/{new_run_id()}"
+        _materialise(fitted.transform(self.train_rows).select(*keep), f"{run}/train")
+        _materialise(fitted.transform(self.test_rows).select(*keep), f"{run}/test")
+        return {"train_features": f"{run}/train", "test_features": f"{run}/test"}
+
+    def reports(self) -> str:
+        """A new folder for this run's reports."""
+        return f"{self.base}/reports/{new_run_id()}"
 
     def weighted_train(self, scheme: str) -> DataFrame:
         return _weighted(self.train, scheme)
@@ -101,7 +109,7 @@ def _scored_metrics(scored: DataFrame) -> DataFrame:
 def train_models(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
     """Fit the four classifiers on train, store them, evaluate on test and rank by PR-AUC.
 
-    Writes ``reports/metrics.json`` (a JSON array of the metric rows) and records
+    Writes ``reports/<run>/metrics.json`` (a JSON array of the metric rows) and records
     the model with the highest PR-AUC as ``best_model`` in the store.
     """
     names = names or models.MODEL_NAMES
@@ -110,10 +118,11 @@ def train_models(spark: SparkSession, data_dir: str, names: list[str] | None = N
     for name in names:
         part = score_test(ts, ensure_model(ts, name), name)
         scored = part if scored is None else scored.unionByName(part)
-    result = _materialise(_scored_metrics(scored), f"{ts.base}/reports/train_metrics")
+    reports = ts.reports()
+    result = _materialise(_scored_metrics(scored), f"{reports}/train_metrics")
     # One row per model.
     rows = [r.asDict() for r in result.orderBy(F.desc_nulls_last("pr_auc"), "model").collect()]
-    sinks.write_json_document(spark, rows, f"{ts.base}/reports/metrics.json")
+    sinks.write_json_document(spark, rows, f"{reports}/metrics.json")
     if rows and not (ts.store.has(BEST) and ts.store.info(BEST).get("tuned")):
         best = rows[0]["model"]
         ts.store.save(BEST, ts.store.load(best), input=input_stamp(data_dir), alias_of=best)

@@ -26,6 +26,7 @@ from rarefind.columns import TRANSACTION_COLUMNS
 from rarefind.operators import metrics, models, sampling
 from rarefind.plans.training import BEST, TrainingSet, _materialise, ensure_model, score_test
 from rarefind.plans.preparation import input_stamp
+from rarefind.session import new_run_id
 from rarefind.sources import sinks
 
 SEED = 42
@@ -71,7 +72,7 @@ def folded_train(ts: TrainingSet, k: int, seed: int) -> DataFrame:
     feats = ts.scaler.transform(folds).select(
         "txn_id", "Class", "fold", "features", F.col("Class").cast("double").alias("label")
     )
-    return _materialise(sampling.positive_weights(feats), f"{ts.base}/features/train_folds_{k}")
+    return _materialise(sampling.positive_weights(feats), f"{ts.base}/features/{new_run_id()}/train_folds_{k}")
 
 
 def average_precision_of(model, rows: DataFrame) -> float | None:
@@ -114,23 +115,41 @@ SEARCH_SCHEMA = (
 )
 
 
+def stored_search(ts: TrainingSet, n_candidates: int, k: int, seed: int = SEED, parallelism: int = 8) -> DataFrame:
+    """The search result of this input and budget, running the search when none is stored.
+
+    The search is deterministic for a given input, scaler, seed and budget, so its
+    table (one row per candidate) is stored once and reused by the tuning job.
+    """
+    index = f"{ts.base}/search/index"
+    key = {"input": input_stamp(ts.data_dir), "scaler": ts.store.info("scaler").get("train_features"),
+           "candidates": n_candidates, "folds": k, "seed": seed}
+    matching = [e for e in sinks.read_entries(ts.spark, index) if all(e.get(f) == v for f, v in key.items())]
+    if matching:
+        return ts.spark.read.parquet(matching[-1]["path"])
+    rows = search(ts, n_candidates, k, seed=seed, parallelism=parallelism)
+    cols = [c.split()[0] for c in SEARCH_SCHEMA.split(", ")]
+    table = ts.spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], SEARCH_SCHEMA)
+    path = f"{ts.base}/search/{new_run_id()}"
+    stored = sinks.write_parquet(table, path)
+    sinks.append_entry(ts.spark, index, {**key, "path": path})
+    return stored
+
+
 def random_search_cv(spark: SparkSession, data_dir: str, n_candidates: int = 30, k: int = 5, parallelism: int = 8) -> DataFrame:
     """One row per candidate: parameters, per-fold average precision, mean and the chosen flag."""
-    ts = TrainingSet(spark, data_dir)
-    rows = search(ts, n_candidates, k, parallelism=parallelism)
-    cols = [c.split()[0] for c in SEARCH_SCHEMA.split(", ")]
-    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], SEARCH_SCHEMA)
+    return stored_search(TrainingSet(spark, data_dir), n_candidates, k, parallelism=parallelism).orderBy("candidate")
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str, n_candidates: int = 30, k: int = 5, parallelism: int = 8) -> DataFrame:
     """Search, refit the winner on all of train, compare with the stored baseline booster on test.
 
-    Writes ``reports/best_params.json`` and ``reports/tuning_metrics.json`` and stores
+    Writes ``reports/<run>/best_params.json`` and ``reports/<run>/tuning_metrics.json`` and stores
     the refitted model as ``boosted_tuned`` and as the best model.
     """
     ts = TrainingSet(spark, data_dir)
-    rows = search(ts, n_candidates, k, parallelism=parallelism)
-    best = next(r for r in rows if r["chosen"])
+    # One row per candidate.
+    best = stored_search(ts, n_candidates, k, parallelism=parallelism).where("chosen").first().asDict()
     params = {name: best[name] for name, *_ in SEARCH_SPACE}
     train = ts.weighted_train("positive")
     total = float(train.agg(F.sum("weight")).first()[0])
@@ -142,13 +161,14 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_candidates: int = 3
     baseline_ap = None
     if ts.store.has("boosted_trees"):
         baseline_ap = average_precision_of(ts.store.load("boosted_trees"), ts.test)
-    sinks.write_json_document(spark, params, f"{ts.base}/reports/best_params.json")
+    reports = ts.reports()
+    sinks.write_json_document(spark, params, f"{reports}/best_params.json")
     both = score_test(ts, tuned, "boosted_tuned")
     if ts.store.has("boosted_trees"):
         both = both.unionByName(score_test(ts, ensure_model(ts, "boosted_trees"), "boosted_trees"))
     report = metrics.model_report(metrics.clean_scores(both, label="Class", score="probability"))
     # One row per compared model.
-    sinks.write_json_document(spark, [r.asDict() for r in report.collect()], f"{ts.base}/reports/tuning_metrics.json")
+    sinks.write_json_document(spark, [r.asDict() for r in report.collect()], f"{reports}/tuning_metrics.json")
     gain = None if baseline_ap is None or test_ap is None else test_ap - baseline_ap
     schema = (
         "n_estimators int, max_depth int, learning_rate double, subsample double, colsample_bytree double, "

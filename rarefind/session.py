@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +69,12 @@ def work_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/rarefind/{purpose}/{digest}"
+
+
+def new_run_id() -> str:
+    """A sortable, unique name for one run's output folder (UTC time, then a random suffix).
+
+    Jobs write each run into a fresh folder and never delete earlier output; readers
+    pick the newest complete run from small index documents.
+    """
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]

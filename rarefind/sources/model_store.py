@@ -1,15 +1,15 @@
-"""A folder of named, fitted MLlib stages with a manifest.
+"""A folder of named, fitted MLlib stages with an append-only manifest.
 
 Layout below the store root::
 
-    scaler/            the fitted feature pipeline (derive, robust scaler, assembler)
-    models/<name>/     one fitted classifier per name
-    manifest/          JSON: name -> stage class, kept in name order
-    threshold/         JSON: the serving threshold and the model it belongs to
+    stages/<name>/<version>/   one saved stage per name and version
+    manifest/<key>/            one small JSON entry per save: name, class, version, extras
+    threshold/<key>/           one entry per stored serving threshold
 
+The newest manifest entry of a name is its current version, so saving under an
+existing name replaces the stage for every reader without deleting the old files.
 Stages are written with MLlib's own writers and read back with the matching
-reader, so a reload gives exactly the same scores.  Saving under an existing
-name replaces the stage.
+reader, so a reload gives exactly the same scores.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import importlib
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from rarefind.session import new_run_id
 from rarefind.sources import sinks
 
 SCALER = "scaler"
@@ -30,50 +31,62 @@ class ModelStore:
         self.root = root.rstrip("/")
 
     # manifest ----------------------------------------------------------------------------
-    def _manifest(self) -> dict:
-        return sinks.read_json_document(self.spark, f"{self.root}/manifest") or {}
-
-    def _write_manifest(self, manifest: dict) -> None:
-        ordered = {k: manifest[k] for k in sorted(manifest)}
-        sinks.write_json_document(self.spark, ordered, f"{self.root}/manifest")
+    def _current(self) -> dict:
+        current = {}
+        for entry in sinks.read_entries(self.spark, f"{self.root}/manifest"):
+            current[entry["name"]] = entry
+        return current
 
     def names(self) -> list[str]:
         """Stored model names in name order (the scaler is not a model)."""
-        return sorted(n for n in self._manifest() if n != SCALER)
+        return sorted(n for n in self._current() if n != SCALER)
 
     def has(self, name: str) -> bool:
-        return name in self._manifest()
+        return name in self._current()
 
     def info(self, name: str) -> dict:
-        return self._manifest().get(name, {})
+        entry = dict(self._current().get(name, {}))
+        for k in ("_key", "name", "class", "version", "path"):
+            entry.pop(k, None)
+        return entry
 
     # stages ------------------------------------------------------------------------------
     def path(self, name: str) -> str:
-        return f"{self.root}/scaler" if name == SCALER else f"{self.root}/models/{name}"
+        entry = self._current().get(name)
+        if entry is None:
+            raise KeyError(f"no stored stage named {name!r} in {self.root}")
+        return entry["path"]
 
-    def save(self, name: str, stage, **extra) -> None:
-        stage.write().overwrite().save(self.path(name))
-        manifest = self._manifest()
+    def save(self, name: str, stage, **extra) -> str:
+        """Store a new version of ``name``; it becomes the current one. Returns its path."""
+        version = new_run_id()
+        path = f"{self.root}/stages/{name}/{version}"
+        stage.write().save(path)
         cls = type(stage)
-        manifest[name] = {"class": f"{cls.__module__}.{cls.__name__}", **extra}
-        self._write_manifest(manifest)
+        sinks.append_entry(
+            self.spark,
+            f"{self.root}/manifest",
+            {"name": name, "class": f"{cls.__module__}.{cls.__name__}", "version": version, "path": path, **extra},
+        )
+        return path
 
     def load(self, name: str):
-        entry = self._manifest().get(name)
+        entry = self._current().get(name)
         if entry is None:
             raise KeyError(f"no stored stage named {name!r} in {self.root}")
         module, _, cls = entry["class"].rpartition(".")
-        return getattr(importlib.import_module(module), cls).load(self.path(name))
+        return getattr(importlib.import_module(module), cls).load(entry["path"])
 
-    def save_scaler(self, fitted: PipelineModel, **extra) -> None:
-        self.save(SCALER, fitted, **extra)
+    def save_scaler(self, fitted: PipelineModel, **extra) -> str:
+        return self.save(SCALER, fitted, **extra)
 
     def load_scaler(self) -> PipelineModel:
         return self.load(SCALER)
 
     # threshold ---------------------------------------------------------------------------
     def save_threshold(self, record: dict) -> None:
-        sinks.write_json_document(self.spark, record, f"{self.root}/threshold")
+        sinks.append_entry(self.spark, f"{self.root}/threshold", record)
 
     def load_threshold(self) -> dict | None:
-        return sinks.read_json_document(self.spark, f"{self.root}/threshold")
+        entries = sinks.read_entries(self.spark, f"{self.root}/threshold")
+        return entries[-1] if entries else None

@@ -1,12 +1,12 @@
 """Structured Streaming over scoring requests.
 
-Both jobs read the requests table as a file stream, judge or score each request
-on its own (no state, no windows, no removal of retries or late rows) and write
-through ``foreachBatch``: every micro-batch overwrites its own ``batch=<id>``
-folder, so a batch replayed after a failure replaces its earlier output instead
-of appending a second copy, and the checkpoint makes a restart resume where the
-last committed batch ended.  Accepted rows and the quarantine are written from
-the same micro-batch, so they always agree.
+Both jobs read the requests table as a file stream and judge or score each
+request on its own: no state, no windows, no removal of retries or late rows.
+Each output -- accepted records or predictions, and the quarantine -- is its own
+streaming query with a Parquet file sink.  The sink's commit log makes every
+micro-batch land exactly once, and each query's checkpoint makes a restart resume
+after the last committed batch, so a stop never loses or repeats a row.  Readers of
+the output folders see only committed files.
 """
 
 from __future__ import annotations
@@ -27,8 +27,13 @@ def request_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     return reader.parquet(data_dir)
 
 
-def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+def _to_parquet(stream: DataFrame, path: str, available_now: bool, processing_time: str | None):
+    writer = (
+        stream.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", path)
+        .option("checkpointLocation", f"{path}/_checkpoint")
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     query = writer.start()
     if available_now:
@@ -36,49 +41,42 @@ def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True,
     return query
 
 
-def start_screening(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True):
+def start_screening(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True, processing_time: str | None = None):
     """Append accepted records to ``out/accepted`` and rejected requests to ``out/quarantine``."""
+    parsed = parse_requests(request_stream(spark, data_dir))
+    accepted = _to_parquet(parsed.where(F.col("accepted")), f"{out_dir}/accepted", available_now, processing_time)
+    rejected = _to_parquet(parsed.where(~F.col("accepted")), f"{out_dir}/quarantine", available_now, processing_time)
+    return accepted, rejected
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_requests(batch).persist()
-        parsed.where(F.col("accepted")).write.mode("overwrite").parquet(f"{out_dir}/accepted/batch={batch_id}")
-        parsed.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        parsed.unpersist()
 
-    return _run(request_stream(spark, data_dir), handle, f"{out_dir}/_checkpoint", available_now)
+def _read_output(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], like.schema)
+        raise
 
 
 def screen_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run (or resume) the screening stream to the end of the input; return every judged request."""
     out = out_dir or work_dir(spark, "streams/screen", data_dir)
     start_screening(spark, data_dir, out)
-    parts = []
-    for sub in ("accepted", "quarantine"):
-        try:
-            parts.append(spark.read.parquet(f"{out}/{sub}").drop("batch"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
-def start_scoring(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True):
-    """Score requests as they arrive with one pinned scaler, model and threshold."""
-    scorer = Scorer(spark, data_dir)
+    like = parse_requests(request_stream(spark, data_dir))
+    return _read_output(spark, f"{out}/accepted", like).unionByName(_read_output(spark, f"{out}/quarantine", like))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted, quarantined = scorer.split(parse_requests(batch))
-        quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        scorer.score(accepted).write.mode("overwrite").parquet(f"{out_dir}/predictions/batch={batch_id}")
 
-    return _run(request_stream(spark, data_dir), handle, f"{out_dir}/_checkpoint", available_now)
+def start_scoring(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True, processing_time: str | None = None):
+    """Score requests as they arrive with one scaler, model and threshold pinned at start."""
+    scorer = Scorer(spark, data_dir)
+    accepted, quarantined = scorer.split(parse_requests(request_stream(spark, data_dir)))
+    predictions = _to_parquet(scorer.score(accepted), f"{out_dir}/predictions", available_now, processing_time)
+    rejected = _to_parquet(quarantined, f"{out_dir}/quarantine", available_now, processing_time)
+    return predictions, rejected
 
 
 def score_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run (or resume) the scoring stream to the end of the input; return all predictions."""
     out = out_dir or work_dir(spark, "streams/score", data_dir)
     start_scoring(spark, data_dir, out)
-    return spark.read.parquet(f"{out}/predictions").drop("batch")
+    return spark.read.parquet(f"{out}/predictions")

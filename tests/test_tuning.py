@@ -32,3 +32,17 @@ def test_search_picks_best_mean(spark, data_root, monkeypatch):
     for r in rows:
         valid = [s for s in r["fold_scores"] if s is not None]
         assert r["mean_score"] == sum(valid) / len(valid)
+
+
+def test_search_is_stored_and_reused(spark, data_root, monkeypatch):
+    small = os.path.join(data_root, "sf0.001")
+    monkeypatch.setattr(tuning, "booster_for", lambda cand, total: models.boosted_trees(rounds=2, max_depth=2))
+    ts = training.TrainingSet(spark, small)
+    first = sorted(map(tuple, tuning.stored_search(ts, 2, 2, parallelism=2).select("candidate", "mean_score").collect()))
+
+    def no_search(*args, **kwargs):
+        raise AssertionError("the stored search should have been reused")
+
+    monkeypatch.setattr(tuning, "search", no_search)
+    again = sorted(map(tuple, tuning.stored_search(ts, 2, 2, parallelism=2).select("candidate", "mean_score").collect()))
+    assert first == again
