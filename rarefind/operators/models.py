@@ -1,4 +1,4 @@
-"""Classifiers as MLlib estimators, configured like the pipeline's reference models.
+"""Classifiers as MLlib estimators with the fraud pipeline's model settings.
 
 * ``logistic_regression`` -- L2-penalised logistic regression with C = 1 on the
   scaled features.  MLlib minimises ``(1/sum w) sum w_i loss_i + regParam/2 |w|^2``;
@@ -99,7 +99,7 @@ def boosted_trees(
         minInfoGain=min_info_gain,
         maxBins=max_bins,
         seed=seed,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
 

@@ -166,7 +166,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.unionByName(box).unionByName(top).unionByName(sep).unionByName(corr)
 
 
-# --- Reference SQL (DuckDB, over a view named ``transactions``) ---------------------------
+# --- Expected-result SQL (DuckDB, over a view named ``transactions``) ---------------------------
 # Each constant states the result of the job of the same name; tests compare the two.
 
 _ALL = ["txn_id", *CONTENT_COLUMNS, "merchant_id"]

@@ -207,7 +207,7 @@ def stored_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     return spark.read.parquet(matching[-1]["path"]).select(*TRANSACTION_COLUMNS, "split")
 
 
-# --- Reference SQL (DuckDB, over a view named ``transactions``) ---------------------------
+# --- Expected-result SQL (DuckDB, over a view named ``transactions``) ---------------------------
 # Each constant states the result of the job of the same name; tests compare the two.
 
 _RECORD = ["Time", *[f"V{i}" for i in range(1, 29)], "Amount"]

@@ -64,7 +64,7 @@ def metrics_at_threshold(spark: SparkSession, data_dir: str, threshold: float =
     return metrics.metrics_at_threshold(logged_scores(spark, data_dir), threshold)
 
 
-# --- Reference SQL (DuckDB, over a view named ``score_log``) -------------------------------
+# --- Expected-result SQL (DuckDB, over a view named ``score_log``) -------------------------------
 # Each constant states the result of the job of the same name; tests compare the two.
 
 _CLEAN = "SELECT model, label, score FROM score_log WHERE label IN (0, 1) AND score IS NOT NULL AND NOT isnan(score)"

@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as that SQL run in DuckDB."""
+"""Each job with expected-result SQL gives the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     job, sql, ordered = CASES[name]
     df = job(spark, data_dir)
