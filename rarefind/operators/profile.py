@@ -412,3 +412,38 @@ def class_rate_by_hour(df: DataFrame, label: str = "Class") -> DataFrame:
         .withColumn("positive_rate", F.when(F.col("rows") > 0, F.col("positives") / F.col("rows")))
         .orderBy("hour")
     )
+
+
+def merchant_risk_profile(df: DataFrame, merchant: str = "merchant_id", label: str = "Class") -> DataFrame:
+    """Per merchant: rows, labelled rows, frauds, fraud rate and Amount mean, median and maximum.
+
+    Rows without a merchant form their own group.  Counts and means combine map-side,
+    so a merchant holding a large share of the table costs one partial row per task;
+    the median uses the exact quantile operator, which never sorts a large group in
+    one task.  Ordered by frauds, then rows, descending.
+    """
+    key = F.coalesce(F.col(merchant).cast("string"), F.lit("none")).alias("_merchant")
+    x = present("Amount")
+    stats = df.groupBy(key).agg(
+        F.first(merchant, ignorenulls=True).alias(merchant),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(label).alias("labelled"),
+        F.count_if(F.col(label) == 1).alias("frauds"),
+        F.avg(x).alias("amount_mean"),
+        F.max(x).alias("amount_max"),
+    )
+    medians = exact_quantiles(df.select(key, F.col("Amount").cast("double").alias("_v")), ["_merchant"], "_v", [0.5])
+    return (
+        stats.join(medians.select("_merchant", F.col("value").alias("amount_median")), "_merchant", "left")
+        .select(
+            merchant,
+            "rows",
+            "labelled",
+            "frauds",
+            F.when(F.col("labelled") > 0, F.col("frauds") / F.col("labelled")).alias("fraud_rate"),
+            "amount_mean",
+            "amount_median",
+            "amount_max",
+        )
+        .orderBy(F.desc("frauds"), F.desc("rows"), F.col(merchant).asc_nulls_last())
+    )

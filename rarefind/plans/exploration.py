@@ -81,6 +81,11 @@ def class_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.class_rate_by_hour(transactions(spark, data_dir))
 
 
+def merchant_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate and Amount statistics per merchant, riskiest first."""
+    return profile.merchant_risk_profile(transactions(spark, data_dir))
+
+
 def data_understanding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, missing cells, repeated rows, Amount summary and outliers, and class balance as named metrics."""
     df = transactions(spark, data_dir)
@@ -381,3 +386,12 @@ SELECT metric, value FROM (
   SELECT 19, 'imbalance_ratio', CASE WHEN b.positives > 0 THEN b.negatives / b.positives END FROM b
 ) ORDER BY i
 """
+
+MERCHANT_RISK_PROFILE_SQL = f"""
+SELECT merchant_id, count(*)::BIGINT AS rows, count("Class")::BIGINT AS labelled,
+       count(*) FILTER (WHERE "Class" = 1)::BIGINT AS frauds,
+       CASE WHEN count("Class") > 0 THEN count(*) FILTER (WHERE "Class" = 1) / count("Class") END AS fraud_rate,
+       avg(x) AS amount_mean, quantile_cont(x, 0.5) AS amount_median, max(x) AS amount_max
+FROM (SELECT merchant_id, "Class", {_present_sql("Amount")} AS x FROM transactions)
+GROUP BY merchant_id ORDER BY frauds DESC, rows DESC, merchant_id ASC NULLS LAST
+"""

@@ -24,6 +24,7 @@ CASES = {
     "label_correlation": (exploration.label_correlation, exploration.LABEL_CORRELATION_SQL, True),
     "class_rate_by_hour": (exploration.class_rate_by_hour, exploration.CLASS_RATE_BY_HOUR_SQL, True),
     "correlation_matrix": (exploration.correlation_matrix, exploration.CORRELATION_MATRIX_SQL, False),
+    "merchant_risk_profile": (exploration.merchant_risk_profile, exploration.MERCHANT_RISK_PROFILE_SQL, True),
     "top_feature_box_stats": (exploration.top_feature_box_stats, exploration.TOP_FEATURE_BOX_STATS_SQL, True),
     "data_understanding_report": (exploration.data_understanding_report, exploration.DATA_UNDERSTANDING_REPORT_SQL, True),
     "model_report": (score_evaluation.model_report, score_evaluation.MODEL_REPORT_SQL, True),
