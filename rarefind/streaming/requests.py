@@ -20,8 +20,14 @@ from rarefind.session import work_dir
 from rarefind.sources.requests import parse_requests
 
 
-def request_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", "scoring_requests.parquet")
+REQUEST_FILES = "scoring_requests.parquet"
+
+
+def request_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, file_glob: str = REQUEST_FILES
+) -> DataFrame:
+    """Scoring requests as a stream of the Parquet files in ``data_dir`` matching ``file_glob``."""
+    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
@@ -41,9 +47,16 @@ def _to_parquet(stream: DataFrame, path: str, available_now: bool, processing_ti
     return query
 
 
-def start_screening(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True, processing_time: str | None = None):
+def start_screening(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    file_glob: str = REQUEST_FILES,
+):
     """Append accepted records to ``out/accepted`` and rejected requests to ``out/quarantine``."""
-    parsed = parse_requests(request_stream(spark, data_dir))
+    parsed = parse_requests(request_stream(spark, data_dir, file_glob=file_glob))
     accepted = _to_parquet(parsed.where(F.col("accepted")), f"{out_dir}/accepted", available_now, processing_time)
     rejected = _to_parquet(parsed.where(~F.col("accepted")), f"{out_dir}/quarantine", available_now, processing_time)
     return accepted, rejected
@@ -58,11 +71,13 @@ def _read_output(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
         raise
 
 
-def screen_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def screen_requests_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str = REQUEST_FILES
+) -> DataFrame:
     """Run (or resume) the screening stream to the end of the input; return every judged request."""
     out = out_dir or work_dir(spark, "streams/screen", data_dir)
-    start_screening(spark, data_dir, out)
-    like = parse_requests(request_stream(spark, data_dir))
+    start_screening(spark, data_dir, out, file_glob=file_glob)
+    like = parse_requests(request_stream(spark, data_dir, file_glob=file_glob))
     return _read_output(spark, f"{out}/accepted", like).unionByName(_read_output(spark, f"{out}/quarantine", like))
 
 
