@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 COPY_CHUNK = 1_000_000
 # Top bits of the 64-bit draw used as the bucket of a row.
 DRAW_BUCKET_BITS = 20
+# Bracket tables (groups x probabilities) up to this many rows are broadcast.
+BROADCAST_BRACKETS = 100_000
 # Groups up to this many values are sorted whole in one task (8 bytes a value);
 # larger groups use the bracketed method, whose memory does not grow with the group.
 SMALL_GROUP_VALUES = 1_000_000
@@ -169,7 +171,10 @@ def exact_quantiles(
         *group_cols, F.col(value_col).cast("double").alias("_x")
     )
     # The largest group's size (one small aggregate) decides the method.
-    largest = v.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m")).agg(F.max("_m")).first()[0]
+    sizes = v.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m")).agg(
+        F.max("_m").alias("largest"), F.count(F.lit(1)).alias("groups")
+    ).first()
+    largest, groups = sizes["largest"], sizes["groups"]
     limit = SMALL_GROUP_VALUES if small_group_values is None else small_group_values
     if largest is not None and largest <= limit:
         # Bounded groups: sort each group's values once and read the order statistics.
@@ -204,18 +209,24 @@ def exact_quantiles(
     q = q.withColumn("_a", F.get("_apx", F.col("_qi"))).withColumn("_bnd", F.get("_apx", F.col("_qi") + k))
     q = q.withColumn("_pos", F.col("_p") * (F.col("_m") - 1)).withColumn("_k", F.floor("_pos"))
     q = q.drop("_apx")
-    first = _resolve_quantiles(v, q, group_cols)
+    small = groups * len(probs) <= BROADCAST_BRACKETS
+    first = _resolve_quantiles(v, q, group_cols, small)
     # Where the sketch's bracket missed (its rank guarantee was not met), resolve again
     # over the whole value range.  This stays in the same plan: the shuffles of the
     # first resolution are reused and the fallback side is empty in the usual case.
     missed = first.where(~F.col("_ok")).select(*group_cols, "_qi")
     wide = q.join(missed, [*group_cols, "_qi"]).withColumn("_a", F.col("_min")).withColumn("_bnd", F.col("_max"))
-    result = first.where(F.col("_ok")).unionByName(_resolve_quantiles(v, wide, group_cols))
+    result = first.where(F.col("_ok")).unionByName(_resolve_quantiles(v, wide, group_cols, small))
     return result.select(*group_cols, F.col("_p").alias("p"), F.col("_val").alias("value"))
 
 
-def _resolve_quantiles(v: DataFrame, q: DataFrame, group_cols: list[str]) -> DataFrame:
-    joined = v.join(F.broadcast(q.select(*group_cols, "_qi", "_a", "_bnd")), group_cols)
+def _resolve_quantiles(v: DataFrame, q: DataFrame, group_cols: list[str], small: bool) -> DataFrame:
+    def maybe_broadcast(df: DataFrame) -> DataFrame:
+        # The bracket table has one row per group and probability; it is broadcast
+        # only when that count is small, otherwise joined by a shuffle.
+        return F.broadcast(df) if small else df
+
+    joined = v.join(maybe_broadcast(q.select(*group_cols, "_qi", "_a", "_bnd")), group_cols)
     inside = (F.col("_x") >= F.col("_a")) & (F.col("_x") <= F.col("_bnd"))
     collapsed = joined.groupBy(*group_cols, "_qi", F.when(inside, F.col("_x")).alias("_bx")).agg(
         F.count(F.lit(1)).alias("_cnt"),
@@ -232,7 +243,7 @@ def _resolve_quantiles(v: DataFrame, q: DataFrame, group_cols: list[str]) -> Dat
         collapsed.where(F.col("_bx").isNotNull())
         .drop("_under")
         .join(below.select(*group_cols, "_qi", "_below"), [*group_cols, "_qi"])
-        .join(F.broadcast(q.select(*group_cols, "_qi", "_k")), [*group_cols, "_qi"])
+        .join(maybe_broadcast(q.select(*group_cols, "_qi", "_k")), [*group_cols, "_qi"])
         .withColumn("_cum", F.col("_below") + F.sum("_cnt").over(run))
     )
     picked = ranked.groupBy(*group_cols, "_qi").agg(

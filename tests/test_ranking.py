@@ -83,3 +83,14 @@ def test_cumulative_desc_matches_pandas(spark):
     pdf["cum_v"] = pdf.groupby("m")["v"].cumsum()
     want = pdf.sort_values(["m", "s"])
     assert got["cum_v"].tolist() == want["cum_v"].tolist()
+
+
+def test_exact_quantiles_without_broadcast(spark, monkeypatch):
+    from rarefind.operators import ranking
+
+    monkeypatch.setattr(ranking, "BROADCAST_BRACKETS", 0)
+    df = _rows(spark, n=600)
+    got = exact_quantiles(df, ["g"], "x", [0.1, 0.5, 0.9], accuracy=20, small_group_values=0).toPandas()
+    pdf = df.toPandas().dropna()
+    for (g, p), v in got.set_index(["g", "p"])["value"].items():
+        assert abs(v - float(np.quantile(pdf[pdf.g == g].x.to_numpy(), p))) < 1e-12
