@@ -185,16 +185,21 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Expected-result SQL (DuckDB, over a view named ``transactions``) ---------------------------
 # Each constant states the result of the job of the same name; tests compare the two.
 
+
+def _nan_sql(c: str) -> str:
+    """NaN test for DuckDB that does not rely on Parquet statistics (which ignore NaN)."""
+    return f"CAST({c} AS VARCHAR) IN ('nan', '-nan')"
+
 _ALL = ["txn_id", *CONTENT_COLUMNS, "merchant_id"]
 _TYPES = {c: ("bigint" if c in ("txn_id", "merchant_id") else "int" if c == "Class" else "double") for c in _ALL}
 
 
 def _usable_sql(c: str) -> str:
-    return f'"{c}" IS NOT NULL' + ("" if _TYPES[c] != "double" else f' AND NOT isnan("{c}")')
+    return f'"{c}" IS NOT NULL' + ("" if _TYPES[c] != "double" else f' AND NOT {_nan_sql(chr(34) + c + chr(34))}')
 
 
 def _present_sql(c: str) -> str:
-    return f'CASE WHEN isnan("{c}") THEN NULL ELSE "{c}" END'
+    return f'CASE WHEN {_nan_sql(chr(34) + c + chr(34))} THEN NULL ELSE "{c}" END'
 
 
 _CONTENT_SQL = ", ".join(f'"{c}"' for c in CONTENT_COLUMNS)
@@ -265,9 +270,9 @@ FROM transactions WHERE "Class" IS NOT NULL GROUP BY "Class" ORDER BY count DESC
 HISTOGRAM_BY_CLASS_SQL = """
 WITH v AS (
   SELECT 'amount_log' AS feature, "Class", ln(1 + "Amount") AS x FROM transactions
-  WHERE "Class" IS NOT NULL AND "Amount" IS NOT NULL AND NOT isnan("Amount") AND "Amount" > -1
+  WHERE "Class" IS NOT NULL AND "Amount" IS NOT NULL AND NOT """ + _nan_sql('"Amount"') + """ AND "Amount" > -1
   UNION ALL
-  SELECT 'Time', "Class", "Time" FROM transactions WHERE "Class" IS NOT NULL AND "Time" IS NOT NULL AND NOT isnan("Time")),
+  SELECT 'Time', "Class", "Time" FROM transactions WHERE "Class" IS NOT NULL AND "Time" IS NOT NULL AND NOT """ + _nan_sql('"Time"') + """),
 r AS (SELECT feature, "Class", count(*) AS n,
              CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi

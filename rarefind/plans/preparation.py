@@ -210,12 +210,17 @@ def stored_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 # --- Expected-result SQL (DuckDB, over a view named ``transactions``) ---------------------------
 # Each constant states the result of the job of the same name; tests compare the two.
 
+
+def _nan_sql(c: str) -> str:
+    """NaN test for DuckDB that does not rely on Parquet statistics (which ignore NaN)."""
+    return f"CAST({c} AS VARCHAR) IN ('nan', '-nan')"
+
 _RECORD = ["Time", *[f"V{i}" for i in range(1, 29)], "Amount"]
 _VALID_SQL = " AND ".join(
-    [f'"{c}" IS NOT NULL AND NOT isnan("{c}")' for c in _RECORD] + ['"Amount" > -1', '"Class" IN (0, 1)']
+    [f'"{c}" IS NOT NULL AND NOT {_nan_sql(chr(34) + c + chr(34))}' for c in _RECORD] + ['"Amount" > -1', '"Class" IN (0, 1)']
 )
 _CONTENT_SQL = ", ".join(f'"{c}"' for c in CONTENT_COLUMNS)
-_AMOUNT_LOG_SQL = "CASE WHEN isnan(\"Amount\") THEN 'NaN'::DOUBLE WHEN \"Amount\" > -1 THEN ln(1 + \"Amount\") END"
+_AMOUNT_LOG_SQL = f"CASE WHEN {_nan_sql(chr(34) + 'Amount' + chr(34))} THEN 'NaN'::DOUBLE WHEN \"Amount\" > -1 THEN ln(1 + \"Amount\") END"
 _TIME_HOUR_SQL = "(((\"Time\" % 86400) + 86400) % 86400) / 3600"
 
 FILTER_CLASS_SQL = 'SELECT * FROM transactions WHERE "Class" = 1'
@@ -249,7 +254,7 @@ def _checks_sql():
     checks = []
     for c in _RECORD:
         checks.append((c, "null", f'"{c}" IS NULL'))
-        checks.append((c, "nan", f'isnan("{c}")'))
+        checks.append((c, "nan", _nan_sql(f'"{c}"')))
         if c == "Amount":
             checks.append((c, "out_of_range", '"Amount" <= -1'))
     checks.append(("Class", "null", '"Class" IS NULL'))

@@ -67,7 +67,12 @@ def metrics_at_threshold(spark: SparkSession, data_dir: str, threshold: float =
 # --- Expected-result SQL (DuckDB, over a view named ``score_log``) -------------------------------
 # Each constant states the result of the job of the same name; tests compare the two.
 
-_CLEAN = "SELECT model, label, score FROM score_log WHERE label IN (0, 1) AND score IS NOT NULL AND NOT isnan(score)"
+
+def _nan_sql(c: str) -> str:
+    """NaN test for DuckDB that does not rely on Parquet statistics (which ignore NaN)."""
+    return f"CAST({c} AS VARCHAR) IN ('nan', '-nan')"
+
+_CLEAN = f"SELECT model, label, score FROM score_log WHERE label IN (0, 1) AND score IS NOT NULL AND NOT {_nan_sql('score')}"
 
 
 def _confusion_sql(threshold: float, op: str) -> str:

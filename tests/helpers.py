@@ -15,8 +15,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
-            # Loaded as tables: filters pushed into a Parquet scan can misjudge NaN values.
-            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
