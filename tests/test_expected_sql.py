@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rarefind.plans import exploration, preparation, score_evaluation
+from rarefind.plans import exploration, ingest, preparation, score_evaluation
 from tests.helpers import assert_same_rows, duck, rows_of_duck
 
 CASES = {
@@ -47,6 +47,7 @@ CASES = {
     "dedupe_transactions": (preparation.dedupe_transactions, preparation.DEDUPE_TRANSACTIONS_SQL, False),
     "robust_scaler_fit": (preparation.robust_scaler_fit, preparation.ROBUST_SCALER_FIT_SQL, False),
     "validate_transactions": (preparation.validate_transactions, preparation.VALIDATE_TRANSACTIONS_SQL, False),
+    "request_retry_summary": (ingest.request_retry_summary, ingest.REQUEST_RETRY_SUMMARY_SQL, True),
 }
 
 
