@@ -26,6 +26,9 @@ import math
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rarefind.session import ensure_checkpoint_dir
 
 # Rows of a cut bucket are regenerated in chunks of this many copies per task.
 COPY_CHUNK = 1_000_000
@@ -59,11 +62,15 @@ def assign_rank_ranges(
     rows, and which of several identical copies falls on either side of a cut does
     not change the result.  ``group_col`` must not be NULL.
     """
+    spark = df.sparkSession
     columns = df.columns
     shift = 64 - bucket_bits
     d = df.withColumn("_b", F.shiftrightunsigned(F.col(key_col), shift))
 
-    counts = d.groupBy(group_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    # Rows per (group, bucket): at most groups x 2^bucket_bits rows, computed once and
+    # stored in the checkpoint folder, so the scan behind it never runs again.
+    ensure_checkpoint_dir(spark)
+    counts = d.groupBy(group_col, "_b").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     running = Window.partitionBy(group_col).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -71,18 +78,42 @@ def assign_rank_ranges(
         "_start", F.col("_end") - F.col("_n")
     )
     totals = counts.groupBy(group_col).agg(F.sum("_n").alias("n"))
-    cuts = make_cuts(totals).select(group_col, F.array_sort(F.col("cuts").cast("array<bigint>")).alias("_cuts"))
-
-    # One row per cut that falls inside the group: the bucket holding its rank.
-    cut_rows = cuts.select(group_col, F.explode("_cuts").alias("_c"))
-    boundary = counts.join(cut_rows, group_col).where(
-        (F.col("_start") <= F.col("_c")) & (F.col("_c") < F.col("_end"))
+    # One row per group.
+    cut_list = {r[group_col]: sorted(int(c) for c in r["cuts"]) for r in make_cuts(totals).collect()}
+    group_type = df.schema[group_col].dataType
+    cut_rows = spark.createDataFrame(
+        [(g, c) for g, cs in cut_list.items() for c in cs],
+        T.StructType([T.StructField(group_col, group_type), T.StructField("_c", T.LongType())]),
+    )
+    # The bucket holding each cut's rank: at most one row per cut.
+    found = (
+        counts.join(F.broadcast(cut_rows), group_col)
+        .where((F.col("_start") <= F.col("_c")) & (F.col("_c") < F.col("_end")))
+        .select(group_col, "_b", "_start")
+        .collect()
     )
-    # At most (number of cuts) rows per group: a proven, parameter-sized table.
-    per_group = boundary.groupBy(group_col).agg(F.array_sort(F.collect_list("_b")).alias("_bb"))
-    info = cuts.join(per_group, group_col, "left").select(
-        group_col, "_cuts", F.coalesce("_bb", F.array().cast("array<bigint>")).alias("_bb")
+    cut_buckets: dict = {g: [] for g in cut_list}
+    bucket_starts = {}
+    for r in found:
+        cut_buckets[r[group_col]].append(int(r["_b"]))
+        bucket_starts[(r[group_col], int(r["_b"]))] = int(r["_start"])
+    info = spark.createDataFrame(
+        [(g, cs, sorted(cut_buckets[g])) for g, cs in cut_list.items()],
+        T.StructType(
+            [
+                T.StructField(group_col, group_type),
+                T.StructField("_cuts", T.ArrayType(T.LongType())),
+                T.StructField("_bb", T.ArrayType(T.LongType())),
+            ]
+        ),
+    )
+    starts = spark.createDataFrame(
+        [(g, b, st) for (g, b), st in bucket_starts.items()],
+        T.StructType(
+            [T.StructField(group_col, group_type), T.StructField("_b", T.LongType()), T.StructField("_start", T.LongType())]
+        ),
     )
+    cuts = info.select(group_col, "_cuts")
 
     tagged = d.join(F.broadcast(info), group_col, "left")
     in_cut_bucket = F.array_contains("_bb", F.col("_b"))
@@ -91,12 +122,11 @@ def assign_rank_ranges(
     )
 
     # Rows of cut buckets: collapse identical rows, rank the distinct ones.
-    starts = F.broadcast(boundary.select(group_col, "_b", "_start").distinct())
     distinct = (
         tagged.where(in_cut_bucket)
         .groupBy(*columns, "_b")
         .agg(F.count(F.lit(1)).alias("_copies"))
-        .join(starts, [group_col, "_b"])
+        .join(F.broadcast(starts), [group_col, "_b"])
         .join(F.broadcast(cuts), group_col)
     )
     others = [c for c in columns if c not in (group_col, key_col)]
@@ -157,11 +187,12 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at position ``p (m - 1)``.
 
-    ``long_df`` holds ``group_cols`` and a double ``value_col``; NULL and NaN values
-    are skipped.  Groups of up to ``SMALL_GROUP_VALUES`` values are sorted whole;
-    larger ones use the bracketed method, whose memory does not grow with the group.  Returns ``(*group_cols, p, value)`` for every group with at least one
-    value.  ``accuracy`` sets how tight the approximate bracket is (its relative
-    rank error is ``1/accuracy``); the answer is exact whatever its value.
+    ``long_df`` holds non-NULL ``group_cols`` and a double ``value_col``; NULL and
+    NaN values are skipped.  Groups of up to ``SMALL_GROUP_VALUES`` values are
+    sorted whole; larger ones use the bracketed method, whose memory does not grow
+    with the group.  Returns ``(*group_cols, p, value)`` for every group with at
+    least one value.  ``accuracy`` sets how tight the approximate bracket is (its
+    relative rank error is ``1/accuracy``); the answer is exact whatever its value.
     """
     if not group_cols:
         with_group = long_df.withColumn("_g", F.lit(0))
