@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.columns import CONTENT_COLUMNS, V_COLUMNS
-from rarefind.functions.expressions import is_missing, present
+from rarefind.functions.expressions import is_missing
 from rarefind.operators import profile
 from rarefind.sources.tables import transactions
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.columns import CONTENT_COLUMNS, FEATURE_COLUMNS, TRANSACTION_COLUMNS
 from rarefind.operators import metrics, models, oversampling, sampling, scaling
-from rarefind.plans.preparation import pipeline_dir, scale_all_valid, valid_features, valid_rows
+from rarefind.plans.preparation import pipeline_dir, scale_all_valid, valid_rows
 from rarefind.plans.training import TrainingSet, _materialise, _weighted, ensure_model, score_test
 from rarefind.session import new_run_id
 from rarefind.sources.tables import transactions
@@ -84,8 +85,6 @@ def compare_imbalance_strategies(spark: SparkSession, data_dir: str) -> DataFram
     fitted["undersampling"] = fit_lr(under_feats, "none")
 
     arr_train = ts.scaler.transform(ts.train_rows)
-    from pyspark.ml.functions import vector_to_array
-
     scaled_train = arr_train.select(
         "txn_id", "Class", *[vector_to_array("features")[i].alias(f) for i, f in enumerate(FEATURE_COLUMNS)]
     )

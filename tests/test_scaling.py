@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from rarefind.functions.expressions import time_hour
 from rarefind.operators.scaling import RobustScaler, robust_statistics
