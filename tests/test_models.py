@@ -92,3 +92,35 @@ def test_logistic_regression_is_the_optimum(spark, small):
     grad_b = (s * (p - y)).sum()
     assert np.max(np.abs(grad_w)) < 1e-4 * max(1.0, np.max(np.abs(w)))
     assert abs(grad_b) < 1e-4
+
+
+def _newest(pattern: str) -> str:
+    import glob
+
+    found = sorted(glob.glob(pattern))
+    assert found, pattern
+    return found[-1]
+
+
+def _text(path: str) -> str:
+    import glob
+
+    return "".join(open(p).read() for p in sorted(glob.glob(f"{path}/part-*")))
+
+
+def test_reports_are_written(spark, small, trained):
+    import csv
+    import io
+    import json
+
+    evaluation.evaluate_models(spark, small)
+    base = preparation.pipeline_dir(spark, small)
+    metrics_rows = json.loads(_text(_newest(f"{base}/reports/*/metrics.json")))
+    assert isinstance(metrics_rows, list) and {r["model"] for r in metrics_rows} == {r.model for r in trained}
+    comparison = list(csv.DictReader(io.StringIO(_text(_newest(f"{base}/reports/*/model_comparison")))))
+    assert list(comparison[0]) == ["model", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc"]
+    assert all(len(v.split(".")[-1]) <= 4 for row in comparison for k, v in row.items() if k != "model" and v)
+    threshold = json.loads(_text(_newest(f"{base}/reports/*/chosen_threshold")))
+    assert set(threshold) == {"threshold", "precision_at_threshold", "recall_at_threshold", "f1_at_threshold", "model"}
+    split_csv = _text(_newest(f"{base}/splits/*/csv/split=test"))
+    assert split_csv.splitlines()[0].split(",")[:2] == ["txn_id", "Time"]
