@@ -169,6 +169,40 @@ def split_summary_of(split: DataFrame) -> DataFrame:
     return summary_of_kept(sampling.dedupe_within(split, ["split"], copies_col="copies"))
 
 
+def cross_split_copies_of(split: DataFrame) -> DataFrame:
+    """Per class: contents found in both splits and their copies on each side.
+
+    De-duplicating after the split keeps one copy per split, so every such content
+    is a row the model trains on and is then tested on again.
+    """
+    per = split.groupBy(*CONTENT_COLUMNS).agg(
+        F.count_if(F.col("split") == "train").alias("train_copies"),
+        F.count_if(F.col("split") == "test").alias("test_copies"),
+    ).where((F.col("train_copies") > 0) & (F.col("test_copies") > 0))
+    found = per.groupBy("Class").agg(
+        F.count(F.lit(1)).alias("shared_contents"),
+        F.sum("train_copies").alias("train_copies"),
+        F.sum("test_copies").alias("test_copies"),
+    )
+    classes = split.select("Class").distinct()
+    zero = F.lit(0).cast("bigint")
+    return (
+        classes.join(found, "Class", "left")
+        .select(
+            "Class",
+            F.coalesce("shared_contents", zero).alias("shared_contents"),
+            F.coalesce("train_copies", zero).cast("bigint").alias("train_copies"),
+            F.coalesce("test_copies", zero).cast("bigint").alias("test_copies"),
+        )
+        .orderBy("Class")
+    )
+
+
+def cross_split_copies(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Contents that the 80/20 split puts into both train and test, per class."""
+    return cross_split_copies_of(sampling.stratified_split(valid_rows(transactions(spark, data_dir)), seed=seed))
+
+
 def split_summary(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     split = sampling.stratified_split(valid_rows(transactions(spark, data_dir)), seed=seed)
     return split_summary_of(split)

@@ -89,3 +89,12 @@ def test_split_summary_laws(spark, data_root):
     assert counts == {s: rows[s].rows_kept for s in rows}
     content = [c for c in kept.columns if c not in ("txn_id", "merchant_id")]
     assert kept.groupBy(*content).count().where("count > 1").count() == 0
+
+
+def test_cross_split_copies_agree_with_the_summary(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    copies = preparation.cross_split_copies(spark, data_dir).collect()
+    summary = preparation.split_summary(spark, data_dir).collect()
+    assert sum(r.shared_contents for r in copies) == summary[0].shared_contents
+    for r in copies:
+        assert r.train_copies >= r.shared_contents and r.test_copies >= r.shared_contents
