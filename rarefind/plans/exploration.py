@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rarefind.columns import CONTENT_COLUMNS, V_COLUMNS
 from rarefind.functions.expressions import is_missing
 from rarefind.operators import profile
+from rarefind.operators.ranking import exact_quantiles
 from rarefind.sources.tables import transactions
 
 log = logging.getLogger(__name__)
@@ -98,27 +99,48 @@ def merchant_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_understanding_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, missing cells, repeated rows, Amount summary and outliers, and class balance as named metrics."""
+    """Size, missing cells, repeated rows, Amount summary and outliers, and class balance as named metrics.
+
+    One aggregate gives the counts and the Amount moments; the exact quartiles are
+    found once and give both the summary and the outlier fences.
+    """
     df = transactions(spark, data_dir)
     cols = df.columns
     missing_cells = sum(
         (F.count_if(is_missing(c)) if dict(df.dtypes)[c] == "double" else F.count_if(F.col(c).isNull()) for c in cols),
         F.lit(0),
     )
+    amount = F.when(~F.isnan("Amount"), F.col("Amount"))
     basics = df.agg(
         F.count(F.lit(1)).alias("rows"),
         missing_cells.alias("missing_cells"),
         F.count_if(F.col("Class") == 0).alias("negatives"),
         F.count_if(F.col("Class") == 1).alias("positives"),
+        F.count(amount).alias("count"),
+        F.avg(amount).alias("mean"),
+        F.stddev_samp(amount).alias("std"),
+        F.min(amount).alias("min"),
+        F.max(amount).alias("max"),
+    )
+    quart = exact_quantiles(df.select(F.col("Amount").alias("_v")), [], "_v", profile.QUARTILES).agg(
+        *[F.first(F.when(F.col("p") == p, F.col("value")), ignorenulls=True).alias(n) for p, n in zip(profile.QUARTILES, ["q25", "q50", "q75"])]
+    )
+    fences = quart.select(
+        (F.col("q25") - profile.IQR_FENCE * (F.col("q75") - F.col("q25"))).alias("_lf"),
+        (F.col("q75") + profile.IQR_FENCE * (F.col("q75") - F.col("q25"))).alias("_uf"),
+    )
+    # fences is one row: a broadcast join on a constant key.
+    outliers = (
+        df.select(amount.alias("_x"), F.lit(1).alias("_k"))
+        .join(F.broadcast(fences.withColumn("_k", F.lit(1))), "_k")
+        .agg(F.count_if((F.col("_x") < F.col("_lf")) | (F.col("_x") > F.col("_uf"))).alias("outliers"))
     )
     dups = profile.duplicate_count(df).select("duplicate_rows")
-    amount = profile.describe(df, "Amount")
-    outliers = profile.iqr_outliers(df, "Amount").select("outliers")
     one = F.lit(1)
     wide = (
         basics.withColumn("_k", one)
         .join(dups.withColumn("_k", one), "_k")
-        .join(amount.withColumn("_k", one), "_k")
+        .join(quart.withColumn("_k", one), "_k", "left")
         .join(outliers.withColumn("_k", one), "_k")
     )
     rows = F.col("rows").cast("double")
