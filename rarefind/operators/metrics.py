@@ -116,7 +116,11 @@ def pr_curve(scores: DataFrame) -> DataFrame:
 
 def ranking_metrics(scores: DataFrame) -> DataFrame:
     """positives, negatives, average precision (step-wise PR-AUC) and ROC-AUC (ties half) per model."""
-    sw = score_sweep(scores)
+    return ranking_metrics_of(score_sweep(scores))
+
+
+def ranking_metrics_of(sw: DataFrame) -> DataFrame:
+    """Average precision and ROC-AUC from a score sweep."""
     precision_k = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     above = F.col("cum_pos") - F.col("pos")
     return sw.groupBy("model").agg(
@@ -146,7 +150,12 @@ def roc_auc(scores: DataFrame) -> DataFrame:
 
 def best_threshold(scores: DataFrame) -> DataFrame:
     """Per model with a positive: the distinct score maximising 2PR/(P+R+1e-12), ties to the lowest."""
-    sw = score_sweep(scores).where(F.col("P") > 0)
+    return best_threshold_of(score_sweep(scores))
+
+
+def best_threshold_of(sweep: DataFrame) -> DataFrame:
+    """The best-F1 threshold per model from a score sweep."""
+    sw = sweep.where(F.col("P") > 0)
     p = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     r = F.col("cum_pos") / F.col("P")
     cand = sw.select("model", F.col("score").alias("threshold"), p.alias("precision"), r.alias("recall")).withColumn(
@@ -175,8 +184,9 @@ def model_report(scores: DataFrame) -> DataFrame:
         "recall",
         "f1",
     )
-    rank = ranking_metrics(scores).select("model", F.col("average_precision").alias("pr_auc"), "roc_auc")
-    best = best_threshold(scores).select(
+    sweep = score_sweep(scores)
+    rank = ranking_metrics_of(sweep).select("model", F.col("average_precision").alias("pr_auc"), "roc_auc")
+    best = best_threshold_of(sweep).select(
         "model",
         F.col("threshold").alias("best_threshold"),
         F.col("precision").alias("precision_at_best"),
