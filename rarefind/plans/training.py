@@ -180,7 +180,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler_before = scaling.scaler_of(ts.scaler).statistics()
     ts.store.save_scaler(ts.scaler, **ts.store.info("scaler"))
     if scaling.scaler_of(ts.store.load_scaler()).statistics() != scaler_before:
-        raise AssertionError("the stored scaler did not reload unchanged")
+        raise RuntimeError("the stored scaler did not reload unchanged")
     for position, name in enumerate(sorted(names), start=1):
         before = ts.store.load(name)
         ts.store.save(name, before, **ts.store.info(name))
