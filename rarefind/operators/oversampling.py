@@ -159,6 +159,7 @@ def smote(
     Synthetic rows have ``txn_id`` NULL.  Fails when the minority class has k or
     fewer rows.
     """
+    # One row per class.
     counts = {r[label]: int(r["n"]) for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(counts) < 2:
         raise ValueError("SMOTE needs two classes")
