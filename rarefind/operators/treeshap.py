@@ -18,10 +18,12 @@ factor 2 from MLlib's logistic link), forests and trees the class-1 probability.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,6 +160,9 @@ def explain_rows(
     """Long table ``(key, feature, value, shap, base)`` for every row and feature."""
     names = list(features)
     key_type = rows.schema[key].dataType.simpleString()
+    # The task carries this module's code (the path classes and the NumPy kernel), so
+    # executors need only NumPy and pandas, not this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = f"{key} {key_type}, feature string, value double, shap double, base double"
 
     def explain(batches):

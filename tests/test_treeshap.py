@@ -88,3 +88,11 @@ def test_matches_brute_force_and_adds_up(spark, data, kind):
     assert np.allclose(base + phi.sum(axis=1), margins["margin"].to_numpy(), rtol=1e-6, atol=1e-9)
     long = treeshap.explain_rows(spark.createDataFrame(sample[["txn_id", *FEATURES]]), FEATURES, paths, base).toPandas()
     assert len(long) == 12 * len(FEATURES)
+
+
+def test_task_code_travels_with_the_task(spark):
+    from pyspark import cloudpickle
+
+    rows = spark.createDataFrame([(1, 0.0, 0.0, 0.0, 0.0)], "txn_id long, a double, b double, c double, d double")
+    treeshap.explain_rows(rows, FEATURES, [], 0.0)
+    assert treeshap.__name__ in cloudpickle.list_registry_pickle_by_value()
