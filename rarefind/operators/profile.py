@@ -92,7 +92,7 @@ def duplicate_count(df: DataFrame, content=CONTENT_COLUMNS) -> DataFrame:
     ).select(
         F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
         F.coalesce("duplicate_rows", F.lit(0).cast("bigint")).alias("duplicate_rows"),
-        (F.lit(100.0) * F.col("duplicate_rows") / F.col("rows")).alias("duplicate_pct"),
+        F.try_divide(F.lit(100.0) * F.col("duplicate_rows"), F.col("rows")).alias("duplicate_pct"),
     )
 
 
@@ -172,7 +172,7 @@ def iqr_outliers(df: DataFrame, column: str = "Amount") -> DataFrame:
         )
     )
     return counted.select(
-        "q1", "q3", "lower", "upper", "outliers", (F.lit(100.0) * F.col("outliers") / F.col("_rows")).alias("outlier_pct")
+        "q1", "q3", "lower", "upper", "outliers", F.try_divide(F.lit(100.0) * F.col("outliers"), F.col("_rows")).alias("outlier_pct")
     )
 
 

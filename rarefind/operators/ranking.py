@@ -310,11 +310,15 @@ def cumulative_desc(
     """
     cuts = df.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
     splits = [-math.inf, *sorted({float(c) for c in cuts if c is not None and not math.isnan(c)}), math.inf]
-    bucketed = (
-        Bucketizer(splits=splits, inputCol=order_col, outputCol="_bk", handleInvalid="keep")
-        .transform(df)
-        .withColumn("_bk", F.col("_bk").cast("int"))
-    )
+    if len(splits) > 2:
+        bucketed = (
+            Bucketizer(splits=splits, inputCol=order_col, outputCol="_bk", handleInvalid="keep")
+            .transform(df)
+            .withColumn("_bk", F.col("_bk").cast("int"))
+        )
+    else:
+        # No cut points (an empty or single-valued input): one bucket.
+        bucketed = df.withColumn("_bk", F.lit(0))
     totals = bucketed.groupBy(group_col, "_bk").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     above = Window.partitionBy(group_col).orderBy(F.desc("_bk")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

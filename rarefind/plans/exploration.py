@@ -149,7 +149,7 @@ def data_understanding_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ("columns", F.lit(float(len(cols)))),
         ("missing_cells", F.col("missing_cells")),
         ("duplicate_rows", F.col("duplicate_rows")),
-        ("duplicate_pct", F.lit(100.0) * F.col("duplicate_rows") / rows),
+        ("duplicate_pct", F.try_divide(F.lit(100.0) * F.col("duplicate_rows"), rows)),
         ("amount_count", F.col("count")),
         ("amount_mean", F.col("mean")),
         ("amount_std", F.col("std")),
@@ -159,10 +159,10 @@ def data_understanding_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ("amount_q3", F.col("q75")),
         ("amount_max", F.col("max")),
         ("amount_outliers", F.col("outliers")),
-        ("amount_outlier_pct", F.lit(100.0) * F.col("outliers") / rows),
+        ("amount_outlier_pct", F.try_divide(F.lit(100.0) * F.col("outliers"), rows)),
         ("negatives", F.col("negatives")),
         ("positives", F.col("positives")),
-        ("positive_pct", F.lit(100.0) * F.col("positives") / (F.col("positives") + F.col("negatives"))),
+        ("positive_pct", F.try_divide(F.lit(100.0) * F.col("positives"), F.col("positives") + F.col("negatives"))),
         ("imbalance_ratio", F.when(F.col("positives") > 0, F.col("negatives") / F.col("positives"))),
     ]
     entries = [F.struct(F.lit(i).alias("i"), F.lit(name).alias("metric"), v.cast("double").alias("value")) for i, (name, v) in enumerate(metrics)]

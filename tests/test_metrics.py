@@ -55,3 +55,10 @@ def test_dirty_rows_are_left_out(spark):
         "model string, label int, score double",
     )
     assert metrics.accuracy(metrics.clean_scores(df)).first().rows == 2
+
+
+def test_empty_scores_give_empty_reports(spark):
+    empty = spark.createDataFrame([], "model string, label int, score double")
+    assert metrics.model_report(empty).count() == 0
+    assert metrics.pr_curve(empty).count() == 0
+    assert metrics.leaderboard(empty).count() == 0
