@@ -34,7 +34,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read back with the written schema: an empty partitioned write leaves nothing to infer from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_json_rows(df: DataFrame, path: str) -> None:
