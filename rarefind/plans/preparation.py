@@ -284,7 +284,7 @@ ROBUST_SCALER_FIT_SQL = " UNION ALL ".join(
 )
 
 
-def _checks_sql():
+def _validity_checks_sql():
     checks = []
     for c in _RECORD:
         checks.append((c, "null", f'"{c}" IS NULL'))
@@ -298,9 +298,9 @@ def _checks_sql():
 
 VALIDATE_TRANSACTIONS_SQL = (
     "SELECT *, failed_column IS NULL AS valid FROM (SELECT *, CASE "
-    + " ".join(f"WHEN {cond} THEN '{c}'" for c, _, cond in _checks_sql())
+    + " ".join(f"WHEN {cond} THEN '{c}'" for c, _, cond in _validity_checks_sql())
     + " END AS failed_column, CASE "
-    + " ".join(f"WHEN {cond} THEN '{k}'" for _, k, cond in _checks_sql())
+    + " ".join(f"WHEN {cond} THEN '{k}'" for _, k, cond in _validity_checks_sql())
     + " END AS failure FROM transactions)"
 )
 
