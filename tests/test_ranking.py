@@ -94,3 +94,12 @@ def test_exact_quantiles_without_broadcast(spark, monkeypatch):
     pdf = df.toPandas().dropna()
     for (g, p), v in got.set_index(["g", "p"])["value"].items():
         assert abs(v - float(np.quantile(pdf[pdf.g == g].x.to_numpy(), p))) < 1e-12
+
+
+def test_exact_quantiles_with_a_hot_value(spark):
+    rng = np.random.default_rng(9)
+    values = list(rng.normal(size=600)) + [0.25] * 300  # one value holds a third of the rows
+    df = spark.createDataFrame([(1, float(v)) for v in values], "g int, x double")
+    got = exact_quantiles(df, ["g"], "x", [0.2, 0.5, 0.8], accuracy=20, small_group_values=0).toPandas()
+    for p, v in zip(got.p, got.value):
+        assert abs(v - float(np.quantile(np.array(values), p))) < 1e-12
