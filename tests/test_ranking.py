@@ -103,3 +103,19 @@ def test_exact_quantiles_with_a_hot_value(spark):
     got = exact_quantiles(df, ["g"], "x", [0.2, 0.5, 0.8], accuracy=20, small_group_values=0).toPandas()
     for p, v in zip(got.p, got.value):
         assert abs(v - float(np.quantile(np.array(values), p))) < 1e-12
+
+
+def test_rank_ranges_regenerate_large_copy_groups_in_chunks(spark, monkeypatch):
+    from rarefind.operators import ranking
+
+    monkeypatch.setattr(ranking, "COPY_CHUNK", 3)
+    df = spark.createDataFrame([(0, 0.5)] * 40 + [(0, float(i)) for i in range(10)], "g int, x double")
+    df = df.withColumn("key", F.lit(0).cast("bigint"))  # every row draws the same key
+
+    def make_cuts(totals):
+        return spark.createDataFrame([(0, [7, 23])], "g int, cuts array<bigint>")
+
+    got = assign_rank_ranges(df, "g", "key", make_cuts, "r", bucket_bits=2).toPandas()
+    assert len(got) == 50
+    assert got.groupby("r").size().to_dict() == {0: 7, 1: 16, 2: 27}
+    assert sorted(got.x.tolist()) == sorted([0.5] * 40 + [float(i) for i in range(10)])
