@@ -9,7 +9,7 @@ from rarefind.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node that each linked node reaches: ``node, component``.
+    """The smallest node that each linked node reaches: ``a`` is the node and ``b`` that smallest node.
 
     ``links`` has columns ``a`` and ``b``. Links are rewired to ever smaller neighbours, first those of
     larger nodes and then those of smaller ones, until every component is a star around its smallest
@@ -27,5 +27,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(moved.union(lowest.select("u", F.col("m").alias("v"))).distinct(), "links")
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            return edges.toDF("a", "b")
         before = now

@@ -128,6 +128,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -
                 if 100 * common >= percent * (len(left) + len(right) - common):
                     yield one.select(["a", "b"])
 
+    # Texts grow with the table, so their joins sort both sides at any size.
+    texts = texts.hint("merge")
     return (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -155,30 +157,26 @@ def near_duplicates(
     nodes = linkable.join(same, ["digest1", "digest2"]).filter("doc_id = node").select("doc_id", "signature", "low_bytes")
     pairs = stored(_candidates(nodes, percent / 100), "candidates")
 
+    components = None
     paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(paired, "doc_id", "left_semi"), "candidate-texts")
-    # Each document's best candidates come first. What they join needs no further comparison,
+    texts = stored(docs.join(paired.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
+    # Each document's best candidate comes first. What these join needs no further comparison,
     # so large groups are compared a few times a document and not in all pairs.
-    components, links = None, None
-    for best in (1, 8, None):
-        if components is not None:
-            group = [components.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab"]
-            pairs = pairs.join(group[0], "a", "left").join(group[1], "b", "left")
-            apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-            pairs = stored(pairs.filter(apart).select("a", "b", "agree"), "candidates")
-        batch = pairs
-        if best:
-            ends = pairs.withColumn("end", F.explode(F.array("a", "b")))
-            order = Window.partitionBy("end").orderBy(F.desc("agree"), "a", "b")
-            batch = ends.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= best)
-            batch = stored(batch.select("a", "b").distinct(), "comparisons")
-        found = _confirmed(batch, texts, shingle, percent)
-        links = found if components is None else found.union(components.select("node", "component"))
-        components = connected_components(links)
-        if best:
-            pairs = pairs.join(batch, ["a", "b"], "left_anti")
-
-    member = same.join(components, "node", "left").select(
+    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
+    while True:
+        batch = stored(best.select("a", "b"), "comparisons")
+        links = _confirmed(batch, texts, shingle, percent)
+        components = connected_components(links if components is None else links.union(components))
+        group = [components.select(F.col("a").alias(x), F.col("b").alias(f"group_{x}")) for x in "ab"]
+        left = pairs.join(batch, ["a", "b"], "left_anti").join(group[0], "a", "left").join(group[1], "b", "left")
+        apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
+        pairs = stored(left.filter(apart).select("a", "b", "agree"), "candidates")
+        if pairs.isEmpty():
+            break
+        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agree"), "b"))
+        best = pairs.withColumn("rank", rank).filter(F.col("rank") <= REACH)
+
+    member = same.join(components.toDF("node", "component"), "node", "left").select(
         "digest1", "digest2", F.coalesce("component", "node").alias("component_id")
     )
     # A repeated identifier stands for one document, so its rows share the smallest component.
@@ -195,3 +193,9 @@ def near_duplicates(
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % or more of their three-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, percent=85)
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those that near-duplicates with a smaller ``doc_id`` stand for."""
+    groups = near_duplicates(docs, shingle=shingle, percent=percent)
+    return docs.join(groups.filter("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
