@@ -43,9 +43,14 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
         row = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words, and the number of the first word of each text (with the total last)."""
-    solid = ~SPACE[data]
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, and the number of the first word of each text (with the total last).
+
+    ``gaps`` says for every byte value whether it separates words.
+    """
+    solid = ~gaps[data]
     padded = np.zeros(len(data) + 2, np.int8)
     padded[1:-1] = solid
     step = np.diff(padded)

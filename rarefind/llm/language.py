@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.llm.arrays import LOWER, mix, text_slices
-from rarefind.llm.storage import read_table
+from rarefind.llm.storage import read_table, stored
 
 LANGUAGES = ("de", "en", "es", "fr")
 
@@ -120,7 +120,8 @@ def identify_languages(
     likely = np.log(counts / counts.sum(axis=1, keepdims=True) * BUCKETS).T.astype(np.float32)  # against the unknown language
     # Trigrams with digits or signs say nothing.
     likely = np.vstack([likely, np.zeros_like(likely[:1])])
-    priors = site_priors(docs, languages)
+    # Stored, the size of the priors is known, and Spark sends them to the texts if they are few.
+    priors = stored(site_priors(docs, languages), "site-priors")
     docs = docs.join(priors, "host", "left")
     suffixes = {k: languages.index(v) for k, v in SUFFIXES.items() if v in languages}
 

@@ -12,6 +12,7 @@ import json
 import os
 from collections import deque
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,22 @@ def load_vocabulary(path: str, word_end: str = "</w>") -> list[bytes]:
     return sorted(bytes(byte[c] for c in piece) for piece in pieces if piece and all(c in byte for c in piece))
 
 
-def build_automaton(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``follow`` and ``popped`` by state and byte, and ``rest`` by state.
+class Automaton(NamedTuple):
+    """Trie edges as sorted keys ``256 * state + byte`` with their targets, and by state its failure link.
 
-    They hold the next state, the tokens finished on the way there, and those that finish a word that ends
-    in the state (0 if none can). Words start in state 0; state 1 is for bytes that no token can spell.
+    A link leads to the state that is left once the longest tokens at the start of the state's bytes are popped,
+    and ``popped`` is their number. ``rest`` is the number of tokens that finish a word ending in the state, 0 if none
+    can. Words start in state 0; state 1 is for bytes that no token can spell.
     """
+
+    edges: np.ndarray
+    targets: np.ndarray
+    link: np.ndarray
+    popped: np.ndarray
+    rest: np.ndarray
+
+
+def build_automaton(tokens: list[bytes]) -> Automaton:
     trie: list[dict[int, int]] = [{}, {}]
     whole = set()
     for token in tokens:
@@ -53,29 +64,23 @@ def build_automaton(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
                 trie.append({})
             node = trie[node][b]
         whole.add(node)
-    follow = np.ones((len(trie), 256), np.int32)
-    popped = np.zeros((len(trie), 256), np.uint16)
-    rest = np.zeros(len(trie), np.int64)
-    follow[0, list(trie[0])] = list(trie[0].values())
-    # The state that is left once the longest tokens at the start of a node's bytes are popped, and their number.
-    links = {0: (1, 0)}
+    link, popped, rest = [1] * len(trie), [0] * len(trie), [0] * len(trie)
     queue = deque((child, 0, b) for b, child in trie[0].items())
     while queue:
         node, parent, b = queue.popleft()
         if node in whole:
-            state, count = 0, 1
-            rest[node] = 1
+            link[node], popped[node], rest[node] = 0, 1, 1
         else:
-            state, count = links[parent]
-            state, count = int(follow[state, b]), count + int(popped[state, b])
-            rest[node] = count + rest[state] if rest[state] else 0
-        links[node] = (state, count)
-        follow[node] = follow[state]
-        popped[node] = popped[state] + count
-        for c, child in trie[node].items():
-            follow[node, c], popped[node, c] = child, 0
-            queue.append((child, node, c))
-    return follow, popped, rest
+            state, count = link[parent], popped[parent]
+            while state != 1 and b not in trie[state]:
+                state, count = link[state], count + popped[state]
+            if state != 1:
+                link[node], popped[node] = trie[state][b], count
+                rest[node] = count + rest[link[node]] if rest[link[node]] else 0
+        queue.extend((child, node, c) for c, child in trie[node].items())
+    edges = sorted((256 * node + b, child) for node, children in enumerate(trie) for b, child in children.items())
+    keys, targets = np.array(edges or [(-1, 1)]).T
+    return Automaton(keys, targets, *map(np.array, (link, popped, rest)))
 
 
 def count_tokens(
@@ -89,7 +94,7 @@ def count_tokens(
     automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        follow, popped, rest = automaton.value
+        edges, targets, link, popped, rest = automaton.value
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 data = LOWER[data]
@@ -100,10 +105,15 @@ def count_tokens(
                 state, tokens = np.zeros(len(one), np.int64), np.zeros(len(one), np.int64)
                 live = np.arange(len(one))
                 while len(live):
-                    b = data[at[live]]
-                    tokens[live] += popped[state[live], b]
-                    state[live] = follow[state[live], b]
-                    at[live] += 1
+                    key = 256 * state[live] + data[at[live]]
+                    edge = np.minimum(np.searchsorted(edges, key), len(edges) - 1)
+                    fits = edges[edge] == key
+                    on, off = live[fits], live[~fits]
+                    state[on] = targets[edge[fits]]
+                    at[on] += 1
+                    # Each link shortens what is left of the word's bytes, so all links together take linear time.
+                    tokens[off] += popped[state[off]]
+                    state[off] = link[state[off]]
                     live = live[(at[live] < end[live]) & (state[live] != 1)]
                 tokens = np.where(rest[state] > 0, tokens + rest[state], 1)
                 sums = np.concatenate([[0], np.cumsum(tokens[which])])
