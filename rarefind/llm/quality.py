@@ -134,8 +134,9 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     counted = docs.select("text").mapInArrow(vote, "votes array<long>").groupBy("votes").count()
     posteriors = pattern_posteriors({tuple(r.votes): r["count"] for r in counted.collect()})  # at most 3 ** 7 patterns
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    weights = _fit(sample, posteriors)
+    # Only identifiers are sorted, and SAMPLE of them are few enough to send to the texts.
+    sample = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    weights = _fit(docs.join(F.broadcast(sample), "doc_id"), posteriors)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

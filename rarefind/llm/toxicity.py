@@ -97,17 +97,20 @@ def fit(labelled: DataFrame, rounds: int = 80, rate: float = 0.3) -> np.ndarray:
 
 
 def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.7
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.7
 ) -> DataFrame:
     """How likely each text is toxic, and where.
 
-    ``labelled`` has ``doc_id, text, toxic`` (0 or 1; other rows are left out); at most ``SAMPLE`` of its rows are used.
+    ``labels`` has ``doc_id, toxic`` (0 or 1; other rows are left out); at most ``SAMPLE`` of its rows are used.
     Returns one row per input row: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from ``least`` on) and
     ``offending``, the byte positions at which sentences begin that are toxic by themselves. Texts without words,
     null ones among them, score 0. Without labels of both kinds all scores stay near 0.
     """
-    sample = labelled.filter("toxic IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    weights = docs.sparkSession.sparkContext.broadcast(fit(sample))
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    # Only identifiers are sorted, and SAMPLE of them are few enough to send to the texts.
+    sample = labels.filter("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
+    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE)
+    weights = docs.sparkSession.sparkContext.broadcast(fit(docs.join(F.broadcast(sample), "doc_id")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +123,6 @@ def score_toxicity(
                 offending = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(begin[bad] - offsets[row[bad]]))
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores), offending], ["doc_id", "score", "offending"])
 
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     scored = docs.mapInArrow(score, "doc_id long, score double, offending array<long>")
     return scored.select("doc_id", "score", (F.col("score") >= least).cast("int").alias("predicted"), "offending")
 
@@ -129,6 +131,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from two thirds of the labels; the other third is held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out).distinct()
-    scored = score_toxicity(docs, docs.join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out)
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
