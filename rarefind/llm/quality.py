@@ -116,7 +116,8 @@ def _fit(docs: DataFrame, posteriors: dict[tuple[int, ...], float], rounds: int
             weights = (weights + 2 * speed).astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], ["weights"])
 
-    return np.frombuffer(docs.select("text").coalesce(1).mapInArrow(train, "weights binary").first().weights, np.float32)
+    fitted = docs.select("text").coalesce(1).mapInArrow(train, "weights binary").first()
+    return np.frombuffer(fitted.weights, np.float32) if fitted else np.zeros(SHAPES + 1, np.float32)
 
 
 def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.5) -> DataFrame:

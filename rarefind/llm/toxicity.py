@@ -93,7 +93,7 @@ def fit(labelled: DataFrame, rounds: int = 80, rate: float = 0.3) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()])], ["weights"])
 
     fitted = labelled.select("text", "toxic").coalesce(1).mapInArrow(train, "weights binary").first()
-    return np.frombuffer(fitted.weights, np.float32)
+    return np.frombuffer(fitted.weights, np.float32) if fitted else np.full(FEATURES + 1, -5, np.float32)
 
 
 def score_toxicity(
