@@ -123,11 +123,11 @@ def class_counts(df: DataFrame, label: str = "Class") -> DataFrame:
 
 
 def balanced_weights(df: DataFrame, label: str = "Class", weight_col: str = "weight") -> DataFrame:
-    """Add ``weight = n / (classes * n_class)``: each class then weighs n / classes in total."""
+    """Add ``weight = n / (2 n_class)``: each of two classes then weighs half of the total."""
     counts = class_counts(df, label)
-    totals = counts.agg(F.sum("n_class").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    totals = counts.agg(F.sum("n_class").alias("_n"))
     table = counts.withColumn("_one", F.lit(1)).join(totals.withColumn("_one", F.lit(1)), "_one").select(
-        label, (F.col("_n") / (F.col("_k") * F.col("n_class"))).alias(weight_col)
+        label, (F.col("_n") / (2 * F.col("n_class"))).alias(weight_col)
     )
     return df.join(F.broadcast(table), label)
 

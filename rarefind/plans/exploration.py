@@ -6,7 +6,6 @@ and returns a DataFrame.  They run over every row, dirty and repeated ones inclu
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +16,15 @@ from rarefind.operators import profile
 from rarefind.operators.ranking import exact_quantiles
 from rarefind.sources.tables import transactions
 
-log = logging.getLogger(__name__)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, and per column its position, type and usable values.
 
-    The five rows with the smallest txn_id are shown in the log alongside.
+    The five rows with the smallest txn_id are shown alongside.
     """
     df = transactions(spark, data_dir)
-    # Five rows from a distributed top-k.
-    head = profile.first_rows(df, 5).toPandas()
-    log.info("first rows of %s:\n%s", data_dir, head.to_string(index=False))
+    profile.first_rows(df, 5).show(truncate=False)
     return profile.table_profile(df)
 
 

@@ -20,17 +20,18 @@ from rarefind.session import work_dir
 from rarefind.sources.requests import parse_requests
 
 
-REQUEST_FILES = "scoring_requests.parquet"
+#: A pattern, so that the table can be one file or a folder of part files.
+REQUEST_FILES = "scoring_requests.parque[t]"
 
 
 def request_stream(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, file_glob: str = REQUEST_FILES
 ) -> DataFrame:
     """Scoring requests as a stream of the Parquet files in ``data_dir`` matching ``file_glob``."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{file_glob}")
 
 
 def _to_parquet(stream: DataFrame, path: str, available_now: bool, processing_time: str | None):
