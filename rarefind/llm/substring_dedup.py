@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from rarefind.llm.arrays import mix, text_slices
 from rarefind.llm.storage import read_table, stored
 
-ANCHOR = 64
+#: Bytes of an anchor. Any number below a string's length gives the same result. A long anchor is rarely shared
+#: by texts that have only a common line, so fewer strings need a comparison, at the price of more ranges.
+ANCHOR = 300
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
