@@ -28,17 +28,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarefind.session import ensure_checkpoint_dir
+from rarefind.session import checkpoint_root, ensure_checkpoint_dir, new_run_id
 
 # Rows of a cut bucket are regenerated in chunks of this many copies per task.
 COPY_CHUNK = 1_000_000
 # Top bits of the 64-bit draw used as the bucket of a row.
 DRAW_BUCKET_BITS = 20
-# Bracket tables (groups x probabilities) up to this many rows are broadcast.
-BROADCAST_BRACKETS = 100_000
-# Groups up to this many values are sorted whole in one task (8 bytes a value);
-# larger groups use the bracketed method, whose memory does not grow with the group.
-SMALL_GROUP_VALUES = 1_000_000
 
 
 def assign_rank_ranges(
@@ -178,47 +173,20 @@ def _repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
 
 
 def exact_quantiles(
-    long_df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: list[float],
-    accuracy: int = 100_000,
-    small_group_values: int | None = None,
+    long_df: DataFrame, group_cols: list[str], value_col: str, probs: list[float], accuracy: int = 100_000
 ) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at position ``p (m - 1)``.
 
     ``long_df`` holds non-NULL ``group_cols`` and a double ``value_col``; NULL and
-    NaN values are skipped.  Groups of up to ``SMALL_GROUP_VALUES`` values are
-    sorted whole; larger ones use the bracketed method, whose memory does not grow
-    with the group.  Returns ``(*group_cols, p, value)`` for every group with at
-    least one value.  ``accuracy`` sets how tight the approximate bracket is (its
+    NaN values are skipped.  Returns ``(*group_cols, p, value)`` for every group with
+    at least one value.  ``accuracy`` sets how tight the approximate bracket is (its
     relative rank error is ``1/accuracy``); the answer is exact whatever its value.
     """
     if not group_cols:
-        with_group = long_df.withColumn("_g", F.lit(0))
-        out = exact_quantiles(with_group, ["_g"], value_col, probs, accuracy, small_group_values)
-        return out.drop("_g")
+        return exact_quantiles(long_df.withColumn("_g", F.lit(0)), ["_g"], value_col, probs, accuracy).drop("_g")
     v = long_df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(
         *group_cols, F.col(value_col).cast("double").alias("_x")
     )
-    # The largest group's size (one small aggregate) decides the method.
-    sizes = v.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m")).agg(
-        F.max("_m").alias("largest"), F.count(F.lit(1)).alias("groups")
-    ).first()
-    largest, groups = sizes["largest"], sizes["groups"]
-    limit = SMALL_GROUP_VALUES if small_group_values is None else small_group_values
-    if largest is not None and largest <= limit:
-        # Bounded groups: sort each group's values once and read the order statistics.
-        ordered = v.groupBy(*group_cols).agg(
-            F.array_sort(F.collect_list("_x")).alias("_v"), F.count(F.lit(1)).alias("_m")
-        )
-        pos = F.col("_p") * (F.col("_m") - 1)
-        lo = F.floor(pos).cast("int")
-        below = F.get("_v", lo)
-        above = F.coalesce(F.get("_v", lo + 1), below)
-        return ordered.select(
-            *group_cols, "_v", "_m", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("_p")
-        ).select(*group_cols, F.col("_p").alias("p"), (below + (pos - lo) * (above - below)).alias("value"))
     eps = 3.0 / accuracy
     lo_p = [max(0.0, p - eps) for p in probs]
     hi_p = [min(1.0, p + eps) for p in probs]
@@ -228,36 +196,30 @@ def exact_quantiles(
         F.max("_x").alias("_max"),
         F.percentile_approx("_x", lo_p + hi_p, accuracy).alias("_apx"),
     )
-    k = len(probs)
-    q = stats.select(
-        *group_cols,
-        "_m",
-        "_min",
-        "_max",
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "_p"),
-        "_apx",
-    )
-    q = q.withColumn("_a", F.get("_apx", F.col("_qi"))).withColumn("_bnd", F.get("_apx", F.col("_qi") + k))
-    q = q.withColumn("_pos", F.col("_p") * (F.col("_m") - 1)).withColumn("_k", F.floor("_pos"))
-    q = q.drop("_apx")
-    small = groups * len(probs) <= BROADCAST_BRACKETS
-    first = _resolve_quantiles(v, q, group_cols, small)
-    # Where the sketch's bracket missed (its rank guarantee was not met), resolve again
-    # over the whole value range.  This stays in the same plan: the shuffles of the
-    # first resolution are reused and the fallback side is empty in the usual case.
+    q = stats.select("*", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "_p"))
+    q = q.withColumn("_a", F.get("_apx", F.col("_qi"))).withColumn("_bnd", F.get("_apx", F.col("_qi") + len(probs)))
+    q = q.withColumn("_pos", F.col("_p") * (F.col("_m") - 1)).withColumn("_k", F.floor("_pos")).drop("_apx")
+    # Stored, so that Spark knows the size of the bracket table when it chooses the joins.
+    q = _stored(q)
+    first = _stored(_resolve_quantiles(v, q, group_cols))
     missed = first.where(~F.col("_ok")).select(*group_cols, "_qi")
-    wide = q.join(missed, [*group_cols, "_qi"]).withColumn("_a", F.col("_min")).withColumn("_bnd", F.col("_max"))
-    result = first.where(F.col("_ok")).unionByName(_resolve_quantiles(v, wide, group_cols, small))
-    return result.select(*group_cols, F.col("_p").alias("p"), F.col("_val").alias("value"))
+    if not missed.isEmpty():
+        # The sketch's rank guarantee was not met: resolve these over the whole value range.
+        wide = q.join(missed, [*group_cols, "_qi"]).withColumn("_a", F.col("_min")).withColumn("_bnd", F.col("_max"))
+        first = first.where("_ok").unionByName(_resolve_quantiles(v, wide, group_cols))
+    return first.select(*group_cols, F.col("_p").alias("p"), F.col("_val").alias("value"))
 
 
-def _resolve_quantiles(v: DataFrame, q: DataFrame, group_cols: list[str], small: bool) -> DataFrame:
-    def maybe_broadcast(df: DataFrame) -> DataFrame:
-        # The bracket table has one row per group and probability; it is broadcast
-        # only when that count is small, otherwise joined by a shuffle.
-        return F.broadcast(df) if small else df
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/rarefind/quantiles/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
-    joined = v.join(maybe_broadcast(q.select(*group_cols, "_qi", "_a", "_bnd")), group_cols)
+def _resolve_quantiles(v: DataFrame, q: DataFrame, group_cols: list[str]) -> DataFrame:
+    joined = v.join(q.select(*group_cols, "_qi", "_a", "_bnd"), group_cols)
     inside = (F.col("_x") >= F.col("_a")) & (F.col("_x") <= F.col("_bnd"))
     collapsed = joined.groupBy(*group_cols, "_qi", F.when(inside, F.col("_x")).alias("_bx")).agg(
         F.count(F.lit(1)).alias("_cnt"),
@@ -274,7 +236,7 @@ def _resolve_quantiles(v: DataFrame, q: DataFrame, group_cols: list[str], small:
         collapsed.where(F.col("_bx").isNotNull())
         .drop("_under")
         .join(below.select(*group_cols, "_qi", "_below"), [*group_cols, "_qi"])
-        .join(maybe_broadcast(q.select(*group_cols, "_qi", "_k")), [*group_cols, "_qi"])
+        .join(q.select(*group_cols, "_qi", "_k"), [*group_cols, "_qi"])
         .withColumn("_cum", F.col("_below") + F.sum("_cnt").over(run))
     )
     picked = ranked.groupBy(*group_cols, "_qi").agg(

@@ -54,11 +54,10 @@ def test_rank_ranges_do_not_depend_on_partitioning(spark):
     assert chosen(base.repartition(1)) == chosen(base.repartition(7))
 
 
-@pytest.mark.parametrize("small_group_values", [0, None])
-def test_exact_quantiles_interpolate_like_numpy(spark, small_group_values):
+def test_exact_quantiles_interpolate_like_numpy(spark):
     df = _rows(spark, n=2000)
     got = exact_quantiles(
-        df, ["g"], "x", [0.0, 0.25, 0.5, 0.75, 1.0], accuracy=50, small_group_values=small_group_values
+        df, ["g"], "x", [0.0, 0.25, 0.5, 0.75, 1.0], accuracy=50
     ).toPandas()
     pdf = df.toPandas().dropna()
     for (g, p), v in got.set_index(["g", "p"])["value"].items():
@@ -66,10 +65,9 @@ def test_exact_quantiles_interpolate_like_numpy(spark, small_group_values):
         assert abs(v - want) < 1e-12, (g, p, v, want)
 
 
-@pytest.mark.parametrize("small_group_values", [0, None])
-def test_exact_quantiles_small_cases(spark, small_group_values):
+def test_exact_quantiles_small_cases(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
-    got = {r.p: r.value for r in exact_quantiles(df, [], "x", [0.25, 0.5, 0.75], small_group_values=small_group_values).collect()}
+    got = {r.p: r.value for r in exact_quantiles(df, [], "x", [0.25, 0.5, 0.75]).collect()}
     assert got == {0.25: 1.75, 0.5: 2.5, 0.75: 4.75}
 
 
@@ -85,12 +83,14 @@ def test_cumulative_desc_matches_pandas(spark):
     assert got["cum_v"].tolist() == want["cum_v"].tolist()
 
 
-def test_exact_quantiles_without_broadcast(spark, monkeypatch):
-    from rarefind.operators import ranking
-
-    monkeypatch.setattr(ranking, "BROADCAST_BRACKETS", 0)
+def test_exact_quantiles_without_broadcast(spark):
     df = _rows(spark, n=600)
-    got = exact_quantiles(df, ["g"], "x", [0.1, 0.5, 0.9], accuracy=20, small_group_values=0).toPandas()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = exact_quantiles(df, ["g"], "x", [0.1, 0.5, 0.9], accuracy=20).toPandas()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     pdf = df.toPandas().dropna()
     for (g, p), v in got.set_index(["g", "p"])["value"].items():
         assert abs(v - float(np.quantile(pdf[pdf.g == g].x.to_numpy(), p))) < 1e-12
@@ -100,7 +100,7 @@ def test_exact_quantiles_with_a_hot_value(spark):
     rng = np.random.default_rng(9)
     values = list(rng.normal(size=600)) + [0.25] * 300  # one value holds a third of the rows
     df = spark.createDataFrame([(1, float(v)) for v in values], "g int, x double")
-    got = exact_quantiles(df, ["g"], "x", [0.2, 0.5, 0.8], accuracy=20, small_group_values=0).toPandas()
+    got = exact_quantiles(df, ["g"], "x", [0.2, 0.5, 0.8], accuracy=20).toPandas()
     for p, v in zip(got.p, got.value):
         assert abs(v - float(np.quantile(np.array(values), p))) < 1e-12
 
