@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from rarefind.columns import CONTENT_COLUMNS
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # A decimal number in plain or exponent notation.
 NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -33,8 +30,13 @@ def _unquote(field):
 
 
 def split_fields(line):
-    """The unquoted fields of one CSV line."""
-    return F.transform(F.split(line, FIELD_SPLIT, -1), _unquote)
+    """The unquoted fields of one CSV line.
+
+    Between double quotes, every other piece of the line lies outside of quoted fields. The commas
+    there become line feeds, which no physical line holds, and the line is split at those.
+    """
+    pieces = F.transform(F.split(line, '"', -1), lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", "\n")).otherwise(s))
+    return F.transform(F.split(F.array_join(pieces, '"'), "\n", -1), _unquote)
 
 
 def scan_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rarefind.columns import CONTENT_COLUMNS
-from rarefind.sources.uploads import scan_uploads
+from rarefind.sources.uploads import scan_uploads, split_fields
 
 
 def _line(values, quote=False):
@@ -40,3 +40,12 @@ def test_made_up_files(spark):
     assert rej[("f1.csv", 6)] == "field_count"
     assert rej[("f2.csv", 2)] == "missing_column:Amount"
     assert ("f1.csv", 3) not in acc and ("f1.csv", 3) not in rej
+
+
+def test_lines_of_many_quoted_fields_are_split(spark):
+    # Made-up lines for the test.
+    lines = [(",".join(['"a,b"'] * 10_000),), ('x,"1,""2""",,y',), ("",)]
+    long, short, empty = (r.f for r in spark.createDataFrame(lines, "line string").select(split_fields("line").alias("f")).collect())
+    assert long == ["a,b"] * 10_000
+    assert short == ["x", '1,"2"', "", "y"]
+    assert empty == [""]
