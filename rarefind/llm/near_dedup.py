@@ -73,8 +73,12 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
-def _candidates(documents: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of neighbours in some tree whose signatures agree about as well as ``threshold`` asks: ``a, b, agree``."""
+def _candidates(documents: DataFrame, percent: int) -> DataFrame:
+    """Pairs of neighbours in some tree whose signatures agree about as well as ``percent`` asks: ``a, b, agree``.
+
+    Sets whose sizes alone rule out such a similarity are no pair.
+    """
+    threshold = percent / 100
     # An estimate from this many values is off by over four standard errors once in some 30,000 pairs.
     least = math.floor(HASHES * threshold - 4 * math.sqrt(HASHES * threshold * (1 - threshold)))
 
@@ -86,15 +90,17 @@ def _candidates(documents: DataFrame, threshold: float) -> DataFrame:
                 continue
             tree = batch.column("tree").to_numpy()
             node = batch.column("doc_id").to_numpy()
+            size = batch.column("n_shingles").to_numpy()
             part = np.frombuffer(b"".join(batch.column("part").to_pylist()), ">u4").reshape(n, DEPTH)[:, :LEAST_DEPTH]
             values = np.frombuffer(b"".join(batch.column("low_bytes").to_pylist()), np.uint8).reshape(n, HASHES)
             if last is not None:
-                tree, node, part, values = (np.concatenate(x) for x in zip(last, (tree, node, part, values)))
+                tree, node, size, part, values = (np.concatenate(x) for x in zip(last, (tree, node, size, part, values)))
             old = len(tree) - n
             for lag in range(1, min(REACH, len(tree) - 1) + 1):
                 here = np.arange(max(old, lag), len(tree))
                 same = (tree[here] == tree[here - lag]) & (part[here] == part[here - lag]).all(axis=1)
-                here = here[same]
+                near = 100 * np.minimum(size[here], size[here - lag]) >= percent * np.maximum(size[here], size[here - lag])
+                here = here[same & near]
                 agree = (values[here] == values[here - lag]).sum(axis=1)
                 here, agree = here[agree >= least], agree[agree >= least]
                 a, b = node[here], node[here - lag]
@@ -102,11 +108,11 @@ def _candidates(documents: DataFrame, threshold: float) -> DataFrame:
                     [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(agree.astype(np.int32))],
                     ["a", "b", "agree"],
                 )
-            last = tuple(x[-REACH:] for x in (tree, node, part, values))
+            last = tuple(x[-REACH:] for x in (tree, node, size, part, values))
 
     trees = documents.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
     part = F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)).alias("part")
-    trees = trees.select("tree", part, "doc_id", "low_bytes")
+    trees = trees.select("tree", part, "doc_id", "n_shingles", "low_bytes")
     ordered = trees.repartitionByRange("tree", "part").sortWithinPartitions("tree", "part")
     pairs = ordered.mapInArrow(neighbours, "a long, b long, agree int")
     return pairs.filter("a <> b").distinct()
@@ -154,19 +160,23 @@ def near_duplicates(
     linkable = sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     same = linkable.groupBy("digest1", "digest2").agg(F.min("doc_id").alias("node"))
     same = stored(same, "distinct-sets")
-    nodes = linkable.join(same, ["digest1", "digest2"]).filter("doc_id = node").select("doc_id", "signature", "low_bytes")
-    pairs = stored(_candidates(nodes, percent / 100), "candidates")
+    nodes = linkable.join(same, ["digest1", "digest2"]).filter("doc_id = node")
+    nodes = nodes.select("doc_id", "n_shingles", "signature", "low_bytes")
+    pairs = stored(_candidates(nodes, percent), "candidates")
 
-    components = None
     paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(docs.join(paired.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
     # Each document's best candidate comes first. What these join needs no further comparison,
     # so large groups are compared a few times a document and not in all pairs.
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
+    components, width = None, 1
     while True:
         batch = stored(best.select("a", "b"), "comparisons")
-        links = _confirmed(batch, texts, shingle, percent)
-        components = connected_components(links if components is None else links.union(components))
+        links = stored(_confirmed(batch, texts, shingle, percent), "confirmed")
+        if components is None:
+            components = connected_components(links)
+        elif not links.isEmpty():
+            components = connected_components(links.union(components))
         group = [components.select(F.col("a").alias(x), F.col("b").alias(f"group_{x}")) for x in "ab"]
         left = pairs.join(batch, ["a", "b"], "left_anti").join(group[0], "a", "left").join(group[1], "b", "left")
         apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
@@ -174,7 +184,8 @@ def near_duplicates(
         if pairs.isEmpty():
             break
         rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agree"), "b"))
-        best = pairs.withColumn("rank", rank).filter(F.col("rank") <= REACH)
+        width *= REACH
+        best = pairs.withColumn("rank", rank).filter(F.col("rank") <= width)
 
     member = same.join(components.toDF("node", "component"), "node", "left").select(
         "digest1", "digest2", F.coalesce("component", "node").alias("component_id")
