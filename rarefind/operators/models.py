@@ -15,6 +15,10 @@ weights (n / (2 n_class)) or positive up-weighting (n_neg / n_pos).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -52,6 +56,47 @@ def logistic_regression(total_weight: float, c: float = 1.0, max_iter: int = 100
     return lr.setWeightCol("weight") if weighted else lr
 
 
+def newton_refine(
+    data: DataFrame, features: list[str], coefficients: list[float], c: float = 1.0, tol: float = 1e-10, max_steps: int = 25
+) -> np.ndarray:
+    """Take a fitted logistic regression to its exact optimum.
+
+    ``coefficients`` are the fitted ones with the intercept last. Every Newton step sums the gradient and the
+    matrix of second derivatives over the rows' ``features``, ``label`` and ``weight`` on the executors, one
+    small table per task, and solves for the step. Steps end once no term moves by more than ``tol``, relatively.
+    """
+    size = len(features) + 1
+    rows = data.select(*[F.col(f).cast("double") for f in features], F.col("label").cast("double"), F.col("weight").cast("double"))
+    current = np.array(coefficients, float)
+
+    def sums_at(at: np.ndarray):
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((size + 1, size))
+            for batch in batches:
+                columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(size + 1)]
+                x = np.column_stack([*columns[:-2], np.ones(batch.num_rows)])
+                label, weight = columns[-2:]
+                p = 1 / (1 + np.exp(-np.clip(x @ at, -700, 700)))
+                total[0] += (weight * (p - label)) @ x
+                total[1:] += (x * (weight * p * (1 - p))[:, None]).T @ x
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "part"])
+
+        return sums
+
+    penalty = np.append(np.full(size - 1, 1 / c), 0.0)
+    for _ in range(max_steps):
+        parts = rows.mapInArrow(sums_at(current), "place long, part double").groupBy("place").agg(F.sum("part").alias("total"))
+        total = np.zeros((size + 1) * size)
+        for r in parts.collect():  # one row per pair of terms
+            total[r.place] = r.total
+        total = total.reshape(size + 1, size)
+        step = np.linalg.solve(total[1:] + np.diag(penalty), total[0] + penalty * current)
+        current = current - step
+        if np.all(np.abs(step) <= tol * np.maximum(np.abs(current), 1e-2)):
+            break
+    return current
+
+
 def decision_tree(max_depth: int = 10, max_bins: int = TREE_BINS, seed: int = SEED) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed

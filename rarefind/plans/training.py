@@ -163,13 +163,15 @@ def logistic_regression(spark: SparkSession, data_dir: str, weighted: bool = Tru
     """Coefficients of the balanced L2 logistic regression on all valid rows, scaled on the same rows."""
     scaled = scale_all_valid(spark, data_dir)
     data = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(scaled).select(
-        "features", "Class", F.col("Class").cast("double").alias("label")
+        "features", *FEATURE_COLUMNS, "Class", F.col("Class").cast("double").alias("label")
     )
     data = _weighted(data, "balanced" if weighted else "none")
+    data = _materialise(data, f"{pipeline_dir(spark, data_dir)}/logistic_rows/{new_run_id()}")
     total = data.agg(F.sum("weight")).first()[0]
     fitted = models.logistic_regression(float(total), c=c).fit(data)
     terms = [*FEATURE_COLUMNS, "intercept"]
-    values = [float(v) for v in fitted.coefficients.toArray()] + [float(fitted.intercept)]
+    start = [*fitted.coefficients.toArray(), fitted.intercept]
+    values = models.newton_refine(data, FEATURE_COLUMNS, start, c=c).tolist()
     return spark.createDataFrame(list(zip(terms, values)), "term string, coefficient double")
 
 

@@ -93,6 +93,19 @@ def test_logistic_regression_is_the_optimum(spark, small):
     assert np.max(np.abs(grad_w)) < 1e-4 * max(1.0, np.max(np.abs(w)))
     assert abs(grad_b) < 1e-4
 
+    # Newton's method from zero gives the optimum that every term must match.
+    x1, best, penalty = np.column_stack([x, np.ones(n)]), np.zeros(x.shape[1] + 1), np.append(np.ones(x.shape[1]), 0)
+    loss = lambda b: (s * np.logaddexp(0, (1 - 2 * y) * (x1 @ b))).sum() + (penalty * b * b).sum() / 2
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x1 @ best))
+        step = np.linalg.solve((x1 * (s * p * (1 - p))[:, None]).T @ x1 + np.diag(penalty), (s * (p - y)) @ x1 + penalty * best)
+        size = 1.0
+        while size > 1e-6 and loss(best - size * step) > loss(best) + 1e-12:
+            size /= 2
+        best = best - size * step
+    got = np.array([coef[t] for t in [*FEATURE_COLUMNS, "intercept"]])
+    assert np.all(np.abs(got - best) <= np.maximum(1e-6 * np.abs(best), 1e-8))
+
 
 def _newest(pattern: str) -> str:
     import glob
