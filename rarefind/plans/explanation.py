@@ -136,12 +136,24 @@ def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:
         sinks.write_csv(ordered.where("rank <= 10").select("feature", "importance"), f"{reports}/feature_importance_top10", single_file=True)
         sinks.write_csv(ordered.where("rank <= 15").select("feature", "importance"), f"{reports}/feature_importance_top15", single_file=True)
     stored = sinks.write_parquet(shap_of(ts, name, model, explained_rows(ts)), f"{reports}/shap_values")
-    mean_abs = shap_importance_of(stored).select("feature", "mean_abs_shap", F.col("rank").alias("shap_rank"))
+    mean_abs = shap_importance_of(stored).select("feature", "mean_abs_shap")
+
+    def rank_by(column: str):
+        # One row per feature; equal values rank by name.
+        place = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.desc_nulls_last(column), "feature"))
+        return F.when(F.col(column).isNotNull(), place.cast("int"))
+
     features = spark.createDataFrame([(f,) for f in FEATURE_COLUMNS], "feature string")
     return (
-        features.join(imp.select("feature", "importance", F.col("rank").alias("importance_rank")), "feature", "left")
+        features.join(imp.select("feature", "importance"), "feature", "left")
         .join(mean_abs, "feature", "left")
-        .select("feature", "importance", "importance_rank", "mean_abs_shap", "shap_rank")
+        .select(
+            "feature",
+            "importance",
+            rank_by("importance").alias("importance_rank"),
+            "mean_abs_shap",
+            rank_by("mean_abs_shap").alias("shap_rank"),
+        )
         .orderBy(_feature_order())
     )
 
