@@ -37,27 +37,15 @@ def local_session(
     )
 
 
-_work_root: str | None = None
-
-
-def use_work_root(path: str | None) -> None:
-    """Name the folder to use when the session sets no ``spark.checkpoint.dir`` (local runs)."""
-    global _work_root
-    _work_root = path
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, model stores and stream checkpoints
     below it, so that a lost executor never loses state that another stage needs.
-    Only when the session names none is a folder given to :func:`use_work_root` used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = _work_root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
