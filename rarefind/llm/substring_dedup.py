@@ -2,8 +2,10 @@
 
 A string of ``length`` bytes is found by its anchor: the part of it with the lowest hash, which is the same
 wherever the string occurs. Neighbouring strings mostly share their anchor, so a text becomes a short list of
-ranges. Ranges that occur twice as a whole are repeated in full. Only where ranges share an
-anchor and differ, at the edges of repeated passages, are the strings compared one by one.
+ranges. Ranges that occur twice as a whole are repeated in full. Ranges that share an anchor and differ
+lie at the edges of repeated passages. They are cut into cells of a few strings, which are compared in
+the same way by the bytes that all strings of a cell share. Single strings are compared only in the cells where an
+edge falls.
 """
 
 from __future__ import annotations
@@ -19,8 +21,11 @@ from rarefind.llm.arrays import mix, text_slices
 from rarefind.llm.storage import read_table, stored
 
 #: Bytes of an anchor. Any number below a string's length gives the same result. A long anchor is rarely shared
-#: by texts that have only a common line, so fewer strings need a comparison, at the price of more ranges.
-ANCHOR = 300
+#: by texts that have only a common line, so fewer ranges need a closer look, at the price of more ranges.
+ANCHOR = 200
+
+#: Strings of a cell.
+CELL = 8
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -56,7 +61,8 @@ def _anchors(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def string_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """Ranges of string starts that share an anchor: ``anchor, whole`` (hashes), ``key, start, size``."""
+    """Ranges of string starts that share an anchor: ``core, whole`` (hashes of the anchor and of all that the
+    strings cover), ``key, start, size`` and ``lead``, the bytes from the first start to the anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,10 +82,68 @@ def string_ranges(docs: DataFrame, length: int) -> DataFrame:
                 at = anchor[start]
                 whole = of(start, start + size - 1 + length) ^ mix((size * length + at - start).astype(np.uint64))
                 keys = rows.column("key").take(pa.array(row[start]))
-                columns = [pa.array(parts[at].view(np.int64)), pa.array(whole.view(np.int64)), keys, pa.array(start - offsets[row[start]]), pa.array(size)]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "whole", "key", "start", "size"])
+                hashes = [pa.array(x.view(np.int64)) for x in (parts[at], whole)]
+                places = [pa.array(x) for x in (start - offsets[row[start]], size, at - start)]
+                yield pa.RecordBatch.from_arrays([*hashes, keys, *places], ["core", "whole", "key", "start", "size", "lead"])
+
+    schema = "core long, whole long, key long, start long, size long, lead long"
+    return docs.select("key", "text").mapInArrow(cut, schema)
 
-    return docs.select("key", "text").mapInArrow(cut, "anchor long, whole long, key long, start long, size long")
+
+def _cells(texts: DataFrame, length: int) -> DataFrame:
+    """Cut the ``ranges`` of ``texts`` into cells: ``core`` (hash of the bytes that all strings of a cell share),
+    ``key, start, offset`` (the place of the first string in its cell, counted from the last) and ``around``.
+
+    ``around`` holds the bytes before and after the core. String ``i`` is the core with ``CELL - 1`` of them from ``i`` on.
+    """
+    beside = CELL - 1
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch):
+                ranges = rows.column("ranges")
+                row = np.repeat(np.arange(len(rows)), ranges.value_lengths().to_numpy())
+                start, size, lead = (ranges.flatten().field(x).to_numpy() for x in ("start", "size", "lead"))
+                highest = lead // CELL
+                count = highest - (lead - size + 1) // CELL + 1
+                each = np.repeat(np.arange(len(start)), count)
+                # A string belongs to the cell that its distance to the anchor names, wherever it occurs.
+                last = (highest[each] - np.arange(len(each)) + (np.cumsum(count) - count)[each]) * CELL
+                first = np.minimum(lead[each], last + beside)
+                strings = first - np.maximum((lead - size + 1)[each], last) + 1
+                anchor = (start + lead)[each]
+                core = anchor - last + offsets[row[each]]
+                end = core - beside + length
+                padded = np.concatenate([np.zeros(beside, np.uint8), data, np.zeros(beside, np.uint8)])
+                window = np.lib.stride_tricks.sliding_window_view(padded, beside)
+                around = np.concatenate([window[core], window[end + beside]], axis=1)
+                left = (beside - first + last)[:, None]
+                place = np.arange(2 * beside)
+                used = around[(place >= left) & (place < left + (strings + beside - 1)[:, None])]
+                bounds = np.concatenate([[0], np.cumsum(strings + beside - 1)]).astype(np.int32)
+                columns = [
+                    pa.array(_Hashes(data)(core, end).view(np.int64)),
+                    rows.column("key").take(pa.array(row[each])),
+                    pa.array(anchor - first),
+                    pa.array(first - last),
+                    pa.Array.from_buffers(pa.binary(), len(each), [None, pa.py_buffer(bounds), pa.py_buffer(used)]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["core", "key", "start", "offset", "around"])
+
+    return texts.mapInArrow(cut, "core long, key long, start long, offset long, around binary")
+
+
+def _compared(ranges: DataFrame) -> DataFrame:
+    """The ranges whose core occurs more than once. ``repeated`` says whether they occur more than once as a whole,
+    and ``unsure`` marks one range of each kind where kinds share a core, and so perhaps some strings."""
+    # All counts are combined before the shuffle, so a string may occur any number of times.
+    cores = ranges.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+    cores = cores.filter("n > 1").select("core", F.expr("low <> high").alias("differ"))
+    shared = stored(ranges.join(cores, "core"), "shared-ranges")
+    kinds = shared.filter("differ").groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("key").alias("first"))
+    marked = shared.join(kinds, ["core", "whole"], "left")
+    repeated, unsure = F.expr("NOT differ OR n > 1"), F.expr("differ AND (n = 1 OR key = first)")
+    return stored(marked.select(*ranges.columns, repeated.alias("repeated"), unsure.alias("unsure")), "compared-ranges")
 
 
 def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400) -> DataFrame:
@@ -92,35 +156,25 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     text = F.coalesce(F.col(text_column), F.lit(""))
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    ranges = stored(string_ranges(docs, length), "string-ranges")
-    # All counts are combined before the shuffle, so a string may occur any number of times.
-    wholes = ranges.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("key").alias("first"))
-    wholes = stored(wholes, "whole-ranges")
-    shared = wholes.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    wholes = wholes.join(shared, "anchor", "left").filter("n > 1 OR kinds > 1")
-    found = stored(ranges.join(wholes, ["anchor", "whole"]).select("key", "start", "size", "n", "kinds", "first"), "repeats")
-
-    # One range of each kind is enough to compare, and what repeats as a whole counts as found.
-    edges = found.filter("kinds > 1 AND (n = 1 OR key = first)")
-    edges = edges.groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))  # of one text
-
-    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in text_slices(batch):
-                of = _Hashes(data)
-                for i, (key, own) in enumerate(zip(rows.column("key").to_pylist(), rows.column("ranges").to_pylist())):
-                    start = np.concatenate([np.arange(r["start"], r["start"] + r["size"]) for r in own])
-                    value = of(start + offsets[i], start + offsets[i] + length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(value.view(np.int64)), pa.array(np.full(len(start), key)), pa.array(start)], ["string", "key", "start"]
-                    )
-
-    strings = docs.join(edges, "key").select("key", "text", "ranges").mapInArrow(hash_strings, "string long, key long, start long")
-    strings = stored(strings, "edge-strings")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
-    single = strings.join(again, "string", "left_semi").select("key", "start", F.lit(1).cast("long").alias("size"))
-    repeated = found.filter("n > 1").select("key", "start", "size").union(single)
-    repeated = stored(repeated.groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("ranges")), "repeated-strings")
+    ranges = _compared(stored(string_ranges(docs, length), "string-ranges"))
+    edges = ranges.filter("unsure").groupBy("key").agg(F.collect_list(F.struct("start", "size", "lead")).alias("ranges"))  # of one text
+    cells = _cells(docs.join(edges, "key").select("key", "text", "ranges"), length)
+    cells = cells.withColumn("whole", F.xxhash64("core", "offset", "around"))
+    cells = _compared(stored(cells, "cells"))
+
+    i = F.explode(F.sequence(F.lit(0), F.length("around") - CELL + 1)).alias("i")
+    strings = cells.filter("unsure").select("key", "start", "core", "offset", "around", i)
+    string = F.xxhash64("core", F.col("offset") - F.col("i"), F.substring("around", F.col("i") + 1, F.lit(CELL - 1)))
+    strings = stored(strings.select("key", (F.col("start") + F.col("i")).alias("start"), string.alias("string")), "edge-strings")
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1")
+    repeated = (
+        ranges.filter("repeated").select("key", "start", "size")
+        .union(cells.filter("repeated").select("key", "start", (F.length("around") - CELL + 2).cast("long")))
+        .union(strings.join(again, "string", "left_semi").select("key", "start", F.lit(1).cast("long")))
+    )
+    # Start and size share a number, because a list of structs takes four times the room.
+    packed = F.shiftleft("start", 32) + F.col("size")
+    repeated = stored(repeated.groupBy("key").agg(F.collect_list(packed).alias("ranges")), "repeated-strings")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +184,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
                     text = data[offsets[i] : offsets[i + 1]]
                     step = np.zeros(len(text) + 1, np.int64)
                     if own.is_valid:
-                        start, size = (own.values.field(x).to_numpy() for x in ("start", "size"))
+                        start, size = np.divmod(own.values.to_numpy(), 1 << 32)
                         np.add.at(step, start, 1)
                         np.add.at(step, start + size - 1 + length, -1)
                     gone = np.cumsum(step[:-1]) > 0

@@ -89,15 +89,31 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), group.get(r.doc_id))
 
 
-def test_repeated_strings_match_a_count_of_all(docs, rows):
+def without_repeated_strings(rows) -> Counter:
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     counts = Counter(t[p : p + 400] for _, t in texts for p in range(len(t) - 399))
     expected = Counter()
     for i, t in texts:
         gone = {q for p in range(len(t) - 399) if counts[t[p : p + 400]] > 1 for q in range(p, p + 400)}
         expected[i, len(t), len(gone), bytes(b for q, b in enumerate(t) if q not in gone)] += 1
+    return expected
+
+
+def test_repeated_strings_match_a_count_of_all(docs, rows):
     found = substring_dedup.remove_repeated_strings(docs).collect()
-    assert Counter((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == expected
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == without_repeated_strings(rows)
+
+
+def test_repeated_strings_end_at_the_byte(spark):
+    rng = random.Random(7)
+    passage = prose(6, 300)
+    rows = []
+    for i in range(60):
+        at, start = rng.randrange(len(passage)), rng.randrange(900)
+        changed = passage[:at] + "#" * rng.randrange(3) + passage[at + 1 :]
+        rows.append((i, prose(100 + i, rng.randrange(20)) + changed[start : start + rng.randrange(390, 1200)] + "!" * rng.randrange(3)))
+    found = substring_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == without_repeated_strings(rows)
 
 
 def test_first_of_repeated_passages_stays(docs):
