@@ -138,10 +138,12 @@ def _compared(ranges: DataFrame) -> DataFrame:
     and ``unsure`` marks one range of each kind where kinds share a core, and so perhaps some strings."""
     # All counts are combined before the shuffle, so a string may occur any number of times.
     cores = ranges.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    cores = cores.filter("n > 1").select("core", F.expr("low <> high").alias("differ"))
+    # Counts are stored before they are joined: a join that reads them straight from their
+    # aggregate cannot split the rows of a frequent core among tasks.
+    cores = stored(cores.filter("n > 1").select("core", F.expr("low <> high").alias("differ")), "core-counts")
     shared = stored(ranges.join(cores, "core"), "shared-ranges")
     kinds = shared.filter("differ").groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("key").alias("first"))
-    marked = shared.join(kinds, ["core", "whole"], "left")
+    marked = shared.join(stored(kinds, "kind-counts"), ["core", "whole"], "left")
     repeated, unsure = F.expr("NOT differ OR n > 1"), F.expr("differ AND (n = 1 OR key = first)")
     return stored(marked.select(*ranges.columns, repeated.alias("repeated"), unsure.alias("unsure")), "compared-ranges")
 
