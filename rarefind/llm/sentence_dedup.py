@@ -1,6 +1,6 @@
 """Removal of passages that repeat across documents, by sliding spans of sentences.
 
-Every run of several consecutive sentences is hashed, and the hashes are matched over the whole corpus.
+Every shortest run of sentences with enough words is hashed, and the hashes are matched over the whole corpus.
 Of each repeated run the first occurrence stays, and sentences that any other occurrence covers go.
 """
 
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from rarefind.llm.arrays import LOWER, hash_spans, mix, text_slices, word_bounds
 from rarefind.llm.storage import read_table, stored
 
-#: Sentences and words that a span has at least. It takes as many sentences as both need.
-SENTENCES = 3
+#: Words that a span has at least. It takes as many sentences as they need, and a long one alone is enough.
 WORDS = 15
 
 _STOP = np.isin(np.arange(256), list(b".!?\n"))
@@ -47,11 +46,17 @@ def spans(docs: DataFrame) -> DataFrame:
             for rows, data, offsets in text_slices(batch):
                 hashes, words, _, row = _sentences(data, offsets)
                 total = np.concatenate([[0], np.cumsum(words)])
-                at = np.arange(len(hashes))
-                end = np.maximum(at + SENTENCES, np.searchsorted(total, total[:-1] + WORDS))
-                last = np.searchsorted(row, row, "right")  # end of each sentence's text
-                at = at[end <= last]
-                end, value = end[at], np.zeros(len(at), np.uint64)
+                # The shortest spans from each sentence on and up to each sentence: together they cover
+                # every sentence of any longer run, also short ones at its ends.
+                place = np.arange(len(hashes))
+                end = np.searchsorted(total, total[:-1] + WORDS)
+                begin = np.searchsorted(total, total[1:] - WORDS, "right") - 1
+                onward = end <= np.searchsorted(row, row, "right")
+                upto = begin >= np.searchsorted(row, row)
+                at = np.concatenate([place[onward], begin[upto]])
+                end = np.concatenate([end[onward], place[upto] + 1])
+                at, end = np.divmod(np.unique(at * (len(hashes) + 1) + end), len(hashes) + 1)
+                value = np.zeros(len(at), np.uint64)
                 for i in range(int((end - at).max(initial=0))):
                     inside = np.flatnonzero(at + i < end)
                     value[inside] = mix(value[inside] ^ hashes[at[inside] + i]) + np.uint64(i)

@@ -123,6 +123,26 @@ def test_first_of_repeated_passages_stays(docs):
     assert found[0].text is None and found[None].text == "no id at all"
 
 
+def test_repeated_passages_of_one_or_two_sentences_go(spark):
+    def sentence(seed: int, words: int) -> str:
+        return prose(seed, words).replace(".", "") + ". "
+
+    one, two, short = sentence(20, 55), sentence(21, 9) + sentence(22, 9), sentence(23, 4)
+    texts = [
+        sentence(30, 20) + one + short + sentence(31, 20) + two,
+        sentence(32, 20) + one + short + sentence(33, 20),
+        sentence(34, 20) + short + one + sentence(35, 20),
+        sentence(36, 20) + two + sentence(37, 20),
+        short + sentence(38, 20),
+    ]
+    found = sentence_dedup.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    kept = {r.doc_id: r.text for r in found.collect()}
+    assert kept[0] == texts[0] and kept[4] == texts[4]
+    assert kept[1] == sentence(32, 20) + sentence(33, 20)
+    assert kept[2] == sentence(34, 20) + short + sentence(35, 20)
+    assert kept[3] == sentence(36, 20) + sentence(37, 20)
+
+
 def test_mix_comes_near_its_targets(docs, rows):
     taken = mixing.mix_sources(docs).collect()
     assert len(taken) == len(rows) and all(0 <= r.taken <= 3 * r.size for r in taken)
