@@ -1,7 +1,8 @@
 """Finding benchmark passages in documents by latent semantic retrieval.
 
 Benchmark passages become TF-IDF vectors, with document frequencies counted over the whole corpus, and
-a randomised singular value decomposition gives the space they span. Every document is cut into
+a randomised singular value decomposition gives the space that each group of them spans. A group has no
+more passages than its space has dimensions, so that none of them is lost in it. Every document is cut into
 overlapping windows; those that carry enough of the benchmark's words are projected into that space
 and compared with all passages by cosine. Candidates count if they hold a long common subsequence with
 the passage and its most telling words, so that paraphrases are found and chance overlaps are not.
@@ -10,6 +11,7 @@ the passage and its most telling words, so that paraphrases are found and chance
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,13 @@ from rarefind.llm.storage import read_table
 #: Passages that are searched for at once; larger benchmarks take several turns.
 BLOCK = 4000
 
-#: Dimensions of the latent space.
-RANK = 128
+#: Passages of a group, and dimensions of its latent space.
+RANK = 200
 
 #: Half the words of a window. Windows overlap by half.
 STEP = 16
 
-#: Cosine from which a window is a candidate.
+#: Cosine from which a window is a candidate; less for passages that are much longer than a window.
 LEAST_COSINE = 0.5
 
 #: Parts of a passage's words, in order, and of its rarest words that a document must hold.
@@ -140,16 +142,27 @@ def find_passages(
     return result.select("row", "item_id", "common", F.col("item_id").isNull().alias("kept"))
 
 
-def _search(result: DataFrame, docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    spark = docs.sparkSession
-    ids = [i for i, _ in items]
+class _Group(NamedTuple):
+    """Passages that share a latent space, and what a search for them needs."""
+
+    ids: list[int]
+    passages: list[list[int]]
+    answers: list[set[int]]  # the most telling words of each
+    vocabulary: np.ndarray
+    weight: np.ndarray  # of each word; the last place is that of words outside the vocabulary
+    latent: np.ndarray
+    vectors: np.ndarray
+    cosines: np.ndarray  # from which a window is a candidate for each passage
+    least: float  # weight of benchmark words that a window with its share of a passage carries
+    longest: int
+
+
+def _group(spark: SparkSession, items: list[tuple[int, str]], vocabulary: np.ndarray, idf: np.ndarray) -> _Group:
     words = [_word_hashes(t.encode()) for _, t in items]
-    vocabulary = np.unique(np.concatenate(words))
-    counts = document_frequencies(docs, vocabulary)
-    idf = np.log((counts.max() + 2) / (counts + 1)).astype(np.float32) + np.float32(0.1)
+    own = np.unique(np.concatenate(words))
+    vocabulary, idf = own, idf[np.searchsorted(vocabulary, own)]
     table = spark.createDataFrame(items, "item_id long, text string")
-    basis = latent_space(table, vocabulary, idf, min(RANK, len(items), len(vocabulary)))
-    latent = basis * idf[:, None]
+    latent = latent_space(table, vocabulary, idf, min(RANK, len(items), len(vocabulary))) * idf[:, None]
     vectors, energy, answers = [], [], []
     for w in words:
         place = np.searchsorted(vocabulary, w)
@@ -159,42 +172,62 @@ def _search(result: DataFrame, docs: DataFrame, items: list[tuple[int, str]]) ->
         answers.append(set(vocabulary[rare[np.argsort(-idf[rare], kind="stable")][: max(1, len(rare) // 3)]].tolist()))
     vectors = np.array(vectors, np.float32)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    passages = [w.tolist() for w in words]
-    longest = max(map(len, passages))
-    # A window that holds its share of a passage carries at least this much weight of benchmark words.
-    least = min(e * min(1.0, STEP / len(w)) for e, w in zip(energy, words)) / 2
-    shared = spark.sparkContext.broadcast((vocabulary, idf, latent, vectors, passages, answers))
+    lengths = np.array([len(w) for w in words])
+    return _Group(
+        ids=[i for i, _ in items],
+        passages=[w.tolist() for w in words],
+        answers=answers,
+        vocabulary=vocabulary,
+        weight=np.append(idf**2, 0),
+        latent=np.vstack([latent, np.zeros_like(latent[:1])]),
+        vectors=vectors,
+        cosines=np.minimum(LEAST_COSINE, np.sqrt(STEP / lengths)),
+        least=float((energy * np.minimum(1, STEP / lengths)).min() / 2),
+        longest=int(lengths.max()),
+    )
+
+
+def _candidates(group: _Group, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Windows of words, and the passages of the group that they are near to."""
+    place = _places(hashes, group.vocabulary)
+    sums = np.concatenate([[0], np.cumsum(group.weight[place], dtype=np.float64)])
+    rich = np.flatnonzero(sums[end] - sums[begin] >= group.least)
+    for part in np.array_split(rich, len(rich) // 512 + 1):
+        inside = begin[part, None] + np.arange(2 * STEP)
+        known = np.where(inside < end[part, None], place[np.minimum(inside, len(place) - 1)], -1)
+        windows = group.latent[known].sum(axis=1)
+        cosines = windows @ group.vectors.T / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+        near, items = np.nonzero(cosines >= group.cosines)
+        yield from zip(part[near], items)
+
+
+def _search(result: DataFrame, docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+    spark = docs.sparkSession
+    vocabulary = np.unique(np.concatenate([_word_hashes(t.encode()) for _, t in items]))
+    counts = document_frequencies(docs, vocabulary)
+    idf = np.log((counts.max() + 2) / (counts + 1)).astype(np.float32) + np.float32(0.1)
+    groups = [_group(spark, items[begin : begin + RANK], vocabulary, idf) for begin in range(0, len(items), RANK)]
+    shared = spark.sparkContext.broadcast(groups)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, idf, latent, vectors, passages, answers = shared.value
-        weight = np.append(idf**2, 0)  # the last place is that of words outside the vocabulary
-        latent = np.vstack([latent, np.zeros_like(latent[:1])])
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 found, common = rows.column("item_id").to_pylist(), rows.column("common").to_pylist()
                 data = LOWER[data]
                 starts, ends, first = word_bounds(data, offsets)
                 hashes = hash_spans(data, starts, ends)
-                place = _places(hashes, vocabulary)
                 # Windows start every STEP words from the start of each text.
                 begin = np.concatenate([np.arange(a, b, STEP) for a, b in zip(first[:-1], first[1:])] or [first[:0]])
                 row = np.searchsorted(first, begin, "right") - 1
                 end = np.minimum(begin + 2 * STEP, first[row + 1])
-                sums = np.concatenate([[0], np.cumsum(weight[place], dtype=np.float64)])
-                rich = np.flatnonzero(sums[end] - sums[begin] >= least)
-                for part in np.array_split(rich, len(rich) // 512 + 1):
-                    inside = begin[part, None] + np.arange(2 * STEP)
-                    known = np.where(inside < end[part, None], place[np.minimum(inside, len(place) - 1)], -1)
-                    windows = latent[known].sum(axis=1)
-                    cosines = windows @ vectors.T / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-                    for w, item in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-                        w, r = part[w], row[part[w]]
-                        text = hashes[max(first[r], begin[w] - longest) : min(first[r + 1], end[w] + longest)].tolist()
-                        answer = len(answers[item].intersection(text)) / len(answers[item])
-                        if answer >= LEAST_ANSWER:
-                            share = common_subsequence(passages[item], text) / len(passages[item])
-                            if share >= LEAST_COMMON and (share, -ids[item]) > (common[r], -(found[r] or 0)):
-                                found[r], common[r] = ids[item], share
+                for group in shared.value:
+                    for w, item in _candidates(group, hashes, begin, end):
+                        r, passage, answer = row[w], group.passages[item], group.answers[item]
+                        text = hashes[max(first[r], begin[w] - group.longest) : min(first[r + 1], end[w] + group.longest)].tolist()
+                        if len(answer.intersection(text)) / len(answer) >= LEAST_ANSWER:
+                            share = common_subsequence(passage, text) / len(passage)
+                            if share >= LEAST_COMMON and (share, -group.ids[item]) > (common[r], -(found[r] or 0)):
+                                found[r], common[r] = group.ids[item], share
                 columns = [rows.column("row"), rows.column("text"), pa.array(found, pa.int64()), pa.array(common, pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "text", "item_id", "common"])
 

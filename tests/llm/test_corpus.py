@@ -175,6 +175,18 @@ def test_benchmark_passages_are_found(spark, docs):
     assert all(r.kept for r in decontamination.find_passages(docs, items.filter("item_id > 2")).collect())
 
 
+def test_lone_passages_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(2800)]
+    # Eight passages on each of 140 subjects, and 20 that share their words with no other.
+    items = [" ".join(rng.sample(words[18 * (i // 8) :][:18], 15)) for i in range(1120)]
+    items += [" ".join(words[2800 - 14 * i - 14 :][:14]) for i in range(20)]
+    texts = [" ".join([*rng.choices(words[:2520], k=40 + i % 16), items[1120 + i], *rng.choices(words[:2520], k=40)]) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {r.row.doc_id: r.item_id for r in found.collect()} == {i: 1120 + i for i in range(20)}
+
+
 def test_scores_and_languages_cover_all_rows(spark, docs, rows):
     labels = spark.createDataFrame([(i, i % 2) for i in range(12)] + [(None, None)], "doc_id long, toxic int")
     assert len(toxicity.score_toxicity(docs, labels).collect()) == len(rows)
