@@ -3,8 +3,10 @@
 Every document gets a MinHash signature of its word shingles. Each tree of the forest sorts the
 documents by a part of the signature of its own; documents that share a prefix of it lie next to each
 other, and the longer the common prefix, the nearer they lie, so that crowded regions compare
-at a greater depth than sparse ones. Neighbours whose signatures agree well enough are candidates,
-and links between them count only after a comparison of the full shingle sets.
+at a greater depth than sparse ones. Documents from a template crowd together in every tree, so these are
+also sorted from every value of the signature on, and those that share what few others have are compared.
+Pairs whose signatures agree well enough are candidates, and links between them count only after a
+comparison of the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,7 +32,13 @@ LEAST_DEPTH = 2
 #: How many places back in the order of a tree a document looks for neighbours.
 REACH = 8
 
-HASHES = TREES * DEPTH
+#: Signature values that the trees use, and all of them, which crowded documents are searched by.
+COMPARED = TREES * DEPTH
+HASHES = 256
+
+#: Values that split a crowd, and low bytes that are compared in it.
+CROWD_DEPTH = 4
+CROWD_BYTES = 32
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)[:, None]
 
 
@@ -44,7 +52,7 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 def sketches(docs: DataFrame, shingle: int) -> DataFrame:
     """Per document: the size of its shingle set, a 128-bit digest of the set, its signature, and the
-    lowest byte of each signature value, which is enough to tell how many values agree."""
+    lowest byte of the values that the trees use, which is enough to tell how many of them agree."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,7 +63,7 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
                     digests.append((members.sum(dtype=np.uint64), mix(members + np.uint64(1)).sum(dtype=np.uint64)))
                     signature = _signature(members)
                     signatures.append(signature.astype(">u4").tobytes() if len(members) else None)
-                    checks.append(signature.astype(np.uint8).tobytes())
+                    checks.append(signature[:COMPARED].astype(np.uint8).tobytes())
                 digests = np.array(digests, np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -73,14 +81,65 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
+def _least_agreement(values: int, percent: int) -> int:
+    """An estimate from so many values is off by over four standard errors once in some 30,000 pairs."""
+    threshold = percent / 100
+    return math.floor(values * threshold - 4 * math.sqrt(values * threshold * (1 - threshold)))
+
+
+def _pairs(a: np.ndarray, b: np.ndarray, agree: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(agree.astype(np.int32))]
+    return pa.RecordBatch.from_arrays(columns, ["a", "b", "agree"])
+
+
+def _crowd_candidates(documents: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a value, or a run of values, which at most ``REACH`` others have: ``a, b, agree``."""
+    least = _least_agreement(CROWD_BYTES, percent)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            part = np.frombuffer(b"".join(batch.column("part").to_pylist()), ">u4").reshape(n, CROWD_DEPTH)
+            values = np.frombuffer(b"".join(batch.column("low_bytes").to_pylist()), np.uint8).reshape(n, CROWD_BYTES)
+            rows = tuple(batch.column(x).to_numpy() for x in ("start", "doc_id", "n_shingles")) + (part, values)
+            if last is not None:
+                rows = tuple(np.concatenate(x) for x in zip(last, rows))
+            start, node, size, part, values = rows
+            new = np.append(True, start[1:] != start[:-1])
+            done = np.zeros(len(node), bool)
+            for depth in range(CROWD_DEPTH):
+                new[1:] |= part[1:, depth] != part[:-1, depth]
+                lengths = np.diff(np.append(np.flatnonzero(new), len(new)))
+                run = np.cumsum(new)
+                short = np.repeat(lengths <= REACH + 1, lengths) & ~done
+                done |= short
+                for lag in range(1, min(REACH, len(node) - 1) + 1):
+                    here = np.flatnonzero(short[lag:] & (run[lag:] == run[:-lag])) + lag
+                    near = 100 * np.minimum(size[here], size[here - lag]) >= percent * np.maximum(size[here], size[here - lag])
+                    here = here[near]
+                    agree = (values[here] == values[here - lag]).sum(axis=1)
+                    here, agree = here[agree >= least], agree[agree >= least]
+                    yield _pairs(node[here], node[here - lag], agree * (COMPARED // CROWD_BYTES))
+            # A run that goes on in the next batch is seen whole there, unless it is long.
+            last = tuple(x[-REACH - 2 :] for x in rows)
+
+    starts = documents.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(HASHES - 1))))
+    around = F.concat("signature", F.substring("signature", 1, 4 * CROWD_DEPTH))
+    part = F.substring(around, F.col("start") * 4 + 1, F.lit(4 * CROWD_DEPTH)).alias("part")
+    starts = starts.select("start", part, "doc_id", "n_shingles", F.substring("low_bytes", 1, CROWD_BYTES).alias("low_bytes"))
+    ordered = starts.repartitionByRange("start", "part").sortWithinPartitions("start", "part")
+    return ordered.mapInArrow(compare, "a long, b long, agree int")
+
+
 def _candidates(documents: DataFrame, percent: int) -> DataFrame:
     """Pairs of neighbours in some tree whose signatures agree about as well as ``percent`` asks: ``a, b, agree``.
 
     Sets whose sizes alone rule out such a similarity are no pair.
     """
-    threshold = percent / 100
-    # An estimate from this many values is off by over four standard errors once in some 30,000 pairs.
-    least = math.floor(HASHES * threshold - 4 * math.sqrt(HASHES * threshold * (1 - threshold)))
+    least = _least_agreement(COMPARED, percent)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -92,30 +151,31 @@ def _candidates(documents: DataFrame, percent: int) -> DataFrame:
             node = batch.column("doc_id").to_numpy()
             size = batch.column("n_shingles").to_numpy()
             part = np.frombuffer(b"".join(batch.column("part").to_pylist()), ">u4").reshape(n, DEPTH)[:, :LEAST_DEPTH]
-            values = np.frombuffer(b"".join(batch.column("low_bytes").to_pylist()), np.uint8).reshape(n, HASHES)
+            values = np.frombuffer(b"".join(batch.column("low_bytes").to_pylist()), np.uint8).reshape(n, COMPARED)
             if last is not None:
                 tree, node, size, part, values = (np.concatenate(x) for x in zip(last, (tree, node, size, part, values)))
             old = len(tree) - n
             for lag in range(1, min(REACH, len(tree) - 1) + 1):
                 here = np.arange(max(old, lag), len(tree))
                 same = (tree[here] == tree[here - lag]) & (part[here] == part[here - lag]).all(axis=1)
+                if lag == REACH:  # these may have partners further away
+                    crowded = np.unique(np.concatenate([node[here[same]], node[here[same] - lag]]))
+                    yield _pairs(crowded, crowded, np.full(len(crowded), -1))
                 near = 100 * np.minimum(size[here], size[here - lag]) >= percent * np.maximum(size[here], size[here - lag])
                 here = here[same & near]
                 agree = (values[here] == values[here - lag]).sum(axis=1)
                 here, agree = here[agree >= least], agree[agree >= least]
-                a, b = node[here], node[here - lag]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(agree.astype(np.int32))],
-                    ["a", "b", "agree"],
-                )
+                yield _pairs(node[here], node[here - lag], agree)
             last = tuple(x[-REACH:] for x in (tree, node, size, part, values))
 
     trees = documents.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
     part = F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)).alias("part")
     trees = trees.select("tree", part, "doc_id", "n_shingles", "low_bytes")
     ordered = trees.repartitionByRange("tree", "part").sortWithinPartitions("tree", "part")
-    pairs = ordered.mapInArrow(neighbours, "a long, b long, agree int")
-    return pairs.filter("a <> b").distinct()
+    pairs = stored(ordered.mapInArrow(neighbours, "a long, b long, agree int").distinct(), "neighbours")
+    crowded = pairs.filter("agree < 0").select(F.col("a").alias("doc_id")).distinct()
+    pairs = pairs.union(_crowd_candidates(documents.join(crowded, "doc_id", "left_semi"), percent))
+    return pairs.filter("a <> b").groupBy("a", "b").agg(F.max("agree").alias("agree"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:

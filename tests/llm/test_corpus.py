@@ -89,6 +89,16 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), group.get(r.doc_id))
 
 
+def test_near_duplicates_are_found_among_documents_of_one_template(spark):
+    # All share 80 of 100 words; only the two of a pair share 84 of 96.
+    texts = []
+    for i in range(800):
+        own = [f"pair{i // 2}word{k}" for k in range(4)] + [f"own{i}word{k}" for k in range(6)]
+        texts.append((i, " ".join([f"template{k}" for k in range(80)] + own)))
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), shingle=1, percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i in range(800)}
+
+
 def without_repeated_strings(rows) -> Counter:
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     counts = Counter(t[p : p + 400] for _, t in texts for p in range(len(t) - 399))
