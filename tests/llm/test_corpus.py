@@ -90,13 +90,13 @@ def test_near_duplicates_match_all_pairs(docs, rows):
 
 
 def test_near_duplicates_are_found_among_documents_of_one_template(spark):
-    # All share 80 of 100 words; only the two of a pair share 84 of 96.
+    # All share 80 of 100 words; only the two of a pair, which lie far apart in the table, share 84 of 96.
     texts = []
     for i in range(800):
-        own = [f"pair{i // 2}word{k}" for k in range(4)] + [f"own{i}word{k}" for k in range(6)]
+        own = [f"pair{i % 400}word{k}" for k in range(4)] + [f"own{i}word{k}" for k in range(6)]
         texts.append((i, " ".join([f"template{k}" for k in range(80)] + own)))
     found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), shingle=1, percent=85)
-    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i in range(800)}
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 400 for i in range(800)}
 
 
 def without_repeated_strings(rows) -> Counter:
