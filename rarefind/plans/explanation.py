@@ -1,9 +1,10 @@
 """Explanation jobs: feature importances, tree Shapley values and ranking agreement.
 
 The explained model is the chosen one: the model stored as ``best_model`` (the
-tuned booster once tuning ran, else the training leader by PR-AUC).  Shapley
-values are computed on a seeded sample of 2,000 test rows, or on the whole test
-split when asked, with rows streaming through ``mapInPandas``.
+tuned booster once tuning ran, else the training leader by PR-AUC).  Importances and tree
+Shapley values need trees, so where the chosen model has none they explain the tree model
+with the highest PR-AUC.  Shapley values are computed on a seeded sample of 2,000 test rows,
+or on the whole test split when asked, with rows streaming through ``mapInPandas``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rarefind.columns import FEATURE_COLUMNS, V_COLUMNS
 from rarefind.operators import profile, sampling, treeshap
+from rarefind.plans.evaluation import leader
 from rarefind.plans.training import BEST, TrainingSet, stored_models
 from rarefind.sources import sinks
 from rarefind.sources.tables import transactions
@@ -38,6 +40,16 @@ def _chosen(spark: SparkSession, data_dir: str, model_name: str | None):
     return ts, name, ts.store.load(name)
 
 
+def _chosen_tree(spark: SparkSession, data_dir: str, model_name: str | None):
+    """As :func:`_chosen`; without a name, the tree model with the highest test PR-AUC if the chosen model has no trees."""
+    ts, name, model = _chosen(spark, data_dir, model_name)
+    if model_name or hasattr(model, "featureImportances"):
+        return ts, name, model
+    trees = [n for n in ts.store.names() if n != BEST and not ts.store.entry(n)["class"].endswith(".LogisticRegressionModel")]
+    name = leader(ts, trees)
+    return ts, name, ts.store.load(name)
+
+
 def importance_table(spark: SparkSession, model) -> DataFrame:
     """(rank, feature, importance) normalised to sum 1; empty when the model has no importances."""
     schema = "rank int, feature string, importance double"
@@ -51,8 +63,8 @@ def importance_table(spark: SparkSession, model) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
-    """Normalised gain importance of every feature for the chosen model; written as CSV."""
-    ts, name, model = _chosen(spark, data_dir, model_name)
+    """Normalised gain importance of every feature for the named model, by default a tree model; written as CSV."""
+    ts, name, model = _chosen_tree(spark, data_dir, model_name)
     table = importance_table(spark, model)
     sinks.write_csv(table.orderBy("rank").select("feature", "importance"), f"{ts.reports()}/feature_importance", single_file=True)
     return table.orderBy("rank")
@@ -88,8 +100,8 @@ def shap_of(ts: TrainingSet, name: str, model, rows: DataFrame) -> DataFrame:
 
 
 def tree_shap(spark: SparkSession, data_dir: str, whole: bool = False, model_name: str | None = None) -> DataFrame:
-    """Shapley values of the chosen model on the seeded 2,000-row test sample (or the whole test split)."""
-    ts, name, model = _chosen(spark, data_dir, model_name)
+    """Shapley values of the named model, by default a tree model, on the seeded 2,000-row test sample (or the whole test split)."""
+    ts, name, model = _chosen_tree(spark, data_dir, model_name)
     return shap_of(ts, name, model, explained_rows(ts, whole))
 
 
@@ -121,13 +133,13 @@ def shap_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return shap_direction_of(tree_shap(spark, data_dir))
 
 
-def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance and mean |SHAP| of every feature for the chosen model, with their ranks.
+def explain_model(spark: SparkSession, data_dir: str, model_name: str | None = None, n: int = SAMPLE_SIZE) -> DataFrame:
+    """Importance and mean |SHAP| of every feature for the named or chosen model on ``n`` test rows, with their ranks.
 
     Writes the importances as CSV in rank order with top-10 and top-15 views and
     keeps the per-row Shapley values of the sample.
     """
-    ts, name, model = _chosen(spark, data_dir, None)
+    ts, name, model = _chosen(spark, data_dir, model_name)
     imp = importance_table(spark, model)
     reports = ts.reports()
     if imp.take(1):
@@ -135,7 +147,7 @@ def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:
         sinks.write_csv(ordered.select("feature", "importance"), f"{reports}/feature_importance", single_file=True)
         sinks.write_csv(ordered.where("rank <= 10").select("feature", "importance"), f"{reports}/feature_importance_top10", single_file=True)
         sinks.write_csv(ordered.where("rank <= 15").select("feature", "importance"), f"{reports}/feature_importance_top15", single_file=True)
-    stored = sinks.write_parquet(shap_of(ts, name, model, explained_rows(ts)), f"{reports}/shap_values")
+    stored = sinks.write_parquet(shap_of(ts, name, model, explained_rows(ts, n=n)), f"{reports}/shap_values")
     mean_abs = shap_importance_of(stored).select("feature", "mean_abs_shap")
 
     def rank_by(column: str):
@@ -171,7 +183,7 @@ def ranking_agreement(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     raw = transactions(spark, data_dir)
     sep = profile.separation_scores(raw, top=None)
     corr = profile.label_correlation(raw, top=None).withColumn("abs_corr", F.abs("corr"))
-    ts, name, model = _chosen(spark, data_dir, None)
+    ts, name, model = _chosen_tree(spark, data_dir, None)
     imp = importance_table(spark, model)
     shap = shap_importance_of(shap_of(ts, name, model, explained_rows(ts)))
     rankings = (

@@ -8,7 +8,8 @@ start from stored data instead of recomputing the lineage.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +19,27 @@ from rarefind.functions.expressions import first_failure, is_valid
 from rarefind.operators import sampling, scaling
 from rarefind.session import new_run_id, work_dir
 from rarefind.sources import sinks
-from rarefind.sources.tables import table_path, transactions
+from rarefind.sources.tables import table_stamp, transactions
 
 SEED = 42
 
 
+class LabelledInput(NamedTuple):
+    """A table of labelled transactions to learn from, and the folder that keeps what is made from it."""
+
+    table: str
+    folder: str
+    read: Callable[[SparkSession, str], DataFrame]
+
+
+TRANSACTIONS = LabelledInput("transactions", "pipeline", transactions)
+
+
 def pipeline_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder holding the stored splits, scaler, models and reports for one input."""
     return work_dir(spark, "pipeline", data_dir)
 
 
-def input_stamp(data_dir: str) -> str:
-    """Size and modification time of the transactions input, when it is a local file."""
-    path = table_path(data_dir, "transactions")
-    try:
-        st = os.stat(path)
-    except OSError:
-        return ""
-    return f"{st.st_size}:{int(st.st_mtime)}"
-
-
 # --- validation ---------------------------------------------------------------------------
 
 
@@ -208,7 +210,9 @@ def split_summary(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     return split_summary_of(split)
 
 
-def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def prepare_splits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED, source: LabelledInput = TRANSACTIONS
+) -> DataFrame:
     """Validate, split 80/20 by class, de-duplicate within each split and store both splits.
 
     Writes a new run folder ``<out_dir or this input's folder>/splits/<run>`` holding
@@ -218,26 +222,27 @@ def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     duplicates dropped and positive rate per split), then records the run in the
     folder's index.  Returns the stored splits.
     """
-    base = f"{out_dir or pipeline_dir(spark, data_dir)}/splits"
+    base = f"{out_dir or work_dir(spark, source.folder, data_dir)}/splits"
     run = f"{base}/{new_run_id()}"
-    raw = transactions(spark, data_dir)
+    stamp = table_stamp(spark, data_dir, source.table)
+    raw = source.read(spark, data_dir)
     sinks.write_parquet(validate(raw).where(~F.col("valid")).drop("valid"), f"{run}/quarantine")
     split = sampling.stratified_split(valid_rows(raw), seed=seed)
     kept = sampling.dedupe_within(split, ["split"], copies_col="copies")
     stored = sinks.write_parquet(kept, f"{run}/rows", partition_by=["split"])
     sinks.write_csv(stored.select(*TRANSACTION_COLUMNS, "split"), f"{run}/csv", partition_by=["split"])
     sinks.write_json_rows(summary_of_kept(stored), f"{run}/split_summary")
-    sinks.append_entry(spark, f"{base}/index", {"input": input_stamp(data_dir), "seed": seed, "path": f"{run}/rows"})
+    sinks.append_entry(spark, f"{base}/index", {"input": stamp, "seed": seed, "path": f"{run}/rows"})
     return stored.select(*TRANSACTION_COLUMNS, "split")
 
 
-def stored_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def stored_splits(spark: SparkSession, data_dir: str, seed: int = SEED, source: LabelledInput = TRANSACTIONS) -> DataFrame:
     """The newest stored splits of this input, preparing them first when none match it."""
-    base = f"{pipeline_dir(spark, data_dir)}/splits"
-    stamp = input_stamp(data_dir)
+    base = f"{work_dir(spark, source.folder, data_dir)}/splits"
+    stamp = table_stamp(spark, data_dir, source.table)
     matching = [e for e in sinks.read_entries(spark, f"{base}/index") if e.get("input") == stamp and e.get("seed") == seed]
     if not matching:
-        return prepare_splits(spark, data_dir, seed=seed)
+        return prepare_splits(spark, data_dir, seed=seed, source=source)
     return spark.read.parquet(matching[-1]["path"]).select(*TRANSACTION_COLUMNS, "split")
 
 

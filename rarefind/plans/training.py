@@ -10,22 +10,32 @@ so the iterative MLlib fits start from stored columns rather than a long lineage
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.columns import FEATURE_COLUMNS, TRANSACTION_COLUMNS
 from rarefind.operators import metrics, models, sampling, scaling
-from rarefind.plans.preparation import input_stamp, pipeline_dir, scale_all_valid, stored_splits
-from rarefind.session import new_run_id
+from rarefind.plans.ingest import scan_csv_uploads
+from rarefind.plans.preparation import TRANSACTIONS, LabelledInput, pipeline_dir, scale_all_valid, stored_splits
+from rarefind.session import new_run_id, work_dir
 from rarefind.sources import sinks
 from rarefind.sources.model_store import ModelStore
+from rarefind.sources.tables import table_stamp
 
 BEST = "best_model"
+# Rows that one task of a fit takes at least.
+FIT_ROWS = 20_000
+# Both classes count even where the train split holds only one.
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def store_for(spark: SparkSession, data_dir: str) -> ModelStore:
-    return ModelStore(spark, f"{pipeline_dir(spark, data_dir)}/store")
+def uploaded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted lines of uploaded CSV files as transactions; they have neither id nor merchant."""
+    missing = [F.lit(None).cast("long").alias(c) for c in ("txn_id", "merchant_id")]
+    return scan_csv_uploads(spark, data_dir).select("*", *missing).select(*TRANSACTION_COLUMNS)
+
+
+UPLOADS = LabelledInput("upload_lines", "uploads", uploaded_transactions)
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -44,26 +54,24 @@ def _weighted(df: DataFrame, scheme: str) -> DataFrame:
 class TrainingSet:
     """Scaled train and test features of one input, fitted and stored once per input."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, refit_scaler: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, refit_scaler: bool = False, source: LabelledInput = TRANSACTIONS):
         self.spark = spark
         self.data_dir = data_dir
-        self.base = pipeline_dir(spark, data_dir)
-        self.store = store_for(spark, data_dir)
-        splits = stored_splits(spark, data_dir)
+        self.base = work_dir(spark, source.folder, data_dir)
+        self.store = ModelStore(spark, f"{self.base}/store", table_stamp(spark, data_dir, source.table))
+        splits = stored_splits(spark, data_dir, source=source)
         self.train_rows = splits.where(F.col("split") == "train").select(*TRANSACTION_COLUMNS)
         self.test_rows = splits.where(F.col("split") == "test").select(*TRANSACTION_COLUMNS)
-        stamp = input_stamp(data_dir)
-        if refit_scaler or not self.store.has("scaler") or self.store.info("scaler").get("input") != stamp:
+        if refit_scaler or not self.store.has("scaler"):
             fitted = scaling.feature_pipeline().fit(self.train_rows)
-            paths = self._write_features(fitted)
-            self.store.save_scaler(fitted, input=stamp, **paths)
+            self.store.save_scaler(fitted, **self._write_features(fitted))
         info = self.store.info("scaler")
         self.scaler = self.store.load_scaler()
         self.train = self.spark.read.parquet(info["train_features"])
         self.test = self.spark.read.parquet(info["test_features"])
 
     def _write_features(self, fitted) -> dict:
-        keep = ["txn_id", "Class", "features", F.col("Class").cast("double").alias("label")]
+        keep = ["txn_id", "Class", "features", F.col("Class").cast("double").alias("label", metadata=TWO_CLASSES)]
         run = f"{self.base}/features/{new_run_id()}"
         _materialise(fitted.transform(self.train_rows).select(*keep), f"{run}/train")
         _materialise(fitted.transform(self.test_rows).select(*keep), f"{run}/test")
@@ -77,19 +85,21 @@ class TrainingSet:
         return _weighted(self.train, scheme)
 
 
+def few_partitions(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions of at least ``FIT_ROWS``: tree fits are many short jobs, which more tasks would only slow down."""
+    return rows.coalesce(max(1, rows.count() // FIT_ROWS))
+
+
 def fit_model(ts: TrainingSet, name: str):
-    train = ts.weighted_train(models.MODEL_WEIGHTING[name])
+    train = few_partitions(ts.weighted_train(models.MODEL_WEIGHTING[name]))
     total = train.agg(F.sum("weight")).first()[0]
     return models.estimator_for(name, float(total)).fit(train)
 
 
 def ensure_model(ts: TrainingSet, name: str):
     """The stored model of this name for this input, fitting and storing it when absent."""
-    stamp = input_stamp(ts.data_dir)
-    if ts.store.has(name) and ts.store.info(name).get("input") == stamp:
-        return ts.store.load(name)
-    model = fit_model(ts, name)
-    ts.store.save(name, model, input=stamp)
+    if not ts.store.has(name):
+        ts.store.save(name, fit_model(ts, name))
     return ts.store.load(name)
 
 
@@ -114,9 +124,12 @@ def train_models(spark: SparkSession, data_dir: str, names: list[str] | None = N
     Writes ``reports/<run>/metrics.json`` (a JSON array of the metric rows) and records
     the model with the highest PR-AUC as ``best_model`` in the store.
     """
-    names = names or models.MODEL_NAMES
-    ts = TrainingSet(spark, data_dir)
-    scored = None
+    return train_and_rank(TrainingSet(spark, data_dir), names or models.MODEL_NAMES)
+
+
+def train_and_rank(ts: TrainingSet, names: list[str]) -> DataFrame:
+    """Fit and store the named models, write their test metrics and store the leader as the best model."""
+    spark, scored = ts.spark, None
     for name in names:
         part = score_test(ts, ensure_model(ts, name), name)
         scored = part if scored is None else scored.unionByName(part)
@@ -127,10 +140,30 @@ def train_models(spark: SparkSession, data_dir: str, names: list[str] | None = N
     sinks.write_json_document(spark, rows, f"{reports}/metrics.json")
     if rows and not (ts.store.has(BEST) and ts.store.info(BEST).get("tuned")):
         best = rows[0]["model"]
-        ts.store.save(BEST, ts.store.load(best), input=input_stamp(data_dir), alias_of=best)
+        ts.store.save(BEST, ts.store.load(best), alias_of=best)
     return result.orderBy(F.desc_nulls_last("pr_auc"), "model")
 
 
+def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate and rank the four classifiers on the transactions of uploaded CSV files.
+
+    Lines and files that do not parse go to a quarantine table with the reason, and parsed rows that cannot be used to another
+    with the column. Splits, scaler and models lie apart from those of the transactions table.
+    """
+    ts = TrainingSet(spark, data_dir, source=UPLOADS)
+    ranked = train_and_rank(ts, models.MODEL_NAMES)
+    sizes = ts.train_rows.agg(F.count("*").alias("train_rows")).join(ts.test_rows.agg(F.count("*").alias("test_rows")))
+    # One row per model; without test rows there are no metrics, but still four models.
+    names = spark.createDataFrame([(name,) for name in models.MODEL_NAMES], "model string")
+    shares = [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")]
+    return (
+        names.join(ranked, "model", "left")
+        .join(sizes)
+        .select("model", *shares, "pr_auc", "roc_auc", "train_rows", "test_rows")
+        .orderBy(F.desc_nulls_last("pr_auc"), "model")
+    )
+
+
 def stored_models(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, list[str]]:
     """The training set and the stored model names, training the four models if none are stored."""
     ts = TrainingSet(spark, data_dir)
@@ -176,21 +209,21 @@ def logistic_regression(spark: SparkSession, data_dir: str, weighted: bool = Tru
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save every stored model again, reload it, and report the largest score change per model."""
+    """Save every stored model again, reload it, and report the largest score change per model.
+
+    The scores that a model gives before it is saved are written first; those of the reloaded model are compared with them.
+    """
     ts, names = stored_models(spark, data_dir)
-    rows = []
+    rows, folder = [], f"{ts.base}/store_check/{new_run_id()}"
     scaler_before = scaling.scaler_of(ts.scaler).statistics()
     ts.store.save_scaler(ts.scaler, **ts.store.info("scaler"))
     if scaling.scaler_of(ts.store.load_scaler()).statistics() != scaler_before:
         raise RuntimeError("the stored scaler did not reload unchanged")
     for position, name in enumerate(sorted(names), start=1):
-        before = ts.store.load(name)
-        ts.store.save(name, before, **ts.store.info(name))
-        after = ts.store.load(name)
-        after.setProbabilityCol("_p2").setRawPredictionCol("_r2").setPredictionCol("_y2")
-        both = after.transform(before.transform(ts.test))
-        change = both.agg(
-            F.max(F.abs(vector_to_array("probability")[1] - vector_to_array("_p2")[1]))
-        ).first()[0]
+        fitted = ts.store.load(name)
+        before = _materialise(models.positive_probability(fitted, ts.test, ["features"], out="before"), f"{folder}/{name}")
+        ts.store.save(name, fitted, **ts.store.info(name))
+        after = models.positive_probability(ts.store.load(name), before, ["before"], out="after")
+        change = after.agg(F.max(F.abs(F.col("after") - F.col("before")))).first()[0]
         rows.append((name, position, float(change or 0.0)))
     return spark.createDataFrame(rows, "model string, position int, max_score_change double")

@@ -4,7 +4,8 @@ Candidates are drawn with a seeded generator from the search space below (intege
 ranges exclude their upper bound; real ranges are closed).  Each candidate is fitted
 on k - 1 stratified folds of the train split and scored by average precision on the
 held-out fold.  Fits are independent Spark jobs submitted from a thread pool, so
-they run concurrently on the cluster.  The best mean score wins (ties to the lower
+they run concurrently on the cluster; each one's score is stored when it ends, and a search that was
+stopped resumes with the others.  The best mean score wins (ties to the lower
 candidate number) and is refitted on all of train.
 
 Mapping to MLlib's booster: ``n_estimators -> maxIter``, ``max_depth -> maxDepth``,
@@ -24,8 +25,7 @@ from pyspark.sql import functions as F
 
 from rarefind.columns import TRANSACTION_COLUMNS
 from rarefind.operators import metrics, models, sampling
-from rarefind.plans.training import BEST, TrainingSet, _materialise, ensure_model, score_test
-from rarefind.plans.preparation import input_stamp
+from rarefind.plans.training import BEST, TrainingSet, _materialise, ensure_model, few_partitions, score_test
 from rarefind.session import new_run_id
 from rarefind.sources import sinks
 
@@ -61,7 +61,8 @@ def booster_for(cand: dict, total_weight: float):
         step=cand["learning_rate"],
         subsample=cand["subsample"],
         feature_fraction=cand["colsample_bytree"],
-        min_weight_fraction=min(0.49, cand["min_child_weight"] / total_weight),
+        # A node of half the weight or more cannot be split, which MLlib expresses as a share below a half.
+        min_weight_fraction=min(np.nextafter(0.5, 0), cand["min_child_weight"] / total_weight),
         min_info_gain=cand["gamma"] / total_weight,
     )
 
@@ -84,19 +85,33 @@ def average_precision_of(model, rows: DataFrame) -> float | None:
 
 
 def search(ts: TrainingSet, n_candidates: int = 30, k: int = 5, seed: int = SEED, parallelism: int = 8) -> list[dict]:
-    data = folded_train(ts, k, seed)
-    total = float(data.agg(F.sum("weight")).first()[0])
-    cands = draw_candidates(n_candidates, seed)
-
-    def run(job):
-        ci, fold = job
-        model = booster_for(cands[ci], total).fit(data.where(F.col("fold") != fold))
-        return ci, fold, average_precision_of(model, data.where(F.col("fold") == fold))
+    """Score every candidate on every fold; one dictionary per candidate, the best one marked as chosen.
 
-    jobs = [(ci, f) for ci in range(n_candidates) for f in range(k)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, jobs))
-    scores = {(ci, f): s for ci, f, s in results}
+    The score of each fit is stored as soon as the fit ends, and a search that was stopped goes on with the fits that are
+    missing. Folds, candidates and fits are the same in every run of one input, scaler and seed.
+    """
+    key = {"input": ts.store.stamp, "scaler": ts.store.path("scaler"), "folds": k, "seed": seed}
+    index = f"{ts.base}/search/fits"
+    scores = {
+        (e["candidate"], e["fold"]): e["score"]
+        for e in sinks.read_entries(ts.spark, index)
+        if all(e.get(field) == value for field, value in key.items())
+    }
+    jobs = [(ci, f) for ci in range(n_candidates) for f in range(k) if (ci, f) not in scores]
+    cands = draw_candidates(n_candidates, seed)
+    if jobs:
+        data = folded_train(ts, k, seed)
+        total = float(data.agg(F.sum("weight")).first()[0])
+
+        def run(job):
+            ci, fold = job
+            model = booster_for(cands[ci], total).fit(few_partitions(data.where(F.col("fold") != fold)))
+            score = average_precision_of(model, data.where(F.col("fold") == fold))
+            sinks.append_entry(ts.spark, index, {**key, "candidate": ci, "fold": fold, "score": score})
+            return score
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            scores |= dict(zip(jobs, pool.map(run, jobs)))
     rows = []
     for ci, cand in enumerate(cands):
         fold_scores = [scores[(ci, f)] for f in range(k)]
@@ -122,7 +137,7 @@ def stored_search(ts: TrainingSet, n_candidates: int, k: int, seed: int = SEED,
     table (one row per candidate) is stored once and reused by the tuning job.
     """
     index = f"{ts.base}/search/index"
-    key = {"input": input_stamp(ts.data_dir), "scaler": ts.store.info("scaler").get("train_features"),
+    key = {"input": ts.store.stamp, "scaler": ts.store.info("scaler").get("train_features"),
            "candidates": n_candidates, "folds": k, "seed": seed}
     matching = [e for e in sinks.read_entries(ts.spark, index) if all(e.get(f) == v for f, v in key.items())]
     if matching:
@@ -154,9 +169,8 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_candidates: int = 3
     train = ts.weighted_train("positive")
     total = float(train.agg(F.sum("weight")).first()[0])
     tuned = booster_for(params, total).fit(train)
-    stamp = input_stamp(data_dir)
-    ts.store.save("boosted_tuned", tuned, input=stamp)
-    ts.store.save(BEST, tuned, input=stamp, alias_of="boosted_tuned", tuned=True)
+    ts.store.save("boosted_tuned", tuned)
+    ts.store.save(BEST, tuned, alias_of="boosted_tuned", tuned=True)
     test_ap = average_precision_of(tuned, ts.test)
     baseline_ap = None
     if ts.store.has("boosted_trees"):

@@ -28,6 +28,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A fingerprint of a table's files: their names, sizes and modification times, as Spark lists them.
+
+    It works on any storage that Spark reads and opens no file. Changed data has another stamp.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+    row = files.agg(
+        F.count("*").alias("files"),
+        F.sum("length").alias("size"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest"),
+    ).first()
+    return f"{row.files}:{row['size'] or 0}:{row.digest or 0}"
+
+
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transactions")
 

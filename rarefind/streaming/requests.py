@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.columns import REQUEST_SCHEMA
-from rarefind.plans.scoring import Scorer
+from rarefind.plans.scoring import Scorer, current_publication
 from rarefind.session import work_dir
+from rarefind.sources import sinks
 from rarefind.sources.requests import parse_requests
 
 
@@ -83,8 +84,16 @@ def screen_requests_stream(
 
 
 def start_scoring(spark: SparkSession, data_dir: str, out_dir: str, available_now: bool = True, processing_time: str | None = None):
-    """Score requests as they arrive with one scaler, model and threshold pinned at start."""
-    scorer = Scorer(spark, data_dir)
+    """Score requests as they arrive, with one scaler, model and threshold for the life of the stream.
+
+    The first start writes what is published then beside the stream's checkpoints, and every restart reads it there, so a
+    model published in between changes nothing. A stream with a new ``out_dir`` takes the newer one.
+    """
+    pinned = sinks.read_entries(spark, f"{out_dir}/served")
+    if not pinned:
+        sinks.append_entry(spark, f"{out_dir}/served", {"publication": current_publication(spark, data_dir)})
+        pinned = sinks.read_entries(spark, f"{out_dir}/served")
+    scorer = Scorer(pinned[0]["publication"])
     accepted, quarantined = scorer.split(parse_requests(request_stream(spark, data_dir)))
     predictions = _to_parquet(scorer.score(accepted), f"{out_dir}/predictions", available_now, processing_time)
     rejected = _to_parquet(quarantined, f"{out_dir}/quarantine", available_now, processing_time)

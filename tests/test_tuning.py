@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from rarefind.operators import models
 from rarefind.plans import training, tuning
 
@@ -46,3 +48,25 @@ def test_search_is_stored_and_reused(spark, data_root, monkeypatch):
     monkeypatch.setattr(tuning, "search", no_search)
     again = sorted(map(tuple, tuning.stored_search(ts, 2, 2, parallelism=2).select("candidate", "mean_score").collect()))
     assert first == again
+
+
+def test_a_stopped_search_goes_on_with_the_missing_fits(spark, data_root, monkeypatch):
+    ts = training.TrainingSet(spark, os.path.join(data_root, "sf0.001"))
+    fits = []
+
+    def stops_at_the_third(cand, total):
+        fits.append(cand)
+        if len(fits) == 3:
+            raise RuntimeError("stopped")
+        return models.boosted_trees(rounds=1, max_depth=1)
+
+    monkeypatch.setattr(tuning, "booster_for", stops_at_the_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        tuning.search(ts, n_candidates=3, k=3, seed=7, parallelism=1)
+    done = len(fits) - 1
+    rows = tuning.search(ts, n_candidates=3, k=3, seed=7, parallelism=1)
+    # The pool may have begun fits after the failed one; none of those that ended runs twice.
+    assert len(rows) == 3 and all(len(r["fold_scores"]) == 3 for r in rows)
+    assert done <= len(fits) - 1 <= 9 + 1
+    again = len(fits)
+    assert tuning.search(ts, n_candidates=3, k=3, seed=7, parallelism=1) == rows and len(fits) == again
