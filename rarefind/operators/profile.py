@@ -7,8 +7,11 @@ shuffle small.  Quantiles are exact (see :mod:`rarefind.operators.ranking`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -348,32 +351,42 @@ def _corr_value(i: int):
 def correlation_matrix(df: DataFrame, columns=SOURCE_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, each over rows where both values are present.
 
-    Each row is spread into one entry per unordered pair of present values; a grouped
-    aggregate with map-side combining then yields the moments of every pair in one
-    pass, and the ordered matrix mirrors the upper triangle.
+    Each task multiplies matrices of its rows' values and of marks for those present, which gives the sums of all
+    pairs at once; a task returns one small table, and rows are not spread. Values are taken relative to their column's
+    minimum, which keeps the sums exact for columns far from zero. A pair of which one side does not vary has no correlation.
     """
-    columns = list(columns)
-    values = df.select(F.array(*[present(F.col(c).cast("double")) for c in columns]).alias("_x"))
-    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(len(columns)) for j in range(i, len(columns))])
-    long = values.select(F.explode(pairs).alias("_p"), "_x").select(
-        F.col("_p.i").alias("i"),
-        F.col("_p.j").alias("j"),
-        F.get("_x", F.col("_p.i")).alias("xa"),
-        F.get("_x", F.col("_p.j")).alias("xb"),
-    ).where(F.col("xa").isNotNull() & F.col("xb").isNotNull())
-    moments = long.groupBy("i", "j").agg(
-        F.covar_samp("xa", "xb").alias("_c0"), F.var_samp("xa").alias("_va0"), F.var_samp("xb").alias("_vb0")
-    )
+    columns, size = list(columns), len(columns)
+    wide = df.select(*[present(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(columns)])
+    least = np.array([x or 0.0 for x in wide.agg(*[F.min(c) for c in wide.columns]).first()])
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, size, size))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns]) - least
+            there = ~np.isnan(x)
+            x, there = np.where(there, x, 0.0), there.astype(np.float64)
+            total += [there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x]
+        # The sums of the pair's second column are those of the first in the transposed tables.
+        both = [*total, total[1].T, total[2].T]
+        names = ["place", "n", "x", "xx", "xy", "y", "yy"]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), *[pa.array(t.ravel()) for t in both]], names)
+
+    parts = wide.mapInArrow(sums, "place long, n double, x double, xx double, xy double, y double, yy double")
+    pairs = parts.groupBy("place").agg(*[F.sum(c).alias(c) for c in ("n", "x", "xx", "xy", "y", "yy")])
+
+    def spread(s: str):
+        # What is left of a constant's squares after rounding is no variance.
+        variance = F.col(s + s) - F.col(s) * F.col(s) / F.col("n")
+        return F.when(variance > 1e-13 * F.col(s + s), variance)
+
+    shared = F.when(F.col("n") > 1, (F.col("xy") - F.col("x") * F.col("y") / F.col("n")) / F.sqrt(spread("x") * spread("y")))
     names = F.array(*[F.lit(c) for c in columns])
-    grid = df.sparkSession.createDataFrame(
-        [(i, j) for i in range(len(columns)) for j in range(len(columns))], "ai int, bi int"
-    )
-    # The grid and the moments have at most len(columns)^2 rows.
-    lo = F.least("ai", "bi")
-    hi = F.greatest("ai", "bi")
-    joined = grid.join(F.broadcast(moments), (lo == F.col("i")) & (hi == F.col("j")), "left")
-    return joined.select(
-        F.get(names, F.col("ai")).alias("a"), F.get(names, F.col("bi")).alias("b"), _corr_value(0).alias("corr")
+    first, second = F.floor(F.col("place") / size).cast("int"), (F.col("place") % size).cast("int")
+    grid = df.sparkSession.range(size * size).withColumnRenamed("id", "place")
+    return grid.join(pairs, "place", "left").select(
+        F.get(names, first).alias("a"),
+        F.get(names, second).alias("b"),
+        F.when(shared.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), shared))).alias("corr"),
     )
 
 

@@ -14,16 +14,18 @@ answers with bounded tasks:
   ``percentile_approx`` brackets each wanted order statistic, one pass counts the
   values below the bracket and collapses the values inside it, and a small window
   over the distinct bracketed values picks the exact neighbours.
+* :func:`column_quantiles` finds the same for many columns of a wide table, without spreading its rows.
 * :func:`cumulative_desc` gives running totals in descending order of a value
-  (a precision-recall sweep), bucketing the value by approximate quantiles so that
-  each window holds a bounded slice.
+  (a precision-recall sweep) as prefix sums over range partitions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -255,46 +257,121 @@ def _resolve_quantiles(v: DataFrame, q: DataFrame, group_cols: list[str]) -> Dat
     return out.select(*group_cols, "_qi", "_p", value.alias("_val"), ok.alias("_ok"))
 
 
-def cumulative_desc(
-    df: DataFrame,
-    group_col: str,
-    order_col: str,
-    sum_cols: list[str],
-    buckets: int = 1024,
-) -> DataFrame:
+def cumulative_desc(df: DataFrame, group_col: str, order_col: str, sum_cols: list[str]) -> DataFrame:
     """Running totals of ``sum_cols`` over rows with ``order_col`` >= this row's, per group.
 
     ``df`` must hold one row per distinct ``(group_col, order_col)`` (pre-aggregate
     first) with no NULL or NaN in ``order_col``.  Adds ``cum_<c>`` for each sum
-    column.  Values are bucketed by approximate quantiles, so each window task sees
-    about ``1/buckets`` of the rows; a prefix sum over the small bucket table adds
-    the totals of the buckets above.
+    column.  Rows are range-partitioned in the order of the totals, across groups, so tasks stay
+    equally large however many rows one group has; each partition then adds what the partitions before it hold.
     """
-    cuts = df.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
-    splits = [-math.inf, *sorted({float(c) for c in cuts if c is not None and not math.isnan(c)}), math.inf]
-    if len(splits) > 2:
-        bucketed = (
-            Bucketizer(splits=splits, inputCol=order_col, outputCol="_bk", handleInvalid="keep")
-            .transform(df)
-            .withColumn("_bk", F.col("_bk").cast("int"))
-        )
-    else:
-        # No cut points (an empty or single-valued input): one bucket.
-        bucketed = df.withColumn("_bk", F.lit(0))
-    totals = bucketed.groupBy(group_col, "_bk").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    above = Window.partitionBy(group_col).orderBy(F.desc("_bk")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    offsets = totals.select(
-        group_col,
-        "_bk",
-        *[(F.sum(f"_t_{c}").over(above) - F.col(f"_t_{c}")).alias(f"_o_{c}") for c in sum_cols],
-    )
-    # The offsets table has at most (groups x buckets) rows.
-    within = Window.partitionBy(group_col, "_bk").orderBy(F.desc(order_col)).rowsBetween(
+    placed = _stored(df.repartitionByRange(group_col, F.desc(order_col)).withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row per group and partition that holds some of it.
+    offsets = placed.groupBy(group_col, "_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    offsets = offsets.select(group_col, "_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
+    within = Window.partitionBy(group_col, "_part").orderBy(F.desc(order_col)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    out = bucketed.join(F.broadcast(offsets), [group_col, "_bk"])
-    for c in sum_cols:
-        out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(within))
-    return out.drop("_bk", *[f"_o_{c}" for c in sum_cols])
+    out = placed.join(offsets, [group_col, "_part"])
+    sums = [(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sum_cols]
+    return out.select(*df.columns, *sums)
+
+
+# Bits of a value that one pass over the rows settles, and the values left at which the last pass reads them all.
+FIRST_BITS, NEXT_BITS = 12, 10
+FEW_VALUES = 2_000
+
+
+def _from_bits(bits: int) -> float:
+    """The double that has these bits in :func:`column_quantiles`."""
+    top = 1 << 63
+    raw = bits ^ top if bits & top else bits ^ (2**64 - 1)
+    return float(np.array([raw], np.uint64).view(np.float64)[0])
+
+
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float] | None]:
+    """Exact quantiles of many columns at once, interpolated linearly at position ``p (m - 1)``.
+
+    NULL and NaN values are skipped; a column without others gives None. Every pass over the rows counts, for each value that
+    is searched, how many rows share the bits known so far and have each of the next few. That settles these bits for
+    all columns together, so rows are neither spread nor sorted, and the number of passes depends on the bits of a double alone.
+    """
+    wide = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+
+    def ordered_bits(values: np.ndarray) -> np.ndarray:
+        """Doubles as unsigned integers in the same order."""
+        bits = np.ascontiguousarray(values, np.float64).view(np.uint64)
+        top = np.uint64(1 << 63)
+        return np.where(bits & top, ~bits, bits | top)
+
+    def count(known: int, bits: int, wanted: dict[int, list[int]]) -> dict[tuple[int, int], dict[int, int]]:
+        """By column and known bits, how many values continue with each pattern of the next ``bits``."""
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found: dict[tuple[int, int], np.ndarray] = {}
+            for batch in batches:
+                for i, prefixes in wanted.items():
+                    values = batch.column(i).to_numpy(zero_copy_only=False).astype(np.float64)
+                    values = ordered_bits(values[~np.isnan(values)])
+                    for prefix in prefixes:
+                        part = values[values >> np.uint64(64 - known) == np.uint64(prefix)] if known else values
+                        part = part << np.uint64(known) >> np.uint64(64 - bits)
+                        if bits <= FIRST_BITS:
+                            new = np.bincount(part.astype(np.int64), minlength=1 << bits)
+                            found[i, prefix] = found[i, prefix] + new if (i, prefix) in found else new
+                        else:
+                            found[i, prefix] = np.append(found.get((i, prefix), part[:0]), part)
+            for (i, prefix), values in found.items():
+                if bits <= FIRST_BITS:
+                    patterns = np.flatnonzero(values)
+                    counts = values[patterns]
+                else:
+                    patterns, counts = np.unique(values, return_counts=True)
+                keys = [pa.array(np.full(len(patterns), i)), pa.array(np.full(len(patterns), prefix, np.uint64).view(np.int64))]
+                yield pa.RecordBatch.from_arrays(
+                    [*keys, pa.array(patterns.astype(np.uint64).view(np.int64)), pa.array(counts)], ["i", "prefix", "pattern", "n"]
+                )
+
+        rows = wide.mapInArrow(tally, "i long, prefix long, pattern long, n long")
+        result: dict[tuple[int, int], dict[int, int]] = {}
+        # At most one row for each pattern of few bits, or for each of FEW_VALUES values, of every value that is searched.
+        for r in rows.groupBy("i", "prefix", "pattern").agg(F.sum("n").alias("n")).collect():
+            result.setdefault((r.i, r.prefix % 2**64), {})[r.pattern % 2**64] = r["n"]
+        return result
+
+    counts = count(0, FIRST_BITS, {i: [0] for i in range(len(columns))})
+    sizes = {i: sum(patterns.values()) for (i, _), patterns in counts.items()}
+    ranks = {(i, math.floor(p * (m - 1)) + up) for i, m in sizes.items() for p in probs for up in (0, 1)}
+    # For every searched value of a column: the bits known, and its rank among the values that share them.
+    open_ranks = {(i, rank): (0, rank) for i, rank in ranks if rank < sizes[i]}
+    known, bits = 0, FIRST_BITS
+    while True:
+        largest = 0
+        for (i, rank), (prefix, left) in open_ranks.items():
+            for pattern, n in sorted(counts[i, prefix].items()):
+                if left < n:
+                    break
+                left -= n
+            open_ranks[i, rank] = (prefix << bits | pattern, left)
+            largest = max(largest, n)
+        known += bits
+        if known == 64 or not open_ranks:
+            break
+        bits = 64 - known if largest <= FEW_VALUES else min(NEXT_BITS, 64 - known)
+        wanted: dict[int, list[int]] = {}
+        for (i, _), (prefix, _) in open_ranks.items():
+            wanted.setdefault(i, [])
+            if prefix not in wanted[i]:
+                wanted[i].append(prefix)
+        counts = count(known, bits, wanted)
+
+    def quantile(i: int, p: float) -> float:
+        place = p * (sizes[i] - 1)
+        rank = math.floor(place)
+        low = _from_bits(open_ranks[i, rank][0])
+        if place == rank:
+            return low
+        return low + (place - rank) * (_from_bits(open_ranks[i, rank + 1][0]) - low)
+
+    return {c: [quantile(i, p) for p in probs] if i in sizes else None for i, c in enumerate(columns)}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rarefind.columns import FEATURE_COLUMNS
 from rarefind.functions.expressions import amount_log, time_hour
-from rarefind.operators.ranking import exact_quantiles
+from rarefind.operators.ranking import column_quantiles
 
 # The SQL form of the two derived features, so the step can be saved with a pipeline.
 DERIVE_SQL = (
@@ -45,19 +45,10 @@ def _long(df: DataFrame, features) -> DataFrame:
 
 
 def robust_statistics(df: DataFrame, features=FEATURE_COLUMNS) -> DataFrame:
-    """Per feature: q1, centre (median), q3 and scale = q3 - q1 (1 when 0)."""
-    qs = exact_quantiles(_long(df, features), ["feature"], "x", [0.25, 0.5, 0.75])
-    wide = qs.groupBy("feature").agg(
-        *[F.first(F.when(F.col("p") == p, F.col("value")), ignorenulls=True).alias(n) for p, n in [(0.25, "q1"), (0.5, "centre"), (0.75, "q3")]]
-    )
-    order = F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature"))
-    return wide.select(
-        "feature",
-        "q1",
-        "centre",
-        "q3",
-        F.when(F.col("q3") - F.col("q1") == 0, F.lit(1.0)).otherwise(F.col("q3") - F.col("q1")).alias("scale"),
-    ).orderBy(order)
+    """Per feature with values: q1, centre (median), q3 and scale = q3 - q1 (1 when 0)."""
+    found = column_quantiles(df, list(features), [0.25, 0.5, 0.75])
+    rows = [(f, *found[f], found[f][2] - found[f][0] or 1.0) for f in features if found[f]]
+    return df.sparkSession.createDataFrame(rows, "feature string, q1 double, centre double, q3 double, scale double")
 
 
 def approx_statistics(df: DataFrame, features=FEATURE_COLUMNS, epsilon: float = 0.001) -> DataFrame:

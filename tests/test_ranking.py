@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rarefind.operators.ranking import assign_rank_ranges, cumulative_desc, exact_quantiles
+from rarefind.operators import ranking
+from rarefind.operators.ranking import assign_rank_ranges, column_quantiles, cumulative_desc, exact_quantiles
 
 
 def _rows(spark, n=500, copies=40, seed=1):
@@ -76,7 +77,7 @@ def test_cumulative_desc_matches_pandas(spark):
     pdf = pd.DataFrame({"m": rng.integers(0, 3, 800), "s": rng.integers(0, 300, 800) / 7.0, "v": rng.integers(0, 5, 800)})
     pdf = pdf.groupby(["m", "s"], as_index=False)["v"].sum()
     df = spark.createDataFrame(pdf)
-    got = cumulative_desc(df, "m", "s", ["v"], buckets=16).toPandas().sort_values(["m", "s"])
+    got = cumulative_desc(df, "m", "s", ["v"]).toPandas().sort_values(["m", "s"])
     pdf = pdf.sort_values(["m", "s"], ascending=[True, False])
     pdf["cum_v"] = pdf.groupby("m")["v"].cumsum()
     want = pdf.sort_values(["m", "s"])
@@ -119,3 +120,26 @@ def test_rank_ranges_regenerate_large_copy_groups_in_chunks(spark, monkeypatch):
     assert len(got) == 50
     assert got.groupby("r").size().to_dict() == {0: 7, 1: 16, 2: 27}
     assert sorted(got.x.tolist()) == sorted([0.5] * 40 + [float(i) for i in range(10)])
+
+
+@pytest.mark.parametrize("few", [2, 2000])
+def test_column_quantiles_match_numpy(spark, monkeypatch, few):
+    monkeypatch.setattr(ranking, "FEW_VALUES", few)
+    rng = np.random.default_rng(4)
+    n = 900
+    columns = {
+        "normal": rng.normal(size=n) * 1e-3,
+        "hot": np.where(rng.random(n) < 0.4, 0.25, rng.normal(size=n)),
+        "skewed": np.exp(6 * rng.normal(size=n)),
+        "below": -np.exp(rng.normal(size=n)),
+        "zeros": np.zeros(n),
+        "gaps": np.where(rng.random(n) < 0.5, np.nan, rng.integers(0, 5, n)),
+        "none": np.full(n, np.nan),
+    }
+    probs = [0.0, 0.25, 0.5, 0.731, 1.0]
+    found = column_quantiles(spark.createDataFrame(pd.DataFrame(columns)).repartition(3), list(columns), probs)
+    assert found.pop("none") is None
+    for name, values in found.items():
+        x = columns[name]
+        assert values == pytest.approx(np.quantile(x[~np.isnan(x)], probs).tolist(), rel=1e-12, abs=1e-15)
+    assert column_quantiles(spark.createDataFrame([], "x double"), ["x"], probs) == {"x": None}
