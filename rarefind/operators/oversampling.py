@@ -12,11 +12,13 @@ with the cells that meet its band ``u.x +- r_x`` and keeps the k nearest -- exac
 because nothing outside the band can be closer than ``r_x``.  The work per point
 is the size of its band, not the size of the minority class.
 
-The approximate variant stops after the first pass but probes several
-projections (multi-probe random-projection hashing): its work per point stays
-bounded by a few cells per projection even when the exact bands grow wide, as
-they do in many dimensions.  With the default 12 projections it finds about 96%
-of the true 5 nearest neighbours on clustered 30-dimensional data.
+Approximate neighbours from a graph that improves itself
+---------------------------------------------------------
+In many dimensions the bands of the exact search cover most of the points.  The approximate search
+starts from a rough neighbour graph, made by comparing points that lie next to each other on a few
+projections.  Then each point introduces its neighbours to one another: a neighbour of a neighbour is
+often a nearer one.  These rounds go on until hardly any neighbour changes, so the search
+works as long as a larger class needs, while a round compares a bounded number of pairs for each point.
 
 SMOTE
 -----
@@ -29,14 +31,16 @@ synthetic row picks one of its parent's k nearest other minority rows and a gap
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarefind.functions.expressions import unit_uniform
-from rarefind.operators.ranking import assign_rank_ranges
+from rarefind.operators.ranking import assign_rank_ranges, stored
 
 SEED = 42
 NEIGHBOURS = 5
@@ -67,6 +71,69 @@ def _distance(features: list[str]):
     return F.sqrt(sum(((F.col(f"x.{f}") - F.col(f"y.{f}")) ** 2 for f in features), F.lit(0.0)))
 
 
+def _nearest(pairs: DataFrame, count: int) -> DataFrame:
+    """The ``count`` nearest of each point's distinct ``id, other, distance``."""
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "other"))
+    return pairs.distinct().withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
+def approximate_neighbours(points: DataFrame, k: int, seed: int = SEED, least_change: float = 0.01) -> DataFrame:
+    """Nearly all of the nearest other points of each point: ``id, other, distance``, at least ``k`` where there are so many.
+
+    ``points`` has a unique ``id`` and the coordinates ``v``. Rounds end when fewer than ``least_change`` of the
+    ``k`` nearest neighbours are new.
+    """
+    kept, introduced, slice_rows = 3 * k, 6 * k, 512
+
+    def pairs_among(ids: np.ndarray, v: np.ndarray) -> pa.RecordBatch:
+        """For each of a few points its nearest among the others."""
+        distance = np.sqrt(((v[:, None] - v[None]) ** 2).sum(axis=2)).astype(np.float64)
+        np.fill_diagonal(distance, np.inf)
+        count = min(kept, len(ids) - 1)
+        near = np.argsort(distance, axis=1, kind="stable")[:, :count]
+        columns = np.repeat(ids, count), ids[near].ravel(), np.take_along_axis(distance, near, axis=1).ravel()
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "other", "distance"])
+
+    def coordinates(arrays: pa.ListArray, rows: int) -> np.ndarray:
+        return arrays.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+
+    def compare_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = -(-batch.num_rows // slice_rows)
+            ids, v = batch.column("id").to_numpy(), coordinates(batch.column("v"), batch.num_rows)
+            for some, place in zip(np.array_split(ids, parts), np.array_split(v, parts)):
+                yield pairs_among(some, place)
+
+    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                met = batch.column("met").slice(i, 1).flatten()
+                yield pairs_among(met.field("other").to_numpy(), coordinates(met.field("v"), len(met)))
+
+    schema = "id long, other long, distance double"
+    points = stored(points.select("id", F.col("v").cast("array<float>").alias("v")))
+    size = len((points.first() or {"v": []})["v"])
+    found = None
+    for i in range(4):
+        u = np.random.default_rng([seed, i]).normal(size=size)
+        line = sum((F.col("v")[j] * F.lit(float(w)) for j, w in enumerate(u)), F.lit(0.0))
+        lined = points.withColumn("line", line).repartitionByRange("line").sortWithinPartitions("line").select("id", "v")
+        part = lined.mapInArrow(compare_slices, schema)
+        found = part if found is None else found.unionByName(part)
+    graph = stored(_nearest(found, kept))
+    while True:
+        both = graph.unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "distance"))
+        # Each point meets itself too, so that its neighbours' neighbours are compared with it.
+        met = _nearest(both, introduced).select("id", "other").unionByName(points.select("id", F.col("id").alias("other")))
+        groups = met.join(points.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.collect_list(F.struct("other", "v")).alias("met"))
+        better = stored(_nearest(graph.unionByName(groups.select("met").mapInArrow(introduce, schema)), kept))
+        nearest = _nearest(better, k)
+        total, new = nearest.count(), nearest.join(graph, ["id", "other"], "left_anti").count()
+        graph = better
+        if new <= least_change * total:
+            return graph
+
+
 def nearest_neighbours(
     points: DataFrame,
     id_col: str,
@@ -75,42 +142,37 @@ def nearest_neighbours(
     tiebreak: list[str] | None = None,
     seed: int = SEED,
     exact: bool = True,
-    projections: int = 12,
 ) -> DataFrame:
     """For every point, its k nearest other points: ``(id, neighbour_rank, neighbour_id, distance)``.
 
     Ties in distance go to the smaller ``tiebreak`` columns of the neighbour (default:
-    its id).  ``exact=False`` searches only neighbouring projection cells of
-    ``projections`` random projections.
+    its id).  ``exact=False`` finds nearly all of them by :func:`approximate_neighbours`.
     """
     tiebreak = tiebreak or [id_col]
     cols = list(dict.fromkeys([id_col, *tiebreak, *features]))
     base = points.select(*cols)
-    rounds = 1 if exact else projections
-    cands = None
-    splits_first = None
-    celled_first = None
-    for r in range(rounds):
-        proj = base.withColumn("_p", _projection(features, seed, r))
-        celled, splits = _cells(proj, k, "_p", "_cell")
-        if r == 0:
-            celled_first, splits_first = celled, splits
-        probes = celled.withColumn("_probe", F.explode(F.array(F.col("_cell") - 1, F.col("_cell"), F.col("_cell") + 1)))
-        x = probes.alias("x")
-        y = celled.alias("y")
-        pairs = x.join(y, (F.col("x._probe") == F.col("y._cell")) & (F.col(f"x.{id_col}") != F.col(f"y.{id_col}"))).select(
+    order = Window.partitionBy("_id").orderBy("distance", *[f"_t_{t}" for t in tiebreak])
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return pairs.select(
             F.col(f"x.{id_col}").alias("_id"),
             F.col(f"y.{id_col}").alias("_nid"),
             *[F.col(f"y.{t}").alias(f"_t_{t}") for t in tiebreak],
             _distance(features).alias("distance"),
         )
-        cands = pairs if cands is None else cands.unionByName(pairs)
-    cands = cands.dropDuplicates(["_id", "_nid"])
-    order = Window.partitionBy("_id").orderBy("distance", *[f"_t_{t}" for t in tiebreak])
+
     if not exact:
-        top = cands.withColumn("neighbour_rank", F.row_number().over(order)).where(F.col("neighbour_rank") <= k)
+        graph = approximate_neighbours(base.select(F.col(id_col).alias("id"), F.array(*features).alias("v")), k, seed)
+        ends = graph.alias("g").join(base.alias("x"), F.col("g.id") == F.col(f"x.{id_col}"))
+        ends = ends.join(base.alias("y"), F.col("g.other") == F.col(f"y.{id_col}"))
+        top = compared(ends).withColumn("neighbour_rank", F.row_number().over(order)).where(F.col("neighbour_rank") <= k)
         return top.select(F.col("_id").alias(id_col), "neighbour_rank", F.col("_nid").alias("neighbour_id"), "distance")
 
+    celled_first, splits_first = _cells(base.withColumn("_p", _projection(features, seed)), k, "_p", "_cell")
+    probes = celled_first.withColumn("_probe", F.explode(F.array(F.col("_cell") - 1, F.col("_cell"), F.col("_cell") + 1)))
+    near = (F.col("x._probe") == F.col("y._cell")) & (F.col(f"x.{id_col}") != F.col(f"y.{id_col}"))
+    cands = compared(probes.alias("x").join(celled_first.alias("y"), near))
+
     # Upper bound on each point's k-th neighbour distance from the first pass.
     bound = (
         cands.withColumn("_r", F.row_number().over(order))

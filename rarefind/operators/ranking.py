@@ -202,8 +202,8 @@ def exact_quantiles(
     q = q.withColumn("_a", F.get("_apx", F.col("_qi"))).withColumn("_bnd", F.get("_apx", F.col("_qi") + len(probs)))
     q = q.withColumn("_pos", F.col("_p") * (F.col("_m") - 1)).withColumn("_k", F.floor("_pos")).drop("_apx")
     # Stored, so that Spark knows the size of the bracket table when it chooses the joins.
-    q = _stored(q)
-    first = _stored(_resolve_quantiles(v, q, group_cols))
+    q = stored(q)
+    first = stored(_resolve_quantiles(v, q, group_cols))
     missed = first.where(~F.col("_ok")).select(*group_cols, "_qi")
     if not missed.isEmpty():
         # The sketch's rank guarantee was not met: resolve these over the whole value range.
@@ -212,7 +212,7 @@ def exact_quantiles(
     return first.select(*group_cols, F.col("_p").alias("p"), F.col("_val").alias("value"))
 
 
-def _stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
     """``df`` written below the shared checkpoint folder and read back."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/rarefind/quantiles/{new_run_id()}"
@@ -265,7 +265,7 @@ def cumulative_desc(df: DataFrame, group_col: str, order_col: str, sum_cols: lis
     column.  Rows are range-partitioned in the order of the totals, across groups, so tasks stay
     equally large however many rows one group has; each partition then adds what the partitions before it hold.
     """
-    placed = _stored(df.repartitionByRange(group_col, F.desc(order_col)).withColumn("_part", F.spark_partition_id()))
+    placed = stored(df.repartitionByRange(group_col, F.desc(order_col)).withColumn("_part", F.spark_partition_id()))
     before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # At most one row per group and partition that holds some of it.
     offsets = placed.groupBy(group_col, "_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])

@@ -45,7 +45,7 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As smote_oversample, with neighbours from multi-probe random projections."""
+    """As smote_oversample, with neighbours from a graph that improves itself."""
     return smote_rows(spark, data_dir, exact=False)
 
 

@@ -70,17 +70,19 @@ def test_smote_needs_enough_minority_rows(spark):
         smote(df.withColumn("txn_id", F.col("_row")), FEATURES)
 
 
-def test_approximate_neighbours_recall(spark):
+@pytest.mark.parametrize("n", [1500, 8000])
+def test_approximate_neighbours_recall(spark, n):
     # Clustered 30-dimensional points, like the minority class of scaled transactions.
     rng = np.random.default_rng(0)
-    n, d = 1500, 30
+    d = 30
     centres = rng.normal(scale=3, size=(8, d))
     x = centres[rng.integers(0, 8, n)] + rng.normal(size=(n, d))
     cols = [f"g{i}" for i in range(d)]
     df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, " + ", ".join(f"{c} double" for c in cols))
     got = nearest_neighbours(df, "id", cols, k=5, exact=False).toPandas()
-    dist = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    dist = (x * x).sum(1)[:, None] + (x * x).sum(1) - 2 * x @ x.T
     np.fill_diagonal(dist, np.inf)
-    true = {i: set(np.argsort(dist[i], kind="stable")[:5]) for i in range(n)}
+    true = {i: set(near) for i, near in enumerate(np.argpartition(dist, 5, axis=1)[:, :5])}
+    assert len(got) == 5 * n
     recall = np.mean([nid in true[i] for i, nid in zip(got.id, got.neighbour_id)])
     assert recall >= 0.9
