@@ -55,7 +55,10 @@ UPLOAD_LINE_SCHEMA = T.StructType(
     ]
 )
 
+ARRIVAL_SCHEMA = T.StructType([T.StructField("txn_id", T.LongType()), T.StructField("arrived_at", T.TimestampType())])
+
 TABLE_SCHEMAS = {
+    "transaction_arrivals": ARRIVAL_SCHEMA,
     "transactions": TRANSACTION_SCHEMA,
     "scoring_requests": REQUEST_SCHEMA,
     "score_log": SCORE_LOG_SCHEMA,

@@ -23,10 +23,10 @@ SERVED_THRESHOLD = 0.5490231514
 F1_EPSILON = 1e-12
 
 
-def clean_scores(df: DataFrame, model: str = "model", label: str = "label", score: str = "score") -> DataFrame:
-    """Keep rows with a 0/1 label and a real score, as ``(model, label, score)``."""
+def clean_scores(df: DataFrame, model: str = "model", label: str = "label", score: str = "score", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep rows with a 0/1 label and a real score, as ``(model, label, score)`` and the columns ``keep``."""
     return df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull() & ~F.isnan(score)).select(
-        F.col(model).alias("model"), F.col(label).cast("int").alias("label"), F.col(score).cast("double").alias("score")
+        F.col(model).alias("model"), F.col(label).cast("int").alias("label"), F.col(score).cast("double").alias("score"), *keep
     )
 
 

@@ -1,10 +1,12 @@
-"""Scoring-service traffic: how often clients retry, and how late the retries come."""
+"""Scoring-service traffic: retries, late arrivals, changed features, and the money that decisions are about."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarefind.operators.ranking import column_quantiles, cumulative_desc
+
 # Delay buckets of a retry after the first copy of its request, in seconds: (label, upper bound).
 DELAY_BUCKETS = [("0s", 0), ("(0s,1s]", 1), ("(1s,10s]", 10), ("(10s,1min]", 60), ("(1min,10min]", 600), (">10min", None)]
 
@@ -49,3 +51,74 @@ def retry_summary(requests: DataFrame) -> DataFrame:
         .orderBy("position")
         .drop("position")
     )
+
+
+# The moment that Time counts seconds from.
+WINDOW_START = "2026-03-02 00:00:00 UTC"
+
+
+def late_arrivals(rows: DataFrame, start: str = WINDOW_START) -> DataFrame:
+    """Late rows per ``source`` and whole hour of delay, from 1 up, and their share of the source's rows.
+
+    ``rows`` has ``source``, the moment ``arrived`` and ``Time``; rows without either are left out.
+    """
+    since = F.unix_micros("arrived") - F.unix_micros(F.lit(start).cast("timestamp"))
+    hours = F.floor((since - F.col("Time") * 1_000_000) / 3_600_000_000)
+    counted = rows.where(F.col("arrived").isNotNull() & F.col("Time").isNotNull()).groupBy("source", hours.alias("delay_hours"))
+    counted = counted.agg(F.count("*").alias("late_rows"))  # one row per source and hour
+    totals = counted.groupBy("source").agg(F.sum("late_rows").alias("rows"))
+    late = counted.where("delay_hours >= 1").join(totals, "source")
+    return late.select("source", "delay_hours", "late_rows", (F.col("late_rows") / F.col("rows")).alias("late_share")).orderBy(
+        "source", "delay_hours"
+    )
+
+
+def drift(before: DataFrame, after: DataFrame, features: list[str]) -> DataFrame:
+    """How far apart each feature's distributions in two tables lie, most changed first.
+
+    ``distance`` is the largest difference between the shares of both tables' rows that are at most some value. One row per
+    feature, with both medians; where a table is empty, its medians and all distances are NULL.
+    """
+    spark = before.sparkSession
+    medians = [column_quantiles(side, features, [0.5]) for side in (before, after)]
+    found = {}
+    if all(all(m.values()) for m in medians):
+        values = None
+        for i, side in enumerate((before, after)):
+            spread = side.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features])).alias("e"))
+            # Zero has two signs, which compare as one value.
+            part = spread.select("e.feature", (F.col("e.value") + 0.0).alias("value"), F.lit(1 - i).alias("before"), F.lit(i).alias("after"))
+            values = part if values is None else values.unionByName(part)
+        counts = values.groupBy("feature", "value").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        totals = counts.groupBy("feature").agg(F.sum("before").alias("n_before"), F.sum("after").alias("n_after"))
+        running = cumulative_desc(counts, "feature", "value", ["before", "after"]).join(totals, "feature")
+        gap = F.abs(F.col("cum_before") / F.col("n_before") - F.col("cum_after") / F.col("n_after"))
+        # One row per feature.
+        found = {r.feature: r.distance for r in running.groupBy("feature").agg(F.max(gap).alias("distance")).collect()}
+    order = sorted(features, key=lambda f: (-found.get(f, 0.0), features.index(f)))
+    middle = [{f: m[f][0] if m[f] else None for f in features} for m in medians]
+    rows = [(i + 1, f, middle[0][f], middle[1][f], found.get(f)) for i, f in enumerate(order)]
+    return spark.createDataFrame(rows, "rank int, feature string, transaction_median double, request_median double, distance double")
+
+
+def fraud_value(scores: DataFrame, transactions: DataFrame, threshold: float) -> DataFrame:
+    """Frauds caught and missed and false alarms per model at ``threshold``, with the amounts they are about.
+
+    Each transaction counts once for a model: flagged if any of its scores reaches the threshold, a fraud if any label says
+    so, and with its largest Amount (0 if it has none).
+    """
+    cases = scores.groupBy("model", "txn_id").agg((F.max("score") >= threshold).alias("flagged"), (F.max("label") == 1).alias("fraud"))
+    amounts = transactions.where(~F.isnan("Amount")).groupBy("txn_id").agg(F.max("Amount").alias("amount"))
+    groups = {
+        "caught": F.col("fraud") & F.col("flagged"),
+        "missed": F.col("fraud") & ~F.col("flagged"),
+        "held": F.col("flagged") & ~F.col("fraud"),
+    }
+    names = {"caught": "frauds_caught", "missed": "frauds_missed", "held": "false_alarms"}
+    amount = F.coalesce("amount", F.lit(0.0))
+    totals = cases.join(amounts, "txn_id", "left").groupBy("model").agg(
+        *[F.count_if(which).alias(names[g]) for g, which in groups.items()],
+        *[F.sum(F.when(which, amount).otherwise(0.0)).alias(f"amount_{g}") for g, which in groups.items()],
+    )
+    fraud = F.col("amount_caught") + F.col("amount_missed")
+    return totals.withColumn("caught_share", F.when(fraud != 0, F.col("amount_caught") / fraud))

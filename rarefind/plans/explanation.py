@@ -70,10 +70,15 @@ def feature_importance(spark: SparkSession, data_dir: str, model_name: str | Non
     return table.orderBy("rank")
 
 
+def unpacked() -> list:
+    """The 30 features as columns, from the assembled ``features``."""
+    arr = vector_to_array(F.col("features"))
+    return [arr[i].alias(f) for i, f in enumerate(FEATURE_COLUMNS)]
+
+
 def scaled_rows(ts: TrainingSet, rows: DataFrame) -> DataFrame:
     """txn_id and the 30 scaled features of raw rows, with the stored scaler."""
-    arr = vector_to_array(F.col("features"))
-    return ts.scaler.transform(rows).select("txn_id", *[arr[i].alias(f) for i, f in enumerate(FEATURE_COLUMNS)])
+    return ts.scaler.transform(rows).select("txn_id", *unpacked())
 
 
 def explained_rows(ts: TrainingSet, whole: bool = False, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
@@ -81,8 +86,8 @@ def explained_rows(ts: TrainingSet, whole: bool = False, n: int = SAMPLE_SIZE, s
     return scaled_rows(ts, rows)
 
 
-def shap_of(ts: TrainingSet, name: str, model, rows: DataFrame) -> DataFrame:
-    """Per-row, per-feature Shapley values of the model's margin."""
+def shap_of(ts: TrainingSet, path: str, model, rows: DataFrame) -> DataFrame:
+    """Per-row, per-feature Shapley values of the margin of ``model``, which is stored at ``path``."""
     kind = type(model).__name__
     if kind == "LogisticRegressionModel":
         means = ts.train.select(vector_to_array("features").alias("a")).select(
@@ -91,7 +96,7 @@ def shap_of(ts: TrainingSet, name: str, model, rows: DataFrame) -> DataFrame:
         return treeshap.linear_shap(
             rows, FEATURE_COLUMNS, list(model.coefficients.toArray()), float(model.intercept), [float(means[f]) for f in FEATURE_COLUMNS]
         )
-    nodes = treeshap.read_nodes(ts.spark, ts.store.path(name))
+    nodes = treeshap.read_nodes(ts.spark, path)
     if kind == "GBTClassificationModel":
         paths, base = treeshap.leaf_paths(nodes, "boosted", list(model.treeWeights))
     else:
@@ -102,7 +107,7 @@ def shap_of(ts: TrainingSet, name: str, model, rows: DataFrame) -> DataFrame:
 def tree_shap(spark: SparkSession, data_dir: str, whole: bool = False, model_name: str | None = None) -> DataFrame:
     """Shapley values of the named model, by default a tree model, on the seeded 2,000-row test sample (or the whole test split)."""
     ts, name, model = _chosen_tree(spark, data_dir, model_name)
-    return shap_of(ts, name, model, explained_rows(ts, whole))
+    return shap_of(ts, ts.store.path(name), model, explained_rows(ts, whole))
 
 
 def shap_importance_of(shap: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ def explain_model(spark: SparkSession, data_dir: str, model_name: str | None = N
         sinks.write_csv(ordered.select("feature", "importance"), f"{reports}/feature_importance", single_file=True)
         sinks.write_csv(ordered.where("rank <= 10").select("feature", "importance"), f"{reports}/feature_importance_top10", single_file=True)
         sinks.write_csv(ordered.where("rank <= 15").select("feature", "importance"), f"{reports}/feature_importance_top15", single_file=True)
-    stored = sinks.write_parquet(shap_of(ts, name, model, explained_rows(ts, n=n)), f"{reports}/shap_values")
+    stored = sinks.write_parquet(shap_of(ts, ts.store.path(name), model, explained_rows(ts, n=n)), f"{reports}/shap_values")
     mean_abs = shap_importance_of(stored).select("feature", "mean_abs_shap")
 
     def rank_by(column: str):
@@ -185,7 +190,7 @@ def ranking_agreement(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     corr = profile.label_correlation(raw, top=None).withColumn("abs_corr", F.abs("corr"))
     ts, name, model = _chosen_tree(spark, data_dir, None)
     imp = importance_table(spark, model)
-    shap = shap_importance_of(shap_of(ts, name, model, explained_rows(ts)))
+    shap = shap_importance_of(shap_of(ts, ts.store.path(name), model, explained_rows(ts)))
     rankings = (
         _v_ranking(sep, "separation", "score")
         .unionByName(_v_ranking(corr, "label_correlation", "abs_corr"))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rarefind.plans import exploration, ingest, preparation, score_evaluation
+from rarefind.plans import exploration, ingest, monitoring, preparation, score_evaluation
 from tests.helpers import assert_same_rows, duck, rows_of_duck
 
 CASES = {
@@ -27,6 +27,7 @@ CASES = {
     "merchant_risk_profile": (exploration.merchant_risk_profile, exploration.MERCHANT_RISK_PROFILE_SQL, True),
     "top_feature_box_stats": (exploration.top_feature_box_stats, exploration.TOP_FEATURE_BOX_STATS_SQL, True),
     "data_understanding_report": (exploration.data_understanding_report, exploration.DATA_UNDERSTANDING_REPORT_SQL, True),
+    "fraud_value_report": (monitoring.fraud_value_report, monitoring.FRAUD_VALUE_REPORT_SQL, False),
     "model_report": (score_evaluation.model_report, score_evaluation.MODEL_REPORT_SQL, True),
     "select_model": (score_evaluation.select_model, score_evaluation.SELECT_MODEL_SQL, True),
     "tuned_vs_baseline": (score_evaluation.tuned_vs_baseline, score_evaluation.TUNED_VS_BASELINE_SQL, True),

@@ -70,7 +70,7 @@ def test_shapley_values_add_up_to_the_margin(spark, small, trained, name):
     ts = training.TrainingSet(spark, small)
     model = ts.store.load(name)
     rows = explanation.explained_rows(ts, n=25)
-    shap = explanation.shap_of(ts, name, model, rows).groupBy("txn_id").agg(F.sum("shap").alias("s"), F.first("base").alias("b"))
+    shap = explanation.shap_of(ts, ts.store.path(name), model, rows).groupBy("txn_id").agg(F.sum("shap").alias("s"), F.first("base").alias("b"))
     from pyspark.ml.feature import VectorAssembler
 
     feats = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(rows)
