@@ -23,6 +23,8 @@ from rarefind.llm.storage import stored
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 #: An edit breaks at most two bigrams, so one of a word's three rarest is left.
 RAREST = 3
+#: Words with a bigram at a given place are about so many times those that also have a given character next to it.
+SPREAD = 8
 
 
 def words_of(text: F.Column) -> F.Column:
@@ -37,18 +39,19 @@ def count_words(words: DataFrame, least_length: int = 6, least_count: int = 5) -
     return long.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= least_count)
 
 
-def choose_pivots(cost: list[int], rarest: list[int]) -> tuple[int, int]:
+def choose_pivots(heads: list[float], tails: list[float], rarest: list[int]) -> tuple[int, int]:
     """The cheapest two places of ``rarest`` (ascending) whose bigrams do not overlap.
 
-    ``best`` holds, for the places so far, the cheapest one that leaves room for the next.
+    ``heads`` holds the cost of each place as the first pivot, and ``tails`` as the second. ``best`` is the cheapest
+    first pivot so far that leaves room for the next place.
     """
     best, chosen, waiting = None, None, []
     for place in rarest:
         while waiting and waiting[0] <= place - 2:
             first = waiting.pop(0)
-            if best is None or cost[first] < cost[best]:
+            if best is None or heads[first] < heads[best]:
                 best = first
-        if best is not None and (chosen is None or cost[best] + cost[place] < cost[chosen[0]] + cost[chosen[1]]):
+        if best is not None and (chosen is None or heads[best] + tails[place] < heads[chosen[0]] + tails[chosen[1]]):
             chosen = best, place
         waiting.append(place)
     return chosen
@@ -80,7 +83,10 @@ def _keys(words: DataFrame) -> DataFrame:
                 for place in rarest:
                     rows.append(("<" + word[: place + 2], False, last, word))
                     rows.append((">" + word[place:], False, last, word))
-                first, second = choose_pivots([n for _, n in known], rarest)
+                # A pivot costs what its lookup finds: fewer words than have the bigram for each character beside it.
+                heads = [n / SPREAD**i for i, (_, n) in enumerate(known)]
+                tails = [n / SPREAD**i for i, (_, n) in zip(range(len(known) - 1, -1, -1), known)]
+                first, second = choose_pivots(heads, tails, rarest)
                 rows.append(("<" + word[: first + 2], True, last, word))
                 rows.append((">" + word[second:], True, last, word))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, types)], names)

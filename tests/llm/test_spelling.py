@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -76,10 +75,9 @@ def test_rare_short_and_missing_words_are_left_out(spark):
 def test_pivots_are_the_cheapest_that_do_not_overlap():
     rng = random.Random(3)
     for _ in range(500):
-        cost = [rng.randint(1, 20) for _ in range(9)]
+        heads, tails = ([rng.randint(1, 20) for _ in range(9)] for _ in range(2))
         rarest = sorted(rng.sample(range(9), rng.randint(3, 6)))
-        first, second = choose_pivots(cost, rarest)
+        first, second = choose_pivots(heads, tails, rarest)
         pairs = [(a, b) for a, b in combinations(rarest, 2) if b - a >= 2]
         assert (first, second) in pairs
-        assert cost[first] + cost[second] == min(cost[a] + cost[b] for a, b in pairs)
-        assert Counter([first, second]).keys() <= set(rarest)
+        assert heads[first] + tails[second] == min(heads[a] + tails[b] for a, b in pairs)
