@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.llm.arrays import hash_spans, join_hashes, text_slices, word_bounds
-from rarefind.llm.storage import read_table
+from rarefind.llm.storage import read_table, stored
 
 #: Documents that the scorer is fitted on at most, chosen by a hash of their identifiers.
 SAMPLE = 8000
@@ -137,7 +137,9 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     posteriors = pattern_posteriors({tuple(r.votes): r["count"] for r in counted.collect()})  # at most 3 ** 7 patterns
     # Only identifiers are sorted, and SAMPLE of them are few enough to send to the texts.
     sample = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    weights = _fit(docs.join(F.broadcast(sample), "doc_id"), posteriors)
+    # Stored first, so that the one task that fits the scorer reads no other texts.
+    texts = stored(docs.join(F.broadcast(sample), "doc_id"), "quality-sample")
+    weights = _fit(texts, posteriors)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
