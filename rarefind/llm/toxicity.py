@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.llm.arrays import LOWER, hash_spans, text_slices, word_bounds
-from rarefind.llm.storage import read_table
+from rarefind.llm.storage import read_table, stored
 
 #: Labelled documents that the model is fitted on at most, chosen by a hash of their identifiers.
 SAMPLE = 8000
@@ -110,7 +110,9 @@ def score_toxicity(
     # Only identifiers are sorted, and SAMPLE of them are few enough to send to the texts.
     sample = labels.filter("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE)
-    weights = docs.sparkSession.sparkContext.broadcast(fit(docs.join(F.broadcast(sample), "doc_id")))
+    # Stored first, so that the one task that fits the scorer reads no other texts.
+    texts = stored(docs.join(F.broadcast(sample), "doc_id"), "toxicity-sample")
+    weights = docs.sparkSession.sparkContext.broadcast(fit(texts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
