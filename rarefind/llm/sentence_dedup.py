@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.llm.arrays import LOWER, hash_spans, mix, text_slices, word_bounds
+from rarefind.llm.skew import join_counts
 from rarefind.llm.storage import read_table, stored
 
 #: Words that a span has at least. It takes as many sentences as they need, and a long one alone is enough.
@@ -81,8 +82,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     found = spans(docs.filter("doc_id IS NOT NULL"))
     # Counts and minima are combined before the shuffle, so a span may be in any number of documents.
-    repeated = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = found.join(repeated, "hash").filter("doc_id <> first OR again")
+    repeated = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    repeated = stored(repeated, "repeated-spans")
+    later = join_counts(found, repeated, ["hash"], "doc_id").filter("doc_id <> first OR again")
     removed = later.groupBy("doc_id").agg(F.collect_set(F.struct("sentence", "length")).alias("spans"))  # of one document
     removed = stored(removed, "repeated-passages")
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.llm.arrays import mix, text_slices
+from rarefind.llm.skew import join_counts
 from rarefind.llm.storage import read_table, stored
 
 #: Bytes of an anchor. Any number below a string's length gives the same result. A long anchor is rarely shared
@@ -138,10 +139,10 @@ def _compared(ranges: DataFrame) -> DataFrame:
     and ``unsure`` marks one range of each kind where kinds share a core, and so perhaps some strings."""
     # All counts are combined before the shuffle, so a string may occur any number of times.
     cores = ranges.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    cores = cores.filter("n > 1").select("core", F.expr("low <> high").alias("differ"))
-    shared = stored(ranges.join(cores, "core"), "shared-ranges")
+    cores = stored(cores.filter("n > 1").select("core", "n", F.expr("low <> high").alias("differ")), "shared-cores")
+    shared = stored(join_counts(ranges, cores, ["core"], "key").drop("n"), "shared-ranges")
     kinds = shared.filter("differ").groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("key").alias("first"))
-    marked = shared.join(kinds, ["core", "whole"], "left")
+    marked = join_counts(shared, stored(kinds, "range-kinds"), ["core", "whole"], "key", "left")
     repeated, unsure = F.expr("NOT differ OR n > 1"), F.expr("differ AND (n = 1 OR key = first)")
     return stored(marked.select(*ranges.columns, repeated.alias("repeated"), unsure.alias("unsure")), "compared-ranges")
 
