@@ -4,7 +4,9 @@ Every document gets a MinHash signature of its word shingles. Each tree of the f
 documents by a part of the signature of its own; documents that share a prefix of it lie next to each
 other, and the longer the common prefix, the nearer they lie, so that crowded regions compare
 at a greater depth than sparse ones. Documents from a template crowd together in every tree, so these are
-also sorted from every value of the signature on, and those that share what few others have are compared.
+also sorted from every value of the signature on, and those that share what few others have are compared. A
+signature may miss the few shingles that set a pair apart from its crowd, so the shingles that only a few of the crowded
+documents hold are looked up as well.
 Pairs whose signatures agree well enough are candidates, and links between them count only after a
 comparison of the full shingle sets.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rarefind.llm.arrays import mix, shingle_sets, text_slices
 from rarefind.llm.components import connected_components
+from rarefind.llm.skew import join_counts
 from rarefind.llm.storage import read_table, stored
 
 TREES = 12
@@ -51,7 +54,7 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, shingle: int) -> DataFrame:
-    """Per document: the size of its shingle set, a 128-bit digest of the set, its signature, and the
+    """Per document: a hash of its text, the size of its shingle set, a 128-bit digest of the set, its signature, and the
     lowest byte of the values that the trees use, which is enough to tell how many of them agree."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,17 +71,18 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column("doc_id"),
+                        rows.column("text_hash"),
                         pa.array(sizes, pa.int64()),
                         pa.array(digests[:, 0]),
                         pa.array(digests[:, 1]),
                         pa.array(signatures, pa.binary()),
                         pa.array(checks, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "digest1", "digest2", "signature", "low_bytes"],
+                    ["doc_id", "text_hash", "n_shingles", "digest1", "digest2", "signature", "low_bytes"],
                 )
 
-    schema = "doc_id long, n_shingles long, digest1 long, digest2 long, signature binary, low_bytes binary"
-    return docs.select("doc_id", "text").mapInArrow(sketch, schema)
+    schema = "doc_id long, text_hash long, n_shingles long, digest1 long, digest2 long, signature binary, low_bytes binary"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(sketch, schema)
 
 
 def _least_agreement(values: int, percent: int) -> int:
@@ -92,9 +96,53 @@ def _pairs(a: np.ndarray, b: np.ndarray, agree: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["a", "b", "agree"])
 
 
+def _alike(node: np.ndarray, size: np.ndarray, values: np.ndarray, here: np.ndarray, lag: int, percent: int) -> pa.RecordBatch:
+    """Which of the rows ``here`` are pairs with those ``lag`` places before, by their sizes and low bytes."""
+    back = here - lag
+    near = 100 * np.minimum(size[here], size[back]) >= percent * np.maximum(size[here], size[back])
+    here, back = here[near], back[near]
+    agree = (values[here] == values[back]).sum(axis=1)
+    enough = agree >= _least_agreement(values.shape[1], percent)
+    return _pairs(node[here[enough]], node[back[enough]], agree[enough] * (COMPARED // values.shape[1]))
+
+
+def _rare_candidates(texts: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs of ``documents`` that share a shingle which at most ``REACH`` others of them hold: ``a, b, agree``."""
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch):
+                sets = list(shingle_sets(data, offsets, shingle))
+                ids = rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets])))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), ids], ["hash", "doc_id"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            values = np.frombuffer(b"".join(batch.column("low_bytes").to_pylist()), np.uint8).reshape(n, COMPARED)
+            rows = tuple(batch.column(x).to_numpy() for x in ("hash", "doc_id", "n_shingles")) + (values,)
+            if last is not None:
+                rows = tuple(np.concatenate(x) for x in zip(last, rows))
+            held, node, size, values = rows
+            for lag in range(1, min(REACH, len(node) - 1) + 1):
+                here = np.arange(max(len(node) - n, lag), len(node))
+                yield _alike(node, size, values, here[held[here] == held[here - lag]], lag, percent)
+            last = tuple(x[-REACH:] for x in rows)
+
+    texts = texts.join(documents.select("doc_id").hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
+    held = stored(texts.mapInArrow(members, "hash long, doc_id long"), "crowd-shingles")
+    counts = stored(held.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1"), "crowd-shingle-counts")
+    rare = join_counts(held, counts, ["hash"], "doc_id").filter(F.col("n") <= REACH + 1)
+    rare = rare.join(documents.select("doc_id", "n_shingles", "low_bytes").hint("merge"), "doc_id")
+    ordered = rare.select("hash", "doc_id", "n_shingles", "low_bytes").repartition("hash").sortWithinPartitions("hash")
+    return ordered.mapInArrow(compare, "a long, b long, agree int").distinct()
+
+
 def _crowd_candidates(documents: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a value, or a run of values, which at most ``REACH`` others have: ``a, b, agree``."""
-    least = _least_agreement(CROWD_BYTES, percent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -118,11 +166,7 @@ def _crowd_candidates(documents: DataFrame, percent: int) -> DataFrame:
                 done |= short
                 for lag in range(1, min(REACH, len(node) - 1) + 1):
                     here = np.flatnonzero(short[lag:] & (run[lag:] == run[:-lag])) + lag
-                    near = 100 * np.minimum(size[here], size[here - lag]) >= percent * np.maximum(size[here], size[here - lag])
-                    here = here[near]
-                    agree = (values[here] == values[here - lag]).sum(axis=1)
-                    here, agree = here[agree >= least], agree[agree >= least]
-                    yield _pairs(node[here], node[here - lag], agree * (COMPARED // CROWD_BYTES))
+                    yield _alike(node, size, values, here, lag, percent)
             # A run that goes on in the next batch is seen whole there, unless it is long.
             last = tuple(x[-REACH - 2 :] for x in rows)
 
@@ -134,12 +178,11 @@ def _crowd_candidates(documents: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long, agree int")
 
 
-def _candidates(documents: DataFrame, percent: int) -> DataFrame:
-    """Pairs of neighbours in some tree whose signatures agree about as well as ``percent`` asks: ``a, b, agree``.
+def _candidates(texts: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs of neighbours in some order whose signatures agree about as well as ``percent`` asks: ``a, b, agree``.
 
     Sets whose sizes alone rule out such a similarity are no pair.
     """
-    least = _least_agreement(COMPARED, percent)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -161,11 +204,7 @@ def _candidates(documents: DataFrame, percent: int) -> DataFrame:
                 if lag == REACH:  # these may have partners further away
                     crowded = np.unique(np.concatenate([node[here[same]], node[here[same] - lag]]))
                     yield _pairs(crowded, crowded, np.full(len(crowded), -1))
-                near = 100 * np.minimum(size[here], size[here - lag]) >= percent * np.maximum(size[here], size[here - lag])
-                here = here[same & near]
-                agree = (values[here] == values[here - lag]).sum(axis=1)
-                here, agree = here[agree >= least], agree[agree >= least]
-                yield _pairs(node[here], node[here - lag], agree)
+                yield _alike(node, size, values, here[same], lag, percent)
             last = tuple(x[-REACH:] for x in (tree, node, size, part, values))
 
     trees = documents.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
@@ -174,7 +213,8 @@ def _candidates(documents: DataFrame, percent: int) -> DataFrame:
     ordered = trees.repartitionByRange("tree", "part").sortWithinPartitions("tree", "part")
     pairs = stored(ordered.mapInArrow(neighbours, "a long, b long, agree int").distinct(), "neighbours")
     crowded = pairs.filter("agree < 0").select(F.col("a").alias("doc_id")).distinct()
-    pairs = pairs.union(_crowd_candidates(documents.join(crowded, "doc_id", "left_semi"), percent))
+    crowd = stored(documents.join(crowded, "doc_id", "left_semi"), "crowd")
+    pairs = pairs.union(_crowd_candidates(crowd, percent)).union(_rare_candidates(texts, crowd, shingle, percent))
     return pairs.filter("a <> b").groupBy("a", "b").agg(F.max("agree").alias("agree"))
 
 
@@ -215,6 +255,11 @@ def near_duplicates(
     repeat an identifier count as one document with the links of each. Empty tables give no rows.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    return _grouped(docs, shingle, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """As ``near_duplicates``, with the row's ``text_hash`` and ``node``, the smallest identifier with the same set."""
     sketched = stored(sketches(docs, shingle), "sketches")
     # Documents with the same set are one node, whatever their number.
     linkable = sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -222,7 +267,7 @@ def near_duplicates(
     same = stored(same, "distinct-sets")
     nodes = linkable.join(same, ["digest1", "digest2"]).filter("doc_id = node")
     nodes = nodes.select("doc_id", "n_shingles", "signature", "low_bytes")
-    pairs = stored(_candidates(nodes, percent), "candidates")
+    pairs = stored(_candidates(docs, nodes, shingle, percent), "candidates")
 
     paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(docs.join(paired.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
@@ -248,7 +293,7 @@ def near_duplicates(
         best = pairs.withColumn("rank", rank).filter(F.col("rank") <= width)
 
     member = same.join(components.toDF("node", "component"), "node", "left").select(
-        "digest1", "digest2", F.coalesce("component", "node").alias("component_id")
+        "digest1", "digest2", "node", F.coalesce("component", "node").alias("component_id")
     )
     # A repeated identifier stands for one document, so its rows share the smallest component.
     linked = sketched.join(member, ["digest1", "digest2"], "left")
@@ -258,6 +303,8 @@ def near_duplicates(
         "n_shingles",
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_hash",
+        "node",
     )
 
 
@@ -267,6 +314,16 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those that near-duplicates with a smaller ``doc_id`` stand for."""
-    groups = near_duplicates(docs, shingle=shingle, percent=percent)
-    return docs.join(groups.filter("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without those that near-duplicates with a smaller ``doc_id`` stand for.
+
+    Where one identifier has several texts, nothing tells which of them its links belong to. Such a row goes only if
+    a smaller identifier has the same set of shingles, so no text is lost with another one of its identifier.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    groups = stored(_grouped(texts, shingle, percent), "groups")
+    several = groups.groupBy("doc_id").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+    several = several.filter("low <> high").select("doc_id", F.lit(True).alias("several"))
+    gone = groups.filter("NOT kept").join(several, "doc_id", "left").filter("several IS NULL OR node <> doc_id")
+    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_text"))
+    same = (docs["doc_id"].cast("long") == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_text"])
+    return docs.join(gone, same, "left_anti")

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rarefind.llm import (
     decontamination,
@@ -16,6 +17,7 @@ from rarefind.llm import (
     near_dedup,
     quality,
     sentence_dedup,
+    skew,
     substring_dedup,
     token_counts,
     toxicity,
@@ -99,6 +101,33 @@ def test_near_duplicates_are_found_among_documents_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 400 for i in range(800)}
 
 
+def test_near_duplicates_are_found_where_all_others_are_almost_as_similar(spark):
+    # All share 1,000 of 1,188 words (0.842); the two of a pair share 1,008 of 1,180 (0.854).
+    texts = []
+    for i in range(1000):
+        own = [f"pair{i % 500}word{k}" for k in range(8)] + [f"own{i}word{k}" for k in range(86)]
+        texts.append((i, " ".join([f"template{k}" for k in range(1000)] + own)))
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), shingle=1, percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 500 for i in range(1000)}
+
+
+def test_near_duplicates_go_by_row(spark):
+    text, unique = prose(6, 100), prose(7, 100)
+    rows = [(1, text, "a"), (2, text + " end", "b"), (3, text, "c"), (3, unique, "d"), (4, None, "e"), (None, text, "f"), (5, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_id string")
+    kept = near_dedup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.gone_id for r in kept.collect()) == ["a", "d", "e", "f", "g"]
+
+
+def test_frequent_keys_join_like_others(spark):
+    rows = spark.range(6000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k", "IF(id % 2 = 0, NULL, 1) AS l")
+    counts = rows.filter("k < 4000").groupBy("k").agg(F.count("*").alias("n"))
+    for how in ("inner", "left"):
+        found = skew.join_counts(rows, counts, ["k"], "id", how).select("id", "k", "l", "n")
+        assert sorted(found.collect(), key=str) == sorted(rows.join(counts, "k", how).select("id", "k", "l", "n").collect(), key=str)
+
+
 def without_repeated_strings(rows) -> Counter:
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     counts = Counter(t[p : p + 400] for _, t in texts for p in range(len(t) - 399))
