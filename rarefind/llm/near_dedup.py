@@ -251,8 +251,9 @@ def near_duplicates(
 
     Returns one row per input row: ``doc_id, n_shingles, component_id`` (the smallest identifier
     reachable over links) and ``kept`` (whether the row is that document). Null and empty texts are
-    linked with nothing, and neither are rows without an identifier, which are all kept. Rows that
-    repeat an identifier count as one document with the links of each. Empty tables give no rows.
+    linked with nothing, and neither are rows without an identifier, which are all kept. Texts of any
+    length are compared whole. Identifiers should be unique: where one has several texts, these may get different
+    components, and links of one text may count for another. Empty tables give no rows.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return _grouped(docs, shingle, percent).select("doc_id", "n_shingles", "component_id", "kept")
