@@ -1,20 +1,16 @@
 """Nearest minority neighbours and SMOTE oversampling.
 
-Exact neighbours without comparing all pairs
---------------------------------------------
-Every point is projected on a seeded random unit vector ``u``; since
-``|u.x - u.y| <= |x - y|``, all points within distance ``r`` of ``x`` lie in the
-projection band ``[u.x - r, u.x + r]``.  Points are bucketed into equi-depth cells
-of that projection.  A first pass compares each point with the points of its own
-and the two adjacent cells; the k-th smallest distance found is an upper bound
-``r_x`` on its true k-th neighbour distance.  A second pass compares the point only
-with the cells that meet its band ``u.x +- r_x`` and keeps the k nearest -- exact,
-because nothing outside the band can be closer than ``r_x``.  The work per point
-is the size of its band, not the size of the minority class.
+Exact neighbours
+----------------
+In many dimensions no order of the points rules out many pairs, so the exact search compares all
+distinct points. They are dealt into blocks, and each task compares two blocks by matrix products, which give
+every squared distance up to a known rounding error. A point keeps those of a block that may be among its
+nearest within that error, and only their distances are computed exactly. Copies of a point are compared once,
+and the memory of a task depends on the size of a block alone.
 
 Approximate neighbours from a graph that improves itself
 ---------------------------------------------------------
-In many dimensions the bands of the exact search cover most of the points.  The approximate search
+The exact search takes a time that grows with the square of the class.  The approximate search
 starts from a rough neighbour graph, made by comparing points that lie next to each other on a few
 projections.  Then each point introduces its neighbours to one another: a neighbour of a neighbour is
 often a nearer one.  These rounds go on until hardly any neighbour changes, so the search
@@ -35,7 +31,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,33 +39,66 @@ from rarefind.operators.ranking import assign_rank_ranges, stored
 
 SEED = 42
 NEIGHBOURS = 5
-MAX_CELLS = 100_000
-
-
-def _projection(features: list[str], seed: int, salt: int = 0):
-    rng = np.random.default_rng([seed, salt])
-    u = rng.normal(size=len(features))
-    u = u / np.linalg.norm(u)
-    return sum((F.col(f) * F.lit(float(w)) for f, w in zip(features, u)), F.lit(0.0))
-
-
-def _cells(points: DataFrame, k: int, proj: str, out: str) -> tuple[DataFrame, list[float]]:
-    m = points.count()
-    per_cell = max(4 * k, 64)
-    n_cells = int(min(MAX_CELLS, max(1, m // per_cell)))
-    if n_cells <= 1:
-        return points.withColumn(out, F.lit(0)), [-math.inf, math.inf]
-    probs = [i / n_cells for i in range(1, n_cells)]
-    cuts = points.approxQuantile(proj, probs, 1.0 / (4 * n_cells))
-    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol=proj, outputCol=out).transform(points)
-    return bucketed.withColumn(out, F.col(out).cast("int")), splits
+# Distinct points of a block, and those that are compared with a block at once.
+BLOCK = 16_384
+SLICE = 512
+# Relative rounding error of a squared distance from a matrix product, with a margin.
+ROUNDING = 1e-12
 
 
 def _distance(features: list[str]):
     return F.sqrt(sum(((F.col(f"x.{f}") - F.col(f"y.{f}")) ** 2 for f in features), F.lit(0.0)))
 
 
+def _near_places(places: DataFrame, k: int) -> DataFrame:
+    """Pairs ``id, other`` that hold the ``k`` nearest others of each of the distinct points ``id, v``, ties included."""
+    tasks = places.sparkSession.sparkContext.defaultParallelism
+    n = places.count()
+    parts = max(-(-n // BLOCK), min(math.isqrt(tasks) + 1, -(-n // SLICE)), 1)
+
+    def near_in_block(v: np.ndarray, ids: np.ndarray, others: np.ndarray, other_ids: np.ndarray) -> Iterator[tuple]:
+        """For each point the others that may be among its ``k`` nearest in this block: places of both."""
+        centre = others.mean(axis=0)
+        v, others = v - centre, others - centre
+        norms = (others**2).sum(axis=1)
+        order = np.argsort(other_ids)
+        for start in range(0, len(v), SLICE):
+            part, own = v[start : start + SLICE], ids[start : start + SLICE]
+            # Squared distances without the point's own norm, which is the same for all others.
+            squares = norms - 2 * (part @ others.T)
+            place = order[np.minimum(np.searchsorted(other_ids, own, sorter=order), len(order) - 1)]
+            itself = np.flatnonzero(other_ids[place] == own)
+            squares[itself, place[itself]] = np.inf
+            bound = np.full(len(part), np.inf)
+            if len(others) > k:
+                bound = np.partition(squares, k - 1, axis=1)[:, k - 1] + 2 * ROUNDING * (part**2).sum(axis=1)
+                # The k-th of them has an error of its own.
+                bound += 2 * ROUNDING * np.abs(bound)
+            x, y = np.nonzero((squares - 4 * ROUNDING * norms <= bound[:, None]) & (squares < np.inf))
+            yield x + start, y
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [np.empty((2, 0), np.int64)]
+        if left.num_rows and right.num_rows:
+            ids, other_ids = (t.column("id").to_numpy() for t in (left, right))
+            v, others = (
+                t.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(t.num_rows, -1) for t in (left, right)
+            )
+            found += [np.stack([ids[x], other_ids[y]]) for x, y in near_in_block(v, ids, others, other_ids)]
+        x, y = np.concatenate(found, axis=1)
+        return pa.table({"id": x, "other": y})
+
+    block = F.pmod(F.xxhash64("id"), F.lit(parts))
+    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    dealt = places.select("id", "v", block.alias("block"), every.alias("with"))
+    # Each pair of blocks is a task of its own, however small the blocks are.
+    left, right = (
+        dealt.select((F.col(a) * parts + F.col(b)).alias("pair"), "id", "v").repartition(parts * parts, "pair").groupBy("pair")
+        for a, b in (("block", "with"), ("with", "block"))
+    )
+    return left.cogroup(right).applyInArrow(compare, "id long, other long")
+
+
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:
     """The ``count`` nearest of each point's distinct ``id, other, distance``."""
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "other"))
@@ -168,41 +196,23 @@ def nearest_neighbours(
         top = compared(ends).withColumn("neighbour_rank", F.row_number().over(order)).where(F.col("neighbour_rank") <= k)
         return top.select(F.col("_id").alias(id_col), "neighbour_rank", F.col("_nid").alias("neighbour_id"), "distance")
 
-    celled_first, splits_first = _cells(base.withColumn("_p", _projection(features, seed)), k, "_p", "_cell")
-    probes = celled_first.withColumn("_probe", F.explode(F.array(F.col("_cell") - 1, F.col("_cell"), F.col("_cell") + 1)))
-    near = (F.col("x._probe") == F.col("y._cell")) & (F.col(f"x.{id_col}") != F.col(f"y.{id_col}"))
-    cands = compared(probes.alias("x").join(celled_first.alias("y"), near))
-
-    # Upper bound on each point's k-th neighbour distance from the first pass.
-    bound = (
-        cands.withColumn("_r", F.row_number().over(order))
-        .groupBy("_id")
-        .agg(F.count(F.lit(1)).alias("_found"), F.max(F.when(F.col("_r") == k, F.col("distance"))).alias("_rk"))
-        .select(F.col("_id"), F.when(F.col("_found") >= k, F.col("_rk")).alias("_radius"))
-    )
-    xs = celled_first.join(bound, celled_first[id_col] == bound["_id"], "left").drop("_id")
-    xs = xs.withColumn("_lo_v", F.coalesce(F.col("_p") - F.col("_radius"), F.lit(-math.inf))).withColumn(
-        "_hi_v", F.coalesce(F.col("_p") + F.col("_radius"), F.lit(math.inf))
+    same = Window.partitionBy(*features)
+    members = base.withColumn("_place", F.min(id_col).over(same)).withColumn("_copy", F.row_number().over(same.orderBy(*tiebreak)))
+    members = stored(members)
+    places = members.where(F.col(id_col) == F.col("_place"))
+    near = _near_places(places.select(F.col("_place").alias("id"), F.array(*features).alias("v")), k)
+    ends = near.alias("n").join(places.alias("x"), F.col("n.id") == F.col("x._place")).join(places.alias("y"), F.col("n.other") == F.col("y._place"))
+    ends = ends.select("n.id", "n.other", _distance(features).alias("distance"))
+    # Equally near places all stay, since their members decide by ``tiebreak``.
+    ends = ends.withColumn("_r", F.rank().over(Window.partitionBy("id").orderBy("distance"))).where(F.col("_r") <= k).drop("_r")
+    own = places.select(F.col("_place").alias("id"), F.col("_place").alias("other"), F.lit(0.0).alias("distance"))
+    reach = stored(ends.unionByName(own))
+    # One more than k, for the point itself.
+    first = members.where(F.col("_copy") <= k + 1).select(
+        F.col("_place").alias("other"), F.col(id_col).alias("_nid"), *[F.col(t).alias(f"_t_{t}") for t in tiebreak]
     )
-    if len(splits_first) > 2:
-        xs = Bucketizer(
-            splitsArray=[splits_first, splits_first], inputCols=["_lo_v", "_hi_v"], outputCols=["_lo", "_hi"]
-        ).transform(xs)
-    else:
-        xs = xs.withColumn("_lo", F.lit(0)).withColumn("_hi", F.lit(0))
-    lo, hi = F.col("_lo").cast("int"), F.col("_hi").cast("int")
-    probes = xs.withColumn("_probe", F.explode(F.sequence(lo, hi)))
-    x = probes.alias("x")
-    y = celled_first.alias("y")
-    band = (F.col("x._radius").isNull()) | (F.abs(F.col("x._p") - F.col("y._p")) <= F.col("x._radius"))
-    pairs = x.join(y, (F.col("x._probe") == F.col("y._cell")) & (F.col(f"x.{id_col}") != F.col(f"y.{id_col}")) & band).select(
-        F.col(f"x.{id_col}").alias("_id"),
-        F.col(f"y.{id_col}").alias("_nid"),
-        *[F.col(f"y.{t}").alias(f"_t_{t}") for t in tiebreak],
-        _distance(features).alias("distance"),
-        F.col("x._radius").alias("_radius"),
-    ).where(F.col("_radius").isNull() | (F.col("distance") <= F.col("_radius")))
-    top = pairs.withColumn("neighbour_rank", F.row_number().over(order)).where(F.col("neighbour_rank") <= k)
+    pairs = members.select(F.col(id_col).alias("_id"), F.col("_place").alias("id")).join(reach, "id").join(first, "other")
+    top = pairs.where(F.col("_id") != F.col("_nid")).withColumn("neighbour_rank", F.row_number().over(order)).where(F.col("neighbour_rank") <= k)
     return top.select(F.col("_id").alias(id_col), "neighbour_rank", F.col("_nid").alias("neighbour_id"), "distance")
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rarefind.operators import oversampling
 from rarefind.operators.oversampling import nearest_neighbours, smote
 
 FEATURES = ["f0", "f1", "f2"]
@@ -86,3 +87,18 @@ def test_approximate_neighbours_recall(spark, n):
     assert len(got) == 5 * n
     recall = np.mean([nid in true[i] for i, nid in zip(got.id, got.neighbour_id)])
     assert recall >= 0.9
+
+
+def test_exact_neighbours_take_blocks_copies_and_ties(spark, monkeypatch):
+    monkeypatch.setattr(oversampling, "BLOCK", 40)
+    rng = np.random.default_rng(7)
+    # A grid has many equal distances; one point has more copies than neighbours are asked for, and one lies far away.
+    x = np.vstack([rng.integers(0, 4, (150, 3)), np.repeat([[1, 1, 1]], 9, axis=0), [[10**6, 0, 0]]]).astype(float)
+    order = rng.permutation(len(x))
+    rows = [(i, int(t), *map(float, r)) for i, (t, r) in enumerate(zip(order, x))]
+    df = spark.createDataFrame(rows, "id long, t long, f0 double, f1 double, f2 double")
+    got = nearest_neighbours(df, "id", FEATURES, k=5, tiebreak=["t"]).toPandas().sort_values(["id", "neighbour_rank"])
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    expected = [j for i in range(len(x)) for j in sorted(range(len(x)), key=lambda j: (d[i, j], order[j]))[:5]]
+    assert got.neighbour_id.tolist() == expected
