@@ -58,6 +58,7 @@ def minority_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     scaled = stats.transform(scaling.derive_features(keyed.withColumn("amount", F.col("Amount")))).select(
         "_key", "txn_id", "amount", *FEATURE_COLUMNS
     )
+    scaled = _materialise(scaled, f"{pipeline_dir(spark, data_dir)}/neighbours/{new_run_id()}")
     nbrs = oversampling.nearest_neighbours(scaled, "_key", FEATURE_COLUMNS, k=k, tiebreak=["txn_id", "amount"])
     me = scaled.select("_key", "txn_id", F.col("amount").alias("Amount"))
     other = scaled.select(F.col("_key").alias("neighbour_id"), F.col("txn_id").alias("neighbour_txn_id"), F.col("amount").alias("neighbour_amount"))
