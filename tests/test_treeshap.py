@@ -96,3 +96,25 @@ def test_task_code_travels_with_the_task(spark):
     rows = spark.createDataFrame([(1, 0.0, 0.0, 0.0, 0.0)], "txn_id long, a double, b double, c double, d double")
     treeshap.explain_rows(rows, FEATURES, [], 0.0)
     assert treeshap.__name__ in cloudpickle.list_registry_pickle_by_value()
+
+
+def test_many_leaves_are_dealt_over_tasks(spark):
+    rng = np.random.default_rng(5)
+    paths = []
+    for _ in range(3 * treeshap.PART_LEAVES):
+        elements = [
+            treeshap.PathElement(int(f), float(rng.uniform(0.1, 1)), [(float(rng.normal()), bool(rng.integers(2)))])
+            for f in rng.choice(4, int(rng.integers(0, 5)), replace=False)
+        ]
+        paths.append(treeshap.LeafPath(float(rng.normal()), elements))
+    x = rng.normal(size=(5, 4))
+    # Identifiers may repeat.
+    rows = spark.createDataFrame([(i // 2, *map(float, r)) for i, r in enumerate(x)], "txn_id long, a double, b double, c double, d double")
+    explained = treeshap.explain_rows(rows.coalesce(1), FEATURES, paths, 0.5)
+    assert "RepartitionByExpression" in explained._jdf.queryExecution().optimizedPlan().toString()
+    got = explained.toPandas()
+    want = treeshap.shap_values(x, paths, 4)
+    expected = sorted((i // 2, f, x[i, j], want[i, j]) for i in range(5) for j, f in enumerate(FEATURES))
+    have = sorted(got[["txn_id", "feature", "value", "shap"]].itertuples(index=False, name=None))
+    assert [h[:3] for h in have] == [e[:3] for e in expected]
+    assert np.allclose([h[3] for h in have], [e[3] for e in expected])
