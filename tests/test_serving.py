@@ -20,7 +20,8 @@ def data_dir(data_root):
     """A copy of the smallest tables, which tests may change."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for table in ("transactions", "scoring_requests"):
-        shutil.copy(os.path.join(data_root, "sf0.001", f"{table}.parquet"), folder)
+        # Without the permissions of the original, which may be read-only.
+        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
     return folder
 
 
