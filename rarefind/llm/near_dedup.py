@@ -6,7 +6,8 @@ other, and the longer the common prefix, the nearer they lie, so that crowded re
 at a greater depth than sparse ones. Documents from a template crowd together in every tree, so these are
 also sorted from every value of the signature on, and those that share what few others have are compared. A
 signature may miss the few shingles that set a pair apart from its crowd, so the shingles that only a few of the crowded
-documents hold are looked up as well.
+documents hold are looked up as well. Copies that were each changed elsewhere may be near their original and not near each
+other, so crowded documents are also compared with the most typical ones of their crowd.
 Pairs whose signatures agree well enough are candidates, and links between them count only after a
 comparison of the full shingle sets.
 """
@@ -39,6 +40,9 @@ REACH = 8
 COMPARED = TREES * DEPTH
 HASHES = 256
 
+#: Typical documents of a crowd that all others in it are compared with.
+TYPICAL = 4
+
 #: Values that split a crowd, and low bytes that are compared in it.
 CROWD_DEPTH = 4
 CROWD_BYTES = 32
@@ -178,6 +182,55 @@ def _crowd_candidates(documents: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long, agree int")
 
 
+def _typical_candidates(documents: DataFrame, percent: int) -> DataFrame:
+    """Pairs of crowded documents with the most typical ones among those that share a prefix: ``a, b, agree``.
+
+    Typical documents have the most values that are the commonest in their crowd, as the original of many changed copies has.
+    """
+
+    def typical(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            crowd = batch.column("crowd").to_numpy()
+            values = np.frombuffer(b"".join(batch.column("low_bytes").to_pylist()), np.uint8).reshape(-1, COMPARED)
+            starts = np.flatnonzero(np.append(True, crowd[1:] != crowd[:-1]))
+            rows, agrees = [], []
+            for start, end in zip(starts, np.append(starts[1:], len(crowd))):
+                if end - start > REACH:
+                    part = values[start:end]
+                    commonest = np.array([np.bincount(column).argmax() for column in part.T])
+                    agree = (part == commonest).sum(axis=1)
+                    best = np.argsort(-agree, kind="stable")[:TYPICAL]
+                    rows.append(start + best)
+                    agrees.append(agree[best])
+            if rows:
+                found = batch.take(pa.array(np.concatenate(rows)))
+                yield found.append_column("agree", pa.array(np.concatenate(agrees).astype(np.int32)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            if n:
+                sides = [tuple(batch.column(x + side) for x in ("doc_id", "n_shingles", "low_bytes")) for side in ("", "_b")]
+                node, size = (np.concatenate([side[i].to_numpy() for side in sides]) for i in (0, 1))
+                values = b"".join(sides[0][2].to_pylist() + sides[1][2].to_pylist())
+                values = np.frombuffer(values, np.uint8).reshape(2 * n, COMPARED)
+                yield _alike(node, size, values, np.arange(n, 2 * n), n, percent)
+
+    trees = documents.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+    prefix = F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * LEAST_DEPTH))
+    members = trees.select(F.xxhash64("tree", prefix).alias("crowd"), "doc_id", "n_shingles", "low_bytes")
+    ordered = members.repartitionByRange("crowd", "doc_id").sortWithinPartitions("crowd", "doc_id")
+    found = ordered.mapInArrow(typical, "crowd long, doc_id long, n_shingles long, low_bytes binary, agree int")
+    # A crowd has a few rows from each batch that holds a part of it.
+    place = F.row_number().over(Window.partitionBy("crowd").orderBy(F.desc("agree"), "doc_id"))
+    found = stored(found.withColumn("place", place).filter(F.col("place") <= TYPICAL), "typical")
+    found = found.select("crowd", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "low_bytes")])
+    pairs = members.join(found, "crowd").filter("doc_id <> doc_id_b").drop("crowd")
+    return pairs.mapInArrow(compare, "a long, b long, agree int")
+
+
 def _candidates(texts: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs of neighbours in some order whose signatures agree about as well as ``percent`` asks: ``a, b, agree``.
 
@@ -214,7 +267,7 @@ def _candidates(texts: DataFrame, documents: DataFrame, shingle: int, percent: i
     pairs = stored(ordered.mapInArrow(neighbours, "a long, b long, agree int").distinct(), "neighbours")
     crowded = pairs.filter("agree < 0").select(F.col("a").alias("doc_id")).distinct()
     crowd = stored(documents.join(crowded, "doc_id", "left_semi"), "crowd")
-    pairs = pairs.union(_crowd_candidates(crowd, percent)).union(_rare_candidates(texts, crowd, shingle, percent))
+    pairs = pairs.union(_crowd_candidates(crowd, percent)).union(_typical_candidates(crowd, percent)).union(_rare_candidates(texts, crowd, shingle, percent))
     return pairs.filter("a <> b").groupBy("a", "b").agg(F.max("agree").alias("agree"))
 
 

@@ -111,6 +111,17 @@ def test_near_duplicates_are_found_where_all_others_are_almost_as_similar(spark)
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 500 for i in range(1000)}
 
 
+def test_changed_copies_are_linked_by_their_original(spark):
+    # Made-up words: every copy has 0.887 in common with the original, and two copies only 0.786.
+    words = [f"w{i}" for i in range(100)]
+    texts = [(700, " ".join(words))]
+    for i in range(1500):
+        changed = set(random.Random(i).sample(range(100), 6))
+        texts.append((i if i < 700 else i + 1, " ".join(f"x{i}y{j}" if j in changed else w for j, w in enumerate(words))))
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), shingle=1, percent=85)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_near_duplicates_go_by_row(spark):
     text, unique = prose(6, 100), prose(7, 100)
     rows = [(1, text, "a"), (2, text + " end", "b"), (3, text, "c"), (3, unique, "d"), (4, None, "e"), (None, text, "f"), (5, "", "g")]
