@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefind.operators.ranking import column_quantiles, cumulative_desc
+from rarefind.operators.ranking import column_quantiles, cumulative_desc, stored
 
 # Delay buckets of a retry after the first copy of its request, in seconds: (label, upper bound).
 DELAY_BUCKETS = [("0s", 0), ("(0s,1s]", 1), ("(1s,10s]", 10), ("(10s,1min]", 60), ("(1min,10min]", 600), (">10min", None)]
@@ -73,6 +77,98 @@ def late_arrivals(rows: DataFrame, start: str = WINDOW_START) -> DataFrame:
     )
 
 
+# Bits of a double that name its range: sign, exponent and the next ten, so that a range spans a thousandth of its values' size.
+RANGE_BITS = 22
+# Rows whose values are counted at once.
+COUNTED_ROWS = 262_144
+
+
+def _by_range(rows: DataFrame, only: dict[int, np.ndarray] | None = None) -> DataFrame:
+    """How often each range of values occurs in each column: ``i, range, n``.
+
+    With ``only``, the ranges wanted of each column, every value in them is counted by itself: ``i, range, value, n``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for i in range(parts[0].num_columns):
+                if only is not None and i not in only:
+                    continue
+                values = np.concatenate([p.column(i).to_numpy(zero_copy_only=False).astype(np.float64) for p in parts])
+                # Zero has two signs, which compare as one value.
+                values = values[~np.isnan(values)] + 0.0
+                bits, top = values.view(np.uint64), np.uint64(1 << 63)
+                # Unsigned integers in the order of the values.
+                ranges = (np.where(bits & top, ~bits, bits | top) >> np.uint64(64 - RANGE_BITS)).astype(np.int64)
+                if only is None:
+                    ranges, n = np.unique(ranges, return_counts=True)
+                    columns = {"range": ranges}
+                else:
+                    wanted = np.isin(ranges, only[i])
+                    values, first, n = np.unique(values[wanted], return_index=True, return_counts=True)
+                    columns = {"range": ranges[wanted][first], "value": values}
+                yield pa.RecordBatch.from_pydict({"i": np.full(len(n), i), **columns, "n": n})
+
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.num_rows
+            if size >= COUNTED_ROWS:
+                yield from counted(waiting)
+                waiting, size = [], 0
+        if size:
+            yield from counted(waiting)
+
+    value = "" if only is None else "value double, "
+    return rows.select(*[F.col(c).cast("double") for c in rows.columns]).mapInArrow(count, f"i long, range long, {value}n long")
+
+
+def _counts_of_both(before: DataFrame, after: DataFrame, keys: list[str], only: dict[int, np.ndarray] | None = None) -> DataFrame:
+    none = F.lit(0).cast("long")
+    sides = _by_range(before, only).withColumn("before", F.col("n")).withColumn("after", none).unionByName(
+        _by_range(after, only).withColumn("before", none).withColumn("after", F.col("n"))
+    )
+    return sides.groupBy(*keys).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+
+
+def _largest_gaps(before: DataFrame, after: DataFrame) -> dict[int, float]:
+    """For each column the largest difference between the shares of both tables' rows with at least some value.
+
+    Counts by range give the exact difference at the ends of every range, and how large it can get inside. Only the
+    values of ranges that may hold a larger one than any end are then compared one by one.
+    """
+    counts = _counts_of_both(before, after, ["i", "range"])
+    running = stored(cumulative_desc(counts, "i", "range", ["before", "after"]))
+    # One row per column.
+    totals = {r.i: (r.before, r.after) for r in running.groupBy("i").agg(F.sum("before").alias("before"), F.sum("after").alias("after")).collect()}
+    table = running.sparkSession.createDataFrame([(i, *n) for i, n in totals.items()], "i long, n_before long, n_after long")
+    with_totals = running.join(F.broadcast(table), "i")
+
+    def share(side: str, own: bool):
+        """Share of the rows above a range, or also in it."""
+        return (F.col(f"cum_{side}") - (0 if own else F.col(side))) / F.col(f"n_{side}")
+
+    gap = F.abs(share("before", True) - share("after", True))
+    inside = F.greatest(share("before", True) - share("after", False), share("after", True) - share("before", False))
+    largest = {r.i: r.gap for r in with_totals.groupBy("i").agg(F.max(gap).alias("gap")).collect()}
+    ends = running.sparkSession.createDataFrame(list(largest.items()), "i long, largest double")
+    # Ranges, of which each column has a bounded number, and not values.
+    open_ranges = with_totals.join(F.broadcast(ends), "i").where(inside > F.col("largest"))
+    open_ranges = stored(open_ranges.select("i", "range", *[(F.col(f"cum_{s}") - F.col(s)).alias(f"above_{s}") for s in ("before", "after")]))
+    only: dict[int, list[int]] = {}
+    for r in open_ranges.select("i", "range").collect():
+        only.setdefault(r.i, []).append(r.range)
+    if only:
+        wanted = {i: np.array(ranges) for i, ranges in only.items()}
+        values = _counts_of_both(before, after, ["i", "range", "value"], wanted)
+        values = values.withColumn("place", F.shiftleft("i", RANGE_BITS) + F.col("range"))
+        values = cumulative_desc(values, "place", "value", ["before", "after"]).join(open_ranges, ["i", "range"]).join(F.broadcast(table), "i")
+        shares = [(F.col(f"above_{s}") + F.col(f"cum_{s}")) / F.col(f"n_{s}") for s in ("before", "after")]
+        for r in values.groupBy("i").agg(F.max(F.abs(shares[0] - shares[1])).alias("gap")).collect():
+            largest[r.i] = max(largest[r.i], r.gap)
+    return largest
+
+
 def drift(before: DataFrame, after: DataFrame, features: list[str]) -> DataFrame:
     """How far apart each feature's distributions in two tables lie, most changed first.
 
@@ -80,21 +176,12 @@ def drift(before: DataFrame, after: DataFrame, features: list[str]) -> DataFrame
     feature, with both medians; where a table is empty, its medians and all distances are NULL.
     """
     spark = before.sparkSession
+    # Both are read several times, so derived columns are computed once.
+    before, after = (stored(side.select(*features)) for side in (before, after))
     medians = [column_quantiles(side, features, [0.5]) for side in (before, after)]
     found = {}
     if all(all(m.values()) for m in medians):
-        values = None
-        for i, side in enumerate((before, after)):
-            spread = side.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features])).alias("e"))
-            # Zero has two signs, which compare as one value.
-            part = spread.select("e.feature", (F.col("e.value") + 0.0).alias("value"), F.lit(1 - i).alias("before"), F.lit(i).alias("after"))
-            values = part if values is None else values.unionByName(part)
-        counts = values.groupBy("feature", "value").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-        totals = counts.groupBy("feature").agg(F.sum("before").alias("n_before"), F.sum("after").alias("n_after"))
-        running = cumulative_desc(counts, "feature", "value", ["before", "after"]).join(totals, "feature")
-        gap = F.abs(F.col("cum_before") / F.col("n_before") - F.col("cum_after") / F.col("n_after"))
-        # One row per feature.
-        found = {r.feature: r.distance for r in running.groupBy("feature").agg(F.max(gap).alias("distance")).collect()}
+        found = {features[i]: distance for i, distance in _largest_gaps(before, after).items()}
     order = sorted(features, key=lambda f: (-found.get(f, 0.0), features.index(f)))
     middle = [{f: m[f][0] if m[f] else None for f in features} for m in medians]
     rows = [(i + 1, f, middle[0][f], middle[1][f], found.get(f)) for i, f in enumerate(order)]

@@ -13,6 +13,7 @@ import pytest
 
 from rarefind.columns import FEATURE_COLUMNS
 from rarefind.operators import serving
+from rarefind.operators.ranking import cumulative_desc
 from rarefind.plans import monitoring, scoring, training
 
 
@@ -31,6 +32,30 @@ def test_drift_matches_all_steps_of_both_distributions(spark):
     assert [r.distance for r in rows] == sorted((r.distance for r in rows), reverse=True)
 
 
+def test_drift_compares_few_values_one_by_one(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    # The last column's values all share one narrow range, and its zeros have both signs.
+    sides = [
+        pd.DataFrame({"a": rng.normal(shift, 1, n), "b": rng.gamma(2 + shift, size=n), "c": np.where(rng.random(n) < 0.3 + shift / 9, -0.0, 700 + rng.random(n) / 99)})
+        for n, shift in ((20_000, 0.0), (6_000, 0.4))
+    ]
+    sides[1]["c"] += 0.0
+    compared = []
+
+    def counted(df, group, order, sums):
+        compared.append(df.count())
+        return cumulative_desc(df, group, order, sums)
+
+    monkeypatch.setattr(serving, "cumulative_desc", counted)
+    rows = serving.drift(*map(spark.createDataFrame, sides), ["a", "b"]).collect()
+    assert sum(compared) < 26_000
+    for r in rows + serving.drift(*map(spark.createDataFrame, sides), ["c"]).collect():
+        x, y = (np.sort(side[r.feature].to_numpy()) for side in sides)
+        steps = np.concatenate([x, y])
+        want = np.abs(np.searchsorted(x, steps, "right") / len(x) - np.searchsorted(y, steps, "right") / len(y)).max()
+        assert r.distance == pytest.approx(want, abs=1e-12)
+
+
 def test_drift_of_an_empty_side(spark):
     empty = spark.createDataFrame([], "a double, b double")
     rows = serving.drift(spark.createDataFrame([(1.0, 2.0)], "a double, b double"), empty, ["b", "a"]).collect()
