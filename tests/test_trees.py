@@ -57,3 +57,12 @@ def test_first_boosted_split_is_the_best_one(data):
     leaves = nodes[nodes.left < 0]
     assert leaves.prediction.tolist() == pytest.approx([-gradient[on].sum() / (second[on].sum() + 1) for on in (left, ~left)])
     assert leaves.cover.tolist() == [left.sum(), (~left).sum()]
+
+
+def test_boosting_does_not_depend_on_when_margins_are_stored(data, monkeypatch):
+    def fitted():
+        return trees.BoostedTrees(rounds=7, max_depth=3).fit(data).nodes
+
+    every_few = fitted()
+    monkeypatch.setattr(trees, "STORED_ROUNDS", 1)
+    pd.testing.assert_frame_equal(fitted(), every_few)
