@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import threading
 
 import pyarrow.parquet as pq
 import pytest
@@ -90,3 +91,22 @@ def test_changed_data_gets_new_models(spark, data_dir, quick):
     training.ensure_model(ts, "decision_tree")
     assert ts.store.path("decision_tree") != before
     assert ts.train.count() + ts.test.count() < quick.train.count() + quick.test.count()
+
+
+def test_absent_models_are_fitted_side_by_side(spark, monkeypatch):
+    together, fitted = threading.Barrier(2, timeout=20), {"decision_tree": "stored before"}
+
+    class Store:
+        has, load, save = fitted.__contains__, fitted.get, fitted.__setitem__
+
+    class Training:
+        store = Store
+
+    def fit(ts, name):
+        # Goes on only once the other fit has begun.
+        together.wait()
+        return f"fitted {name}"
+
+    monkeypatch.setattr(training, "fit_model", fit)
+    training.fit_absent(Training, ["boosted_trees", "decision_tree", "random_forest"])
+    assert fitted == {"boosted_trees": "fitted boosted_trees", "decision_tree": "stored before", "random_forest": "fitted random_forest"}
